@@ -7,7 +7,39 @@ file fail loudly instead of silently changing types.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_SIMPLE: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "string": StringType(),
+    "date": DateType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+}
+
+
+def schema(ddl: str) -> StructType:
+    """A nullable StructType from ``"name type, name type"`` text (no session needed)."""
+    fields = []
+    for name, type_text in re.findall(r"(\w+)\s+(decimal\(\d+,\d+\)|\w+)", ddl):
+        m = re.fullmatch(r"decimal\((\d+),(\d+)\)", type_text)
+        dtype = DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[type_text]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
 
 # Raw table names, as the source files name them.
 ORDER_LINES = "order_lines"
@@ -27,44 +59,44 @@ STORED_NAMES: dict[str, str] = {
 }
 
 RAW_SCHEMAS: dict[str, StructType] = {
-    ORDER_LINES: StructType.fromDDL(
+    ORDER_LINES: schema(
         "order_number bigint, line_item int, order_date string, delivery_date string, "
         "customer_key bigint, store_key bigint, product_key bigint, quantity int, currency_code string"
     ),
-    PRODUCTS: StructType.fromDDL(
+    PRODUCTS: schema(
         "product_key bigint, product_name string, brand string, color string, unit_cost_usd string, "
         "unit_price_usd string, subcategory_key bigint, subcategory string, category_key bigint, "
         "category string"
     ),
-    CUSTOMERS: StructType.fromDDL(
+    CUSTOMERS: schema(
         "customer_key bigint, gender string, name string, city string, state_code string, state string, "
         "zip_code string, country string, continent string, birthday string"
     ),
-    STORES: StructType.fromDDL(
+    STORES: schema(
         "store_key bigint, country string, state string, square_meters int, open_date string"
     ),
-    EXCHANGE_RATES: StructType.fromDDL("date string, currency string, exchange double"),
+    EXCHANGE_RATES: schema("date string, currency string, exchange double"),
 }
 
 CLEAN_SCHEMAS: dict[str, StructType] = {
-    ORDER_LINES: StructType.fromDDL(
+    ORDER_LINES: schema(
         "order_number bigint, line_item int, order_date date, delivery_date date, customer_key bigint, "
         "store_key bigint, product_key bigint, quantity int, currency_code string, delivery_time int, "
         "delivered boolean"
     ),
-    PRODUCTS: StructType.fromDDL(
+    PRODUCTS: schema(
         "product_key bigint, product_name string, brand string, color string, "
         "unit_cost_usd decimal(12,2), unit_price_usd decimal(12,2), subcategory_key bigint, "
         "subcategory string, category_key bigint, category string"
     ),
-    CUSTOMERS: StructType.fromDDL(
+    CUSTOMERS: schema(
         "customer_key bigint, gender string, name string, city string, state_code string, state string, "
         "zip_code string, country string, continent string, birthday date"
     ),
-    STORES: StructType.fromDDL(
+    STORES: schema(
         "store_key bigint, country string, state string, square_meters int, open_date date"
     ),
-    EXCHANGE_RATES: StructType.fromDDL("date date, currency string, exchange double"),
+    EXCHANGE_RATES: schema("date date, currency string, exchange double"),
 }
 
 # Intended (never enforced) keys that the audits check.
