@@ -43,7 +43,7 @@ def ratio(num: str, den: str, places: int = 2) -> str:
 
 
 def cents(col: str) -> str:
-    return f"CAST({col} * 100 AS HUGEINT)"
+    return f"CAST(({col}) * 100 AS HUGEINT)"
 
 
 def m2(col: str) -> str:
