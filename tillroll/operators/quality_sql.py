@@ -131,3 +131,5 @@ DESCRIBE_ORDER_LINES_SQL = "\nUNION ALL\n".join(
     f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM order_lines"
     for c in _DESCRIBE_COLS
 )
+
+DISTINCT_CLEAN_ORDER_LINES_SQL = with_clean("SELECT DISTINCT * FROM clean_lines")
