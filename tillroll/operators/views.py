@@ -99,14 +99,15 @@ def top_customers(se: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame
     groups = per_key.join(names, "customer_key", "inner").groupBy("customer_key", "name").agg(
         F.sum("revenue").alias("revenue")
     )
+    # The grand total is a scalar subquery, bound to a column once so it is computed once.
     total = groups.agg(money_units(F.sum("revenue"))).scalar()
-    rounded = round_money(F.col("revenue"))
-    top = groups.select(
+    ranked = groups.withColumn("_total", total).select(
         "customer_key",
         "name",
-        rounded.alias("lifetime_revenue_usd"),
-        round_ratio(_cents() * 100, total).alias("pct_of_total"),
-    ).orderBy(
+        round_money(F.col("revenue")).alias("lifetime_revenue_usd"),
+        round_ratio(_cents() * 100, F.col("_total")).alias("pct_of_total"),
+    )
+    top = ranked.orderBy(
         F.col("lifetime_revenue_usd").desc_nulls_last(),
         F.col("customer_key").asc_nulls_first(),
         F.col("name").asc_nulls_first(),
