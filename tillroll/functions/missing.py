@@ -38,6 +38,22 @@ MISSING_MARKERS: tuple[str, ...] = (
 )
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def marker_sql(column_sql: str, markers: Iterable[str] = MISSING_MARKERS) -> str:
+    """SQL text: NULL where the value equals a marker exactly, else the value."""
+    listed = ", ".join(sql_literal(m) for m in markers)
+    return f"CASE WHEN {column_sql} IN ({listed}) THEN NULL ELSE {column_sql} END"
+
+
 def null_if_marker(col: Column, markers: Iterable[str] = MISSING_MARKERS) -> Column:
     """NULL where ``col`` equals one of ``markers`` exactly, else ``col``."""
     return F.when(col.isin(list(markers)), F.lit(None)).otherwise(col)
@@ -52,15 +68,16 @@ def null_missing_markers(
 
     ``keep`` maps a column name to markers that are real values in that column (for example
     ``{"state_code": ["NA"]}``); those values survive. Non-string columns are untouched, and
-    the whole rewrite is one projection.
+    the whole rewrite is one projection; each marker test is a hash-set lookup.
     """
     markers = list(markers)
     keep = {k: set(v) for k, v in (keep or {}).items()}
     exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        name = quote_name(field.name)
         if isinstance(field.dataType, StringType):
             own = [m for m in markers if m not in keep.get(field.name, set())]
-            c = null_if_marker(c, own)
-        exprs.append(c.alias(field.name))
-    return df.select(*exprs)
+            exprs.append(f"{marker_sql(name, own)} AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)

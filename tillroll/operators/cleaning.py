@@ -2,20 +2,20 @@
 
 Each cleaner keeps every input row (nothing is dropped, merged or repaired), maps missing
 markers to NULL, parses dates and money, and passes unknown columns through after the known
-ones. Each is a single projection, so Catalyst fuses it into the scan's codegen stage and
-pushes later filters through it.
+ones. Each is a short chain of projections written as SQL expressions, which Catalyst fuses
+into the scan's codegen stage and pushes later filters through. Required values are parsed
+in one projection and checked in the next, so each value is parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillroll.functions.dates import parse_date_lenient, parse_date_strict
-from tillroll.functions.missing import MISSING_MARKERS, null_missing_markers
-from tillroll.functions.money import parse_money
+from tillroll.functions.dates import date_sql
+from tillroll.functions.missing import MISSING_MARKERS, null_missing_markers, quote_name, sql_literal
+from tillroll.functions.money import money_sql
 from tillroll.schemas import CLEAN_SCHEMAS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, STORES
 
 
@@ -30,17 +30,59 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def _typed(df: DataFrame, name: str, derived: Mapping[str, Column]) -> DataFrame:
-    """Project ``df`` onto the clean schema of ``name``: known columns in declared order, cast,
-    with ``derived`` overriding expressions, followed by any extra input columns."""
+def _required_sql(name: str, kind: str) -> str:
+    """SQL text: the staged parse of ``name``, or an error where its text did not parse."""
+    col, parsed = quote_name(name), quote_name(f"_parsed_{name}")
+    message = sql_literal(f"unparseable {kind} in column {name}: '")
+    closing = sql_literal("'")
+    return (
+        f"CASE WHEN {col} IS NOT NULL AND {parsed} IS NULL "
+        f"THEN raise_error(concat({message}, {col}, {closing})) ELSE {parsed} END"
+    )
+
+
+def _typed(
+    df: DataFrame,
+    name: str,
+    parsed: Mapping[str, str] | None = None,
+    required: Mapping[str, str] | None = None,
+    derived: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Project ``df`` onto the clean schema of table ``name``.
+
+    ``parsed`` maps a column to the SQL that parses it (NULL where it cannot); ``required``
+    maps a parsed column to its kind when unparseable text must fail the job; ``derived``
+    maps added columns to SQL over the typed columns. Known columns come in declared order,
+    cast to their types, followed by any extra input columns.
+    """
+    parsed = dict(parsed or {})
+    required = dict(required or {})
+    derived = dict(derived or {})
     schema = CLEAN_SCHEMAS[name]
-    known = [f.name for f in schema.fields]
-    cols = []
+    known = {f.name for f in schema.fields}
+    extras = [quote_name(c) for c in df.columns if c not in known]
+    staged = df.selectExpr("*", *[f"{sql} AS {quote_name('_parsed_' + c)}" for c, sql in parsed.items()])
+    typed = []
     for field in schema.fields:
-        expr = derived.get(field.name, F.col(f"`{field.name}`"))
-        cols.append(expr.cast(field.dataType).alias(field.name))
-    extras = [F.col(f"`{c}`") for c in df.columns if c not in known]
-    return df.select(*cols, *extras)
+        if field.name in derived:
+            continue
+        if field.name in required:
+            value = _required_sql(field.name, required[field.name])
+        elif field.name in parsed:
+            value = quote_name("_parsed_" + field.name)
+        else:
+            value = quote_name(field.name)
+        typed.append(f"CAST({value} AS {field.dataType.simpleString()}) AS {quote_name(field.name)}")
+    out = staged.selectExpr(*typed, *extras)
+    if not derived:
+        return out
+    ordered = [
+        f"CAST({derived[f.name]} AS {f.dataType.simpleString()}) AS {quote_name(f.name)}"
+        if f.name in derived
+        else quote_name(f.name)
+        for f in schema.fields
+    ]
+    return out.selectExpr(*ordered, *extras)
 
 
 def clean_order_lines(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
@@ -49,49 +91,39 @@ def clean_order_lines(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS)
     Order and delivery dates are parsed strictly: text that is neither ``M/d/yyyy`` nor
     ``yyyy-MM-dd`` fails the job when the column is evaluated.
     """
-    df = null_missing_markers(raw, markers)
-    order_date = parse_date_strict(F.col("order_date"), "order_date")
-    delivery_date = parse_date_strict(F.col("delivery_date"), "delivery_date")
-    df = df.withColumns({"order_date": order_date, "delivery_date": delivery_date})
     return _typed(
-        df,
+        null_missing_markers(raw, markers),
         ORDER_LINES,
-        {
-            "delivery_time": F.datediff(F.col("delivery_date"), F.col("order_date")),
-            "delivered": F.col("delivery_date").isNotNull(),
-        },
+        parsed={"order_date": date_sql("order_date"), "delivery_date": date_sql("delivery_date")},
+        required={"order_date": "date", "delivery_date": "date"},
+        derived={"delivery_time": "datediff(delivery_date, order_date)", "delivered": "delivery_date IS NOT NULL"},
     )
 
 
 def clean_products(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
-    """Typed products with unit cost and price parsed from money text to ``decimal(12,2)``."""
-    df = null_missing_markers(raw, markers)
+    """Typed products with unit cost and price parsed from money text to ``decimal(12,2)``;
+    money text that is not a number fails the job."""
     return _typed(
-        df,
+        null_missing_markers(raw, markers),
         PRODUCTS,
-        {
-            "unit_cost_usd": parse_money(F.col("unit_cost_usd"), "unit_cost_usd"),
-            "unit_price_usd": parse_money(F.col("unit_price_usd"), "unit_price_usd"),
-        },
+        parsed={"unit_cost_usd": money_sql("unit_cost_usd"), "unit_price_usd": money_sql("unit_price_usd")},
+        required={"unit_cost_usd": "money", "unit_price_usd": "money"},
     )
 
 
 def clean_customers(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
     """Typed customers; birthdays parse leniently, every other value is kept exactly."""
-    df = null_missing_markers(raw, markers)
-    return _typed(df, CUSTOMERS, {"birthday": parse_date_lenient(F.col("birthday"))})
+    return _typed(null_missing_markers(raw, markers), CUSTOMERS, parsed={"birthday": date_sql("birthday")})
 
 
 def clean_stores(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
     """Typed stores; opening dates parse leniently (``TBD`` becomes NULL), areas are kept as given."""
-    df = null_missing_markers(raw, markers)
-    return _typed(df, STORES, {"open_date": parse_date_lenient(F.col("open_date"))})
+    return _typed(null_missing_markers(raw, markers), STORES, parsed={"open_date": date_sql("open_date")})
 
 
 def clean_exchange_rates(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
     """Typed daily rates; unparseable dates become NULL, rates are kept as given."""
-    df = null_missing_markers(raw, markers)
-    return _typed(df, EXCHANGE_RATES, {"date": parse_date_lenient(F.col("date"))})
+    return _typed(null_missing_markers(raw, markers), EXCHANGE_RATES, parsed={"date": date_sql("date")})
 
 
 CLEANERS = {

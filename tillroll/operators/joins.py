@@ -22,12 +22,21 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+# Size decisions already made in this process, by (session, plan hash, input files).
+_decisions: dict[tuple, bool] = {}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check is one count over the (already projected) dimension, which reads only what the
-    join will use.
+    join will use. The outcome is remembered for the same plan over the same files, so a
+    session running many reports checks each dimension once.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    small = _decisions.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _decisions[key] = small
+    return F.broadcast(df) if small else df

@@ -3,31 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillroll.functions.missing import quote_name
 from tillroll.schemas import RAW_SCHEMAS, RAW_TABLES
 
+# File schemas already read in this process, by (path, modification time, size).
+_schemas: dict[tuple, StructType] = {}
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``source_dir`` (one Parquet file or folder per table)."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_schema(spark: SparkSession, path: str) -> tuple[tuple, StructType | None]:
+    """The remembered schema of ``path`` if it has not changed since it was read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    key = (path, status.getModificationTime(), status.getLen())
+    return key, _schemas.get(key)
+
+
+def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the schema read earlier for the same unchanged path.
+
+    The first read infers the schema from the Parquet footers; later reads in the same
+    process pass it, which skips the footer reads while planning.
+    """
+    key, schema = _file_schema(spark, path)
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    _schemas[key] = df.schema
+    return df
+
+
 def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table as stored, binding columns by name.
 
     The declared columns come first in their declared order, cast to their declared types;
-    any further columns of the file pass through after them. Nothing is inferred.
+    any further columns of the file pass through after them. Nothing is inferred beyond the
+    file's own schema.
     """
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = read_parquet_table(spark, table_path(source_dir, name))
     schema = RAW_SCHEMAS[name]
     declared = [f.name for f in schema.fields]
     missing = [c for c in declared if c not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    extras = [c for c in df.columns if c not in declared]
-    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols, *[F.col(f"`{c}`") for c in extras])
+    cols = [f"CAST({quote_name(f.name)} AS {f.dataType.simpleString()}) AS {quote_name(f.name)}" for f in schema.fields]
+    extras = [quote_name(c) for c in df.columns if c not in declared]
+    return df.selectExpr(*cols, *extras)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
