@@ -159,3 +159,36 @@ def test_nightly_refresh_counts_match_views(spark, sf0001, scratch):
     again = {r["view_name"]: r["row_count"] for r in refresh.register_views_job(spark, sf0001).collect()}
     again2 = {r["view_name"]: r["row_count"] for r in refresh.register_views_job(spark, sf0001).collect()}
     assert again == again2 and all(got[k] == v for k, v in again.items())
+
+
+def test_load_checks_equal_the_audit_listings(spark, odd, scratch):
+    from tillroll.operators import quality as q
+    from tillroll.plans import audits
+
+    checks = {(t, c): v for t, c, v in cleaning.load_retail_tables(spark, odd, scratch, "2025-01-01").collect()}
+    t = RetailTables(spark, odd)
+    dup_rows = {r["table_name"]: r["duplicate_rows"] for r in audits.duplicate_row_counts(spark, odd).collect()}
+    dup_keys = {r["table_name"]: r["duplicate_rows"] for r in audits.duplicate_key_counts(spark, odd).collect()}
+    zips = audits.zip_missing_and_blank(spark, odd).first()
+    missing = q.stores_missing_fields(t.stores)
+    expected = {
+        ("order_lines", "duplicate_keys"): dup_keys["order_lines"],
+        ("products", "duplicate_rows"): dup_rows["products"],
+        ("products", "nonpositive_price"): q.nonpositive_prices(t.products).count(),
+        ("customers", "duplicate_rows"): dup_rows["customers"],
+        ("customers", "duplicate_key_rows"): q.rows_with_repeated_key(t.customers, ["customer_key"]).count(),
+        ("customers", "missing_state_code"): q.rows_where_null(t.customers, "state_code").count(),
+        ("customers", "non_numeric_zip"): q.non_numeric_zips(t.customers).count(),
+        ("customers", "missing_zip"): zips["missing_zips"],
+        ("customers", "blank_zip"): zips["blank_zips"],
+        ("stores", "duplicate_rows"): dup_rows["stores"],
+        ("stores", "duplicate_keys"): dup_keys["stores"],
+        ("stores", "missing_area"): missing.where("missing_area").count(),
+        ("stores", "missing_open_date"): missing.where("missing_open_date").count(),
+        ("stores", "invalid_area"): q.invalid_store_area(t.stores).count(),
+        ("stores", "future_open_date"): q.future_store_openings(t.stores, "2025-01-01").count(),
+        ("exchange_rates", "duplicate_rows"): dup_rows["exchange_rates"],
+        ("exchange_rates", "duplicate_keys"): dup_keys["exchange_rates"],
+        ("exchange_rates", "nonpositive_rate"): q.nonpositive_rates(t.rates).count(),
+    }
+    assert checks == expected

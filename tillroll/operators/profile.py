@@ -39,44 +39,47 @@ def _stack(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def order_statistics(df: DataFrame, targets: dict[tuple[str, int], tuple[float, float]]) -> dict[tuple[str, int], float]:
     """Exact k-th smallest value (0-based ``k``) of each column, for each ``(column, k)`` target.
 
-    ``targets`` maps each target to the column's (min, max), which bound the search.
+    ``targets`` maps each target to the column's (min, max), which bound the search. Targets
+    that share a column and a candidate range share one histogram, so the first round builds
+    one histogram per column however many ranks are wanted.
     """
     spark = df.sparkSession
     stacked = _stack(df, sorted({c for c, _ in targets}))
     # Per target: lo, hi of the candidate range and the count of values below lo.
-    state = {t: [lo, hi, 0] for t, (lo, hi) in targets.items()}
+    state = {t: (lo, hi, 0) for t, (lo, hi) in targets.items()}
     found: dict[tuple[str, int], float] = {}
     for _ in range(MAX_ROUNDS):
-        open_targets = {t: s for t, s in state.items() if t not in found}
-        for t, (lo, hi, _below) in open_targets.items():
-            if lo == hi:
+        for t, (lo, hi, _below) in state.items():
+            if t not in found and lo == hi:
                 found[t] = lo
-        open_targets = {t: s for t, s in open_targets.items() if t not in found}
+        open_targets = [t for t in state if t not in found]
         if not open_targets:
             break
-        rows = [
-            (i, t[0], float(lo), float(hi), (float(hi) - float(lo)) / BUCKETS)
-            for i, (t, (lo, hi, _b)) in enumerate(open_targets.items())
-        ]
-        ids = {i: t for i, (t, _s) in enumerate(open_targets.items())}
-        ranges = F.broadcast(spark.createDataFrame(rows, "target long, column_name string, lo double, hi double, width double"))
+        requests: dict[tuple[str, float, float], int] = {}
+        for t in open_targets:
+            lo, hi, _below = state[t]
+            requests.setdefault((t[0], float(lo), float(hi)), len(requests))
+        rows = [(i, c, lo, hi, (hi - lo) / BUCKETS) for (c, lo, hi), i in requests.items()]
+        ranges = F.broadcast(
+            spark.createDataFrame(rows, "request long, column_name string, lo double, hi double, width double")
+        )
         in_range = stacked.join(ranges, "column_name").where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
         bucket = F.least(F.floor((F.col("value") - F.col("lo")) / F.col("width")), F.lit(BUCKETS - 1)).cast("int")
         hist = (
-            in_range.groupBy("target", bucket.alias("bucket"))
+            in_range.groupBy("request", bucket.alias("bucket"))
             .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
             .collect()
         )
-        by_target: dict[int, list] = {}
+        by_request: dict[int, list] = {}
         for r in hist:
-            by_target.setdefault(r["target"], []).append(r)
-        for i, t in ids.items():
+            by_request.setdefault(r["request"], []).append(r)
+        for t in open_targets:
             lo, hi, below = state[t]
-            k = t[1]
+            buckets = sorted(by_request.get(requests[(t[0], float(lo), float(hi))], []), key=lambda r: r["bucket"])
             seen = below
-            for r in sorted(by_target.get(i, []), key=lambda r: r["bucket"]):
-                if seen + r["n"] > k:
-                    state[t] = [r["lo"], r["hi"], seen]
+            for r in buckets:
+                if seen + r["n"] > t[1]:
+                    state[t] = (r["lo"], r["hi"], seen)
                     break
                 seen += r["n"]
     missing = [t for t in state if t not in found]

@@ -122,18 +122,28 @@ def rows_where_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def stores_missing_fields(stores: DataFrame) -> DataFrame:
-    """Store rows missing a floor area or an opening date, with a flag for each."""
-    missing_area = F.col("square_meters").isNull()
-    missing_open = F.col("open_date").isNull()
-    return stores.where(missing_area | missing_open).select(
-        *_cols(stores), missing_area.alias("missing_area"), missing_open.alias("missing_open_date")
-    )
+def _as_of(as_of: dt.date | str | Column | None) -> Column:
+    if as_of is None:
+        return F.current_date()
+    if isinstance(as_of, Column):
+        return as_of
+    return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
 
 
-def nonpositive_prices(products: DataFrame) -> DataFrame:
-    """Products whose unit cost or unit price is at most 0 (NULL alone does not qualify)."""
-    return products.where((F.col("unit_cost_usd") <= 0) | (F.col("unit_price_usd") <= 0))
+# Row-level audit predicates. Listings keep the rows where one holds; the load report counts
+# them, all predicates of a table in one aggregation.
+
+def missing_area() -> Column:
+    return F.col("square_meters").isNull()
+
+
+def missing_open_date() -> Column:
+    return F.col("open_date").isNull()
+
+
+def nonpositive_price() -> Column:
+    """Unit cost or unit price at most 0 (a NULL amount does not qualify by itself)."""
+    return F.coalesce((F.col("unit_cost_usd") <= 0) | (F.col("unit_price_usd") <= 0), F.lit(False))
 
 
 # Digits of any script, one or more, and nothing else.
@@ -142,43 +152,111 @@ ALL_DIGITS = r"^\p{Nd}+\z"
 ALL_BLANK = r"(?U)^\s*\z"
 
 
-def non_numeric_zips(customers: DataFrame) -> DataFrame:
-    """Customers whose zip is present but not all digits (blank zips qualify), with country."""
+def non_numeric_zip() -> Column:
+    """Zip present but not made only of digits (blank zips qualify)."""
     zip_code = F.col("zip_code")
-    return customers.where(zip_code.isNotNull() & ~zip_code.rlike(ALL_DIGITS)).select(
-        "customer_key", "zip_code", "country"
+    return zip_code.isNotNull() & ~zip_code.rlike(ALL_DIGITS)
+
+
+def missing_zip() -> Column:
+    return F.col("zip_code").isNull()
+
+
+def blank_zip() -> Column:
+    zip_code = F.col("zip_code")
+    return zip_code.isNotNull() & zip_code.rlike(ALL_BLANK)
+
+
+def invalid_area() -> Column:
+    """Physical store (state not exactly ``Online``; NULL counts as physical) with area <= 0."""
+    return F.coalesce(~F.col("state").eqNullSafe("Online") & (F.col("square_meters") <= 0), F.lit(False))
+
+
+def opens_after(as_of: dt.date | str | Column | None = None) -> Column:
+    """Opening date strictly after ``as_of`` (default: today); NULL dates do not qualify."""
+    return F.coalesce(F.col("open_date") > _as_of(as_of), F.lit(False))
+
+
+def nonpositive_rate() -> Column:
+    return F.coalesce(F.col("exchange") <= 0, F.lit(False))
+
+
+def stores_missing_fields(stores: DataFrame) -> DataFrame:
+    """Store rows missing a floor area or an opening date, with a flag for each."""
+    return stores.where(missing_area() | missing_open_date()).select(
+        *_cols(stores), missing_area().alias("missing_area"), missing_open_date().alias("missing_open_date")
     )
 
 
+def nonpositive_prices(products: DataFrame) -> DataFrame:
+    """Products whose unit cost or unit price is at most 0 (NULL alone does not qualify)."""
+    return products.where(nonpositive_price())
+
+
+def non_numeric_zips(customers: DataFrame) -> DataFrame:
+    """Customers whose zip is present but not all digits (blank zips qualify), with country."""
+    return customers.where(non_numeric_zip()).select("customer_key", "zip_code", "country")
+
+
 def zip_missing_and_blank(customers: DataFrame) -> DataFrame:
     """One row: NULL zips and zips made only of white space, counted separately."""
-    zip_code = F.col("zip_code")
     return customers.agg(
-        F.count_if(zip_code.isNull()).cast("long").alias("missing_zips"),
-        F.count_if(zip_code.isNotNull() & zip_code.rlike(ALL_BLANK)).cast("long").alias("blank_zips"),
+        F.count_if(missing_zip()).cast("long").alias("missing_zips"),
+        F.count_if(blank_zip()).cast("long").alias("blank_zips"),
     )
 
 
 def invalid_store_area(stores: DataFrame) -> DataFrame:
     """Physical stores (state not exactly ``Online``; NULL counts as physical) with area <= 0."""
-    online = F.col("state").eqNullSafe("Online")
-    return stores.where(~online & (F.col("square_meters") <= 0))
+    return stores.where(invalid_area())
 
 
 def future_store_openings(stores: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Stores opening strictly after ``as_of`` (default: today)."""
-    if as_of is None:
-        limit = F.current_date()
-    elif isinstance(as_of, Column):
-        limit = as_of
-    else:
-        limit = F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)))
-    return stores.where(F.col("open_date") > limit)
+    return stores.where(opens_after(as_of))
 
 
 def nonpositive_rates(rates: DataFrame) -> DataFrame:
     """Exchange-rate rows with a rate at most 0."""
-    return rates.where(F.col("exchange") <= 0)
+    return rates.where(nonpositive_rate())
+
+
+def check_counts(
+    df: DataFrame,
+    row_checks: Mapping[str, Column] | None = None,
+    key: Sequence[str] | None = None,
+    key_checks: Sequence[str] = (),
+    whole_row_check: str | None = None,
+) -> DataFrame:
+    """Violation counts of several audits of one table as rows ``(check_name, violations)``.
+
+    Row-level predicates are counted in one aggregation. ``key_checks`` may name
+    ``duplicate_keys`` (rows repeating an earlier key) and ``duplicate_key_rows`` (every row
+    of a repeated key), both from one grouping by ``key``; ``whole_row_check`` names the
+    count of rows repeating an earlier whole row. Groupings aggregate partially on every
+    task, so hot keys are combined before the shuffle. NULLs compare equal throughout.
+    """
+    parts = []
+    if row_checks:
+        counts = df.agg(*[F.count_if(pred).cast("long").alias(name) for name, pred in row_checks.items()])
+        parts.append(_stack_counts(counts, list(row_checks)))
+    if key and key_checks:
+        per_key = df.groupBy(*key).agg(F.count("*").alias("n"))
+        aggs = {
+            "duplicate_keys": F.coalesce(F.sum(F.col("n") - 1), F.lit(0)),
+            "duplicate_key_rows": F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)),
+        }
+        counts = per_key.agg(*[aggs[name].cast("long").alias(name) for name in key_checks])
+        parts.append(_stack_counts(counts, list(key_checks)))
+    if whole_row_check:
+        counts = duplicate_count(df).select(F.col("duplicate_rows").alias(whole_row_check))
+        parts.append(_stack_counts(counts, [whole_row_check]))
+    return _union(parts)
+
+
+def _stack_counts(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in names]))
+    return counts.select(pairs.alias("x")).select("x.check_name", "x.violations")
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -78,51 +78,54 @@ def clean_exchange_rates(spark: SparkSession, source_dir: str, target_dir: str |
     return _clean_and_store(spark, source_dir, EXCHANGE_RATES, target_dir)
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").cast("long").alias("violations"))
-
-
-def _checks(name: str, t: dict[str, DataFrame], as_of) -> list[tuple[str, DataFrame]]:
-    """(check_name, one-row DataFrame of ``violations``) for the audits run on table ``name``."""
-    df = t[name]
-    dup_rows = q.duplicate_count(df).select(F.col("duplicate_rows").alias("violations"))
+def _checks(name: str, df: DataFrame, as_of) -> DataFrame:
+    """(check_name, violations) rows of the audits run on table ``name``."""
     if name == ORDER_LINES:
-        return [("duplicate_keys", q.duplicate_count(df, AUDITED_KEYS[name]).select(F.col("duplicate_rows").alias("violations")))]
+        return q.check_counts(df, key=AUDITED_KEYS[name], key_checks=["duplicate_keys"])
     if name == PRODUCTS:
-        return [("duplicate_rows", dup_rows), ("nonpositive_price", _count(q.nonpositive_prices(df)))]
+        return q.check_counts(df, {"nonpositive_price": q.nonpositive_price()}, whole_row_check="duplicate_rows")
     if name == CUSTOMERS:
-        zips = q.zip_missing_and_blank(df)
-        return [
-            ("duplicate_rows", dup_rows),
-            ("duplicate_key_rows", _count(q.rows_with_repeated_key(df, ["customer_key"]))),
-            ("missing_state_code", _count(q.rows_where_null(df, "state_code"))),
-            ("non_numeric_zip", _count(q.non_numeric_zips(df))),
-            ("missing_zip", zips.select(F.col("missing_zips").alias("violations"))),
-            ("blank_zip", zips.select(F.col("blank_zips").alias("violations"))),
-        ]
+        return q.check_counts(
+            df,
+            {
+                "missing_state_code": F.col("state_code").isNull(),
+                "non_numeric_zip": q.non_numeric_zip(),
+                "missing_zip": q.missing_zip(),
+                "blank_zip": q.blank_zip(),
+            },
+            key=AUDITED_KEYS[name],
+            key_checks=["duplicate_key_rows"],
+            whole_row_check="duplicate_rows",
+        )
     if name == STORES:
-        missing = q.stores_missing_fields(df)
-        return [
-            ("duplicate_rows", dup_rows),
-            ("duplicate_keys", q.duplicate_count(df, AUDITED_KEYS[name]).select(F.col("duplicate_rows").alias("violations"))),
-            ("missing_area", _count(missing.where("missing_area"))),
-            ("missing_open_date", _count(missing.where("missing_open_date"))),
-            ("invalid_area", _count(q.invalid_store_area(df))),
-            ("future_open_date", _count(q.future_store_openings(df, as_of))),
-        ]
-    return [
-        ("duplicate_rows", dup_rows),
-        ("duplicate_keys", q.duplicate_count(df, AUDITED_KEYS[name]).select(F.col("duplicate_rows").alias("violations"))),
-        ("nonpositive_rate", _count(q.nonpositive_rates(df))),
-    ]
+        return q.check_counts(
+            df,
+            {
+                "missing_area": q.missing_area(),
+                "missing_open_date": q.missing_open_date(),
+                "invalid_area": q.invalid_area(),
+                "future_open_date": q.opens_after(as_of),
+            },
+            key=AUDITED_KEYS[name],
+            key_checks=["duplicate_keys"],
+            whole_row_check="duplicate_rows",
+        )
+    return q.check_counts(
+        df,
+        {"nonpositive_rate": q.nonpositive_rate()},
+        key=AUDITED_KEYS[name],
+        key_checks=["duplicate_keys"],
+        whole_row_check="duplicate_rows",
+    )
 
 
 def quality_checks(tables: dict[str, DataFrame], as_of: dt.date | str | None = None) -> DataFrame:
-    """One row per (table_name, check_name) with the violation count of that audit."""
-    parts = []
-    for name in RAW_TABLES:
-        for check, df in _checks(name, tables, as_of):
-            parts.append(df.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), F.col("violations").cast("long")))
+    """One row per (table_name, check_name) with the violation count of that audit.
+
+    Each table is read at most three times: once for all row-level checks, once grouped by
+    its key and once grouped by whole rows.
+    """
+    parts = [_checks(name, tables[name], as_of).select(F.lit(name).alias("table_name"), "check_name", "violations") for name in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
