@@ -1,10 +1,12 @@
 """Cleaned order lines stored once each, as they arrive.
 
 Each micro-batch is cleaned (failing on unparseable dates), reduced to its distinct rows and
-anti-joined, with NULL-safe equality on every column, against the rows already stored in
-the order years the batch touches; what remains is appended. The stored table itself is the
-record of what has been seen, so no per-row state accumulates in the state store however
-long the stream runs, and replaying a batch after a failure appends nothing twice.
+anti-joined, with NULL-safe equality on every column, against the rows already stored. Equal
+rows share their order month, and the stored table is partitioned by it, so only the months
+the batch touches are read (a literal partition filter, bounded by the calendar). What
+remains is appended. The stored table itself is the record of what has been seen, so no
+per-row state accumulates in the state store however long the stream runs, and replaying a
+batch after a failure appends nothing twice.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from tillroll.operators.cleaning import clean_order_lines
 from tillroll.schemas import CLEAN_SCHEMAS, ORDER_LINES
 
-PARTITION = "order_year"
+PARTITION = "order_month"
 
 
 def _stored(spark: SparkSession, table_path: str) -> DataFrame | None:
@@ -34,11 +36,15 @@ def _append_new(table_path: str):
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*cols).dropDuplicates().withColumn(PARTITION, F.year("order_date"))
+        rows = batch.select(*cols).dropDuplicates().withColumn(PARTITION, F.trunc("order_date", "month"))
         stored = _stored(spark, table_path)
         if stored is not None:
-            years = rows.select(PARTITION).distinct()
-            seen = stored.join(F.broadcast(years), stored[PARTITION].eqNullSafe(years[PARTITION]), "left_semi")
+            months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+            present = [m for m in months if m is not None]
+            touched = F.col(PARTITION).isin(present) if present else F.lit(False)
+            if len(present) < len(months):
+                touched = touched | F.col(PARTITION).isNull()
+            seen = stored.where(touched)
             cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(seen[c]) for c in cols])
             rows = rows.join(seen, cond, "left_anti")
         rows.write.mode("append").partitionBy(PARTITION).parquet(table_path)
