@@ -192,3 +192,24 @@ def test_load_checks_equal_the_audit_listings(spark, odd, scratch):
         ("exchange_rates", "nonpositive_rate"): q.nonpositive_rates(t.rates).count(),
     }
     assert checks == expected
+
+
+def test_read_csv_keeps_quotes_zeros_and_overridden_markers(spark, scratch):
+    from tillroll.sources.csv import read_csv
+
+    path = os.path.join(scratch, "f.csv")
+    # Text made up for the test: a quoted field with doubled quotes, a zip with a leading
+    # zero, and the state code NA, which is a real code in this column.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('name,zip,state_code\n"a ""b"", c",00123,NA\n,N/A,null\n')
+    rows = [tuple(r) for r in read_csv(spark, path, keep={"state_code": ["NA"]}).collect()]
+    assert rows == [('a "b", c', "00123", "NA"), (None, None, None)]
+
+
+def test_latin1_bytes_decode(spark, scratch):
+    from tillroll.sources.csv import read_csv
+
+    path = os.path.join(scratch, "c.csv")
+    with open(path, "wb") as f:
+        f.write(b"name\n" + bytes([0x4A, 0x6F, 0x73, 0xE9]) + b"\n")
+    assert read_csv(spark, path, encoding="ISO-8859-1").first()[0] == "José"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import quality as q
 from tillroll.operators.cleaning import CLEANERS
 from tillroll.schemas import AUDITED_KEYS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
-from tillroll.sources.store import read_table, run_folder, write_table
+from tillroll.sources.store import load_tables, read_table, run_folder, write_table, write_tables
 from tillroll.sources.tables import read_raw_table
 
 log = logging.getLogger("tillroll")
@@ -148,9 +148,8 @@ def load_retail_tables(
     clean = {name: CLEANERS[name](read_raw_table(spark, source_dir, name)) for name in RAW_TABLES}
     reports = {name: table_report(df) for name, df in clean.items()}
     log.info("cleaning reports: %s", reports)
-    for name, df in clean.items():
-        write_table(df, target, STORED_NAMES[name])
-    stored = {name: read_table(spark, target, STORED_NAMES[name]) for name in RAW_TABLES}
+    write_tables(clean, target)
+    stored = load_tables(spark, target)
     checks = quality_checks(stored, as_of)
     write_table(checks, target, "quality_checks")
     return read_table(spark, target, "quality_checks")

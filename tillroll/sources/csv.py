@@ -8,11 +8,12 @@ quoted field are an escaped quote, and surrounding spaces are kept.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.missing import MISSING_MARKERS, null_missing_markers
 from tillroll.operators.cleaning import clean_customers, clean_order_lines, normalize_headers, rename_columns
 from tillroll.schemas import CUSTOMERS, ORDER_LINES, RAW_SCHEMAS
 
@@ -50,6 +51,21 @@ def read_csv_text(spark: SparkSession, path: str, encoding: str = "UTF-8", optio
     return spark.read.options(**opts).csv(path)
 
 
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    na_values: Iterable[str] = MISSING_MARKERS,
+    encoding: str = "UTF-8",
+    keep: Mapping[str, Iterable[str]] | None = None,
+) -> DataFrame:
+    """A headered CSV file or folder as text columns, with missing markers as NULL.
+
+    ``keep`` names markers that are real values in a column (for example ``NA`` as a
+    state code). Header titles are kept as written.
+    """
+    return null_missing_markers(read_csv_text(spark, path, encoding), na_values, dict(keep or {}))
+
+
 def _to_raw(df: DataFrame, name: str) -> DataFrame:
     """Cast bound text columns to the raw table's declared types; extra columns pass through.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,18 @@ def write_table(df: DataFrame, target_dir: str, name: str, partition_by: list[st
 
 def read_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(target_dir, name))
+
+
+def write_tables(tables: Mapping[str, DataFrame], target_dir: str) -> dict[str, str]:
+    """Replace every stored table under ``target_dir``; ``tables`` maps raw table names to
+    cleaned DataFrames, stored under their stored names (order lines as ``sales``)."""
+    from tillroll.schemas import STORED_NAMES
+
+    return {name: write_table(df, target_dir, STORED_NAMES.get(name, name)) for name, df in tables.items()}
+
+
+def load_tables(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
+    """The five stored tables under ``target_dir``, keyed by raw table name."""
+    from tillroll.schemas import RAW_TABLES, STORED_NAMES
+
+    return {name: read_table(spark, target_dir, STORED_NAMES[name]) for name in RAW_TABLES}
