@@ -18,6 +18,8 @@ CASES = [
     (dashboard.sliced_cohort_retention, D.SLICED_COHORT_RETENTION_SQL),
     (dashboard.revenue_drilldown, D.REVENUE_DRILLDOWN_SQL),
     (dashboard.margin_trend, D.MARGIN_TREND_SQL),
+    (dashboard.monthly_active_customers, D.MONTHLY_ACTIVE_CUSTOMERS_SQL),
+    (dashboard.category_margin, D.CATEGORY_MARGIN_SQL),
     (audits.describe_order_lines, Q.DESCRIBE_ORDER_LINES_SQL),
     (audits.mean_delivery_time, Q.MEAN_DELIVERY_TIME_SQL),
     (audits.null_counts, Q.NULL_COUNTS_SQL),

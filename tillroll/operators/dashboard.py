@@ -201,3 +201,35 @@ def margin_trend(se: DataFrame) -> DataFrame:
         round_money(profit).alias("profit_usd"),
         round_ratio(money_units(profit) * 100, money_units(F.col("revenue"))).alias("margin_pct"),
     ).orderBy("month_start")
+
+
+def monthly_active_customers(se: DataFrame) -> DataFrame:
+    """Exact number of distinct buying customers (non-NULL keys) per order month.
+
+    Distinct (customer, month) pairs are formed with map-side deduplication and then counted
+    per month, so no task holds a whole month's customer set.
+    """
+    pairs = se.where(F.col("customer_key").isNotNull()).select(_month(), "customer_key").distinct()
+    return pairs.groupBy("month_start").agg(F.count("*").alias("active_customers")).orderBy("month_start")
+
+
+def category_margin(se: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, cost, profit and margin % per product category and order year.
+
+    The category comes from a second product join (every matching row counts), as in the
+    other category reports; cost is unit cost times quantity.
+    """
+    lines = with_category(se, products)
+    per = lines.groupBy("category", F.year("order_date").alias("order_year")).agg(
+        F.sum(revenue()).alias("revenue"),
+        F.sum(F.col("unit_cost_usd") * F.col("quantity")).alias("cost"),
+    )
+    profit = F.col("revenue") - F.col("cost")
+    return per.select(
+        "category",
+        F.col("order_year").cast("int"),
+        round_money(F.col("revenue")).alias("revenue_usd"),
+        round_money(F.col("cost")).alias("cost_usd"),
+        round_money(profit).alias("profit_usd"),
+        round_ratio(money_units(profit) * 100, money_units(F.col("revenue"))).alias("margin_pct"),
+    ).orderBy(F.col("category").asc_nulls_first(), "order_year")

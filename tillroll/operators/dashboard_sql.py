@@ -61,3 +61,15 @@ SELECT month_start, """ + m2("r") + """ AS revenue_usd, """ + m2("c") + """ AS c
        """ + ratio("100 * " + cents("r - c"), cents("r")) + """ AS margin_pct
 FROM m
 """)
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = with_clean("""
+SELECT month_start, count(DISTINCT customer_key) AS active_customers FROM se WHERE customer_key IS NOT NULL GROUP BY 1
+""")
+
+CATEGORY_MARGIN_SQL = with_clean("""
+m AS (SELECT p.category, year(s.order_date) AS order_year, sum(s.rev) AS r, sum(s.unit_cost_usd * s.quantity) AS c
+      FROM se s JOIN clean_products p ON p.product_key = s.product_key GROUP BY 1, 2)
+SELECT category, CAST(order_year AS INTEGER) AS order_year, """ + m2("r") + """ AS revenue_usd, """ + m2("c") + """ AS cost_usd,
+       """ + m2("r - c") + """ AS profit_usd, """ + ratio("100 * " + cents("r - c"), cents("r")) + """ AS margin_pct
+FROM m
+""")

@@ -56,3 +56,14 @@ def revenue_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
 def margin_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, cost, profit and margin percentage."""
     return d.margin_trend(RetailTables(spark, source_dir).enriched)
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct buying customers per order month."""
+    return d.monthly_active_customers(RetailTables(spark, source_dir).enriched)
+
+
+def category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, cost, profit and margin % per product category and order year."""
+    t = RetailTables(spark, source_dir)
+    return d.category_margin(t.enriched, t.products)
