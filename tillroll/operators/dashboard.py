@@ -165,7 +165,8 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue with subtotals along order year, category and customer.
 
     ``grouping_level`` 0 is per (year, category, customer), 1 per (year, category), 2 per
-    year and 3 the grand total. A rollup computes all four levels in one aggregation.
+    year and 3 the grand total. A rollup computes all four levels in one aggregation. The
+    result grows with the customer base, so it is left unsorted.
     """
     lines = with_category(se, products).select(
         F.year("order_date").alias("order_year"), "category", "customer_key", revenue().alias("line_revenue")
@@ -179,11 +180,6 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
         "category",
         "customer_key",
         round_money(F.col("revenue")).alias("revenue_usd"),
-    ).orderBy(
-        "grouping_level",
-        F.col("order_year").asc_nulls_first(),
-        F.col("category").asc_nulls_first(),
-        F.col("customer_key").asc_nulls_first(),
     )
 
 

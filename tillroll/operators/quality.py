@@ -15,7 +15,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import sized_broadcast
 
 # Number of pieces a repeated row is split into when its surplus copies are listed.
 SURPLUS_SPLIT = 64
@@ -105,12 +104,11 @@ def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs in at least two rows, first occurrence included.
 
     Repeated keys are found by a grouped count and matched back with a semi join (NULL keys
-    compare equal), so a hot key never gathers its rows in one window partition.
+    compare equal), so a hot key never gathers its rows in one window partition; adaptive
+    execution broadcasts the repeated keys when few, and splits a skewed key otherwise.
     """
-    repeated = (
-        df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n")
-    )
-    repeated = sized_broadcast(repeated.select(*[F.col(k).alias(f"_k_{k}") for k in keys]))
+    repeated = df.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    repeated = repeated.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     cond = None
     for k in keys:
         c = df[k].eqNullSafe(repeated[f"_k_{k}"])

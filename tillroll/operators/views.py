@@ -89,13 +89,16 @@ def top_customers(se: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame
     """The ``n`` customers with the highest lifetime revenue and their share of matched revenue.
 
     Revenue is first summed per customer key (map-side combine absorbs hot customers), then
-    joined to the customer rows, so the join sees one row per key instead of every line.
+    joined to the customer rows, so the join sees one row per key instead of every line; the
+    summed side is already partitioned by the key, so only the customer rows are shuffled.
     A key with two names forms two groups; a repeated customer row counts twice.
     """
     per_key = se.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.sum(revenue()).alias("revenue")
     )
-    names = sized_broadcast(customers.select("customer_key", "name"))
+    # The customer table grows with the business, so its join strategy is left to adaptive
+    # execution, which broadcasts it at run time only when it proves small.
+    names = customers.select("customer_key", "name")
     groups = per_key.join(names, "customer_key", "inner").groupBy("customer_key", "name").agg(
         F.sum("revenue").alias("revenue")
     )

@@ -17,7 +17,6 @@ from pyspark.sql.utils import AnalysisException
 from tillroll.functions.dates import month_start
 from tillroll.functions.exact import round_money
 from tillroll.operators.enrich import revenue
-from tillroll.operators.joins import sized_broadcast
 from tillroll.sources.store import shared_root
 
 SALES_KEY = ("order_number", "line_item")
@@ -92,9 +91,10 @@ def upsert(
     if stored is None:
         content = batch
     else:
-        touched = sized_broadcast(batch.select(BUCKET).distinct())
+        # At most `buckets` values: a literal filter that prunes the stored partitions.
+        touched = [r[0] for r in incoming.select(key_bucket(keys, buckets)).distinct().collect()]
         kept = (
-            stored.join(touched, BUCKET, "left_semi")
+            stored.where(F.col(BUCKET).isin(touched))
             .join(batch.select(*keys), list(keys), "left_anti")
             .select(*cols, BUCKET)
         )
@@ -117,9 +117,12 @@ def create_monthly_table(spark: SparkSession, se: DataFrame, path: str) -> None:
 def refresh_months(spark: SparkSession, path: str, all_lines: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Recompute the months that ``batch_lines`` touches from ``all_lines`` (old and new enriched
     lines) and replace just those months in the stored monthly table. Returns the table."""
-    touched = sized_broadcast(batch_lines.select(month_start(F.col("order_date")).alias("month_start")).distinct())
-    lines = all_lines.withColumn("_month", month_start(F.col("order_date")))
-    affected = lines.join(touched, lines["_month"] == touched["month_start"], "left_semi").drop("_month")
+    # Touched months are bounded by the calendar: a literal filter. When the lines come from a
+    # store partitioned by order year, the matching year filter prunes its folders too.
+    months = [r[0] for r in batch_lines.select(month_start(F.col("order_date"))).distinct().collect() if r[0] is not None]
+    affected = all_lines.where(month_start(F.col("order_date")).isin(months))
+    if "order_year" in all_lines.columns:
+        affected = affected.where(F.col("order_year").isin(sorted({m.year for m in months})))
     _overwrite_partitions(spark, monthly_revenue_rows(affected), path, "month_start")
     return read_monthly_table(spark, path)
 
