@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,19 @@ from tillroll.sources.tables import read_raw_table
 
 log = logging.getLogger("tillroll")
 
+T = TypeVar("T")
+
+
+def in_parallel(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from concurrent threads; results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so a small table's
+    job does not wait for a large one's. The first failure is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 def table_report(df: DataFrame, keys: tuple[str, ...] | None = None) -> dict[str, int]:
     """Rows, NULLs per column and (if ``keys``) surplus key rows, in one aggregation.
@@ -132,6 +148,12 @@ def quality_checks(tables: dict[str, DataFrame], as_of: dt.date | str | None = N
     return out
 
 
+def quality_check_rows(tables: dict[str, DataFrame], as_of: dt.date | str | None = None) -> list[tuple[str, str, int]]:
+    """The rows of :func:`quality_checks`, with each table's audits run as a concurrent job."""
+    results = in_parallel({name: (lambda n=name: _checks(n, tables[n], as_of).collect()) for name in RAW_TABLES})
+    return [(name, r["check_name"], int(r["violations"])) for name in RAW_TABLES for r in results[name]]
+
+
 def load_retail_tables(
     spark: SparkSession,
     source_dir: str,
@@ -146,10 +168,11 @@ def load_retail_tables(
     """
     target = target_dir or run_folder(spark, "load_retail_tables")
     clean = {name: CLEANERS[name](read_raw_table(spark, source_dir, name)) for name in RAW_TABLES}
-    reports = {name: table_report(df) for name, df in clean.items()}
+    reports = in_parallel({name: (lambda df=df: table_report(df)) for name, df in clean.items()})
     log.info("cleaning reports: %s", reports)
-    write_tables(clean, target)
+    in_parallel({name: (lambda n=name, df=df: write_tables({n: df}, target)) for name, df in clean.items()})
     stored = load_tables(spark, target)
-    checks = quality_checks(stored, as_of)
+    rows = quality_check_rows(stored, as_of)
+    checks = spark.createDataFrame(rows, "table_name string, check_name string, violations bigint")
     write_table(checks, target, "quality_checks")
     return read_table(spark, target, "quality_checks")

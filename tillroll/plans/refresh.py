@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import views as v
 from tillroll.operators.enrich import sales_enriched
-from tillroll.plans.cleaning import load_retail_tables as load_tables
+from tillroll.plans.cleaning import in_parallel, load_retail_tables as load_tables
 from tillroll.plans.context import RetailTables
 from tillroll.schemas import CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
 from tillroll.sources.sinks import write_clustered_rates, write_clustered_sales as write_sales_layout
@@ -50,11 +50,9 @@ def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict
 
 
 def _counts(spark: SparkSession, named: Mapping[str, DataFrame], label: str) -> DataFrame:
-    parts = [df.agg(F.count("*").cast("long").alias("row_count")).select(F.lit(n).alias(label), "row_count") for n, df in named.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Row count of each named DataFrame, counted as concurrent jobs, as ``(label, row_count)``."""
+    counts = in_parallel({n: (lambda df=df: df.count()) for n, df in named.items()})
+    return spark.createDataFrame([(n, int(counts[n])) for n in named], f"{label} string, row_count bigint")
 
 
 def register_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,9 +91,13 @@ def nightly_refresh(
         sales_enriched(stored[ORDER_LINES], stored[PRODUCTS], stored[STORES]), f"{target}/views", "sales_enriched"
     )
     se = spark.read.parquet(se_path)
-    for name, define in VIEW_DEFINITIONS.items():
-        if name != "sales_enriched":
-            write_table(define(se, stored), f"{target}/views", name)
+    in_parallel(
+        {
+            name: (lambda n=name, define=define: write_table(define(se, stored), f"{target}/views", n))
+            for name, define in VIEW_DEFINITIONS.items()
+            if name != "sales_enriched"
+        }
+    )
     objects = {name: stored[name] for name in RAW_TABLES}
     objects.update({name: spark.read.parquet(table_location(f"{target}/views", name)) for name in VIEW_DEFINITIONS})
     return _counts(spark, objects, "object_name")
