@@ -89,25 +89,17 @@ def new_vs_repeat_share(se: DataFrame) -> DataFrame:
 def cohort_matrix(se: DataFrame, max_age: int = 12) -> DataFrame:
     """Cohort retention as a matrix: one row per cohort, columns ``age_0`` to ``age_<max_age>``.
 
-    A cell is NULL when no customer of the cohort is active at that age. The pivot values are
-    fixed, so no extra pass is needed to find them.
+    A cell is NULL when no customer of the cohort is active at that age. One conditional
+    aggregation over the (small) cohort-age grid gives the size and every column, so the
+    cohort pipeline runs once.
     """
     ret = cohort_retention(se)
-    ages = list(range(max_age + 1))
-    size = F.max(F.when(F.col("cohort_age_mo") == 0, F.col("active_customers"))).alias("cohort_size")
-    wide = (
-        ret.where(F.col("cohort_age_mo") <= max_age)
-        .groupBy("cohort_month")
-        .pivot("cohort_age_mo", ages)
-        .agg(F.first("retention_pct"))
+    age = F.col("cohort_age_mo")
+    cells = [F.max(F.when(age == a, F.col("retention_pct"))).alias(f"age_{a}") for a in range(max_age + 1)]
+    wide = ret.groupBy("cohort_month").agg(
+        F.max(F.when(age == 0, F.col("active_customers"))).cast("long").alias("cohort_size"), *cells
     )
-    sizes = ret.where(F.col("cohort_age_mo") == 0).groupBy("cohort_month").agg(size)
-    out = wide.join(sizes, "cohort_month", "inner")
-    return out.select(
-        "cohort_month",
-        F.col("cohort_size").cast("long"),
-        *[F.col(str(a)).cast("decimal(20,2)").alias(f"age_{a}") for a in ages],
-    ).orderBy("cohort_month")
+    return wide.orderBy("cohort_month")
 
 
 def slice_sales(
