@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import profile
 from tillroll.operators import quality as q
@@ -157,4 +156,3 @@ def test_value_counts_orders(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "x string")
     assert [tuple(r) for r in q.value_counts(df, "x").collect()] == [("a", 2), ("b", 2), ("c", 1)]
     assert [r["x"] for r in q.distinct_values(df, "x").collect()] == [None, "a", "b", "c"]
-    assert F is not None
