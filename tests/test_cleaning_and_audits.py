@@ -156,3 +156,18 @@ def test_value_counts_orders(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "x string")
     assert [tuple(r) for r in q.value_counts(df, "x").collect()] == [("a", 2), ("b", 2), ("c", 1)]
     assert [r["x"] for r in q.distinct_values(df, "x").collect()] == [None, "a", "b", "c"]
+
+
+def test_columns_bind_by_name_and_extras_pass_through(spark, scratch):
+    from tillroll.operators.cleaning import clean_stores
+    from tillroll.sources.tables import read_raw_table
+
+    folder = scratch
+    spark.createDataFrame(
+        [("note a", "1/2/2020", 7, "C", "S", 10), ("NA", "TBD", 8, "D", None, None)],
+        "remark string, open_date string, store_key bigint, country string, state string, square_meters int",
+    ).write.parquet(f"{folder}/stores.parquet")
+    raw = read_raw_table(spark, folder, "stores")
+    assert raw.columns == ["store_key", "country", "state", "square_meters", "open_date", "remark"]
+    got = [tuple(r) for r in clean_stores(raw).orderBy("store_key").collect()]
+    assert got == [(7, "C", "S", 10, dt.date(2020, 1, 2), "note a"), (8, "D", None, None, None, None)]

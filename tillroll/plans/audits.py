@@ -11,11 +11,17 @@ from tillroll.operators import profile
 from tillroll.operators import quality as q
 from tillroll.plans.context import RetailTables
 from tillroll.schemas import AUDITED_KEYS, CUSTOMERS, ORDER_LINES, RAW_TABLES, STORES
+from tillroll.sources.tables import read_parquet_table, table_path
+
+
+def _as_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw table exactly as stored: file column order and types, nothing cleaned."""
+    return read_parquet_table(spark, table_path(source_dir, name))
 
 
 def describe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of the raw lines' numeric columns."""
-    return profile.describe_numeric(RetailTables(spark, source_dir).raw(ORDER_LINES))
+    return profile.describe_numeric(_as_stored(spark, source_dir, ORDER_LINES))
 
 
 def mean_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,10 +152,9 @@ def nonpositive_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first five raw order lines in key order, then every other column."""
-    return q.preview(RetailTables(spark, source_dir).raw(ORDER_LINES), 5, ["order_number", "line_item"])
+    return q.preview(_as_stored(spark, source_dir, ORDER_LINES), 5, ["order_number", "line_item"])
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, columns and column names of each raw table as read."""
-    t = RetailTables(spark, source_dir)
-    return q.table_profile({name: t.raw(name) for name in RAW_TABLES})
+    return q.table_profile({name: _as_stored(spark, source_dir, name) for name in RAW_TABLES})
