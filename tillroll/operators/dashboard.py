@@ -17,8 +17,8 @@ from tillroll.operators.enrich import revenue
 from tillroll.operators.views import (
     NEW,
     REPEAT,
-    _month,
-    _trend,
+    month_column,
+    revenue_trend,
     cohort_retention,
     customer_months,
     with_category,
@@ -139,7 +139,7 @@ def sliced_revenue_trend(
     Change and moving average run over the kept months only.
     """
     kept = slice_sales(se, products, years=years, categories=categories)
-    return _trend(kept.groupBy(_month()).agg(F.sum(revenue()).alias("revenue")))
+    return revenue_trend(kept.groupBy(month_column()).agg(F.sum(revenue()).alias("revenue")))
 
 
 def sliced_cohort_retention(se: DataFrame, year: int = 2020) -> DataFrame:
@@ -177,7 +177,7 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
 
 def margin_trend(se: DataFrame) -> DataFrame:
     """Monthly revenue, cost, profit and margin % at list price and unit cost."""
-    monthly = se.groupBy(_month()).agg(
+    monthly = se.groupBy(month_column()).agg(
         F.sum(revenue()).alias("revenue"),
         F.sum(F.col("unit_cost_usd") * F.col("quantity")).alias("cost"),
     )
@@ -197,7 +197,7 @@ def monthly_active_customers(se: DataFrame) -> DataFrame:
     Distinct (customer, month) pairs are formed with map-side deduplication and then counted
     per month, so no task holds a whole month's customer set.
     """
-    pairs = se.where(F.col("customer_key").isNotNull()).select(_month(), "customer_key").distinct()
+    pairs = se.where(F.col("customer_key").isNotNull()).select(month_column(), "customer_key").distinct()
     return pairs.groupBy("month_start").agg(F.count("*").alias("active_customers")).orderBy("month_start")
 
 

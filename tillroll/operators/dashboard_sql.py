@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from tillroll.operators.sql_text import cents, m2, ratio, with_clean
-from tillroll.operators.views_sql import _COHORT, _REPEAT, _TREND
+from tillroll.operators.views_sql import COHORT_CTES, REPEAT_CTES, TREND_BODY
 
-KPI_SUMMARY_SQL = with_clean(_REPEAT + """,
+KPI_SUMMARY_SQL = with_clean(REPEAT_CTES + """,
 dd AS (SELECT sum(delivery_days) AS s, count(*) AS n FROM se WHERE delivered)
 SELECT customers_total, customers_repeat, """ + ratio("100 * customers_repeat", "customers_total") + """ AS repeat_pct,
        """ + ratio("s", "n") + """ AS avg_delivery_days
@@ -29,7 +29,7 @@ SELECT month_start, status, customers,
 FROM g
 """)
 
-COHORT_MATRIX_SQL = with_clean(_COHORT + """
+COHORT_MATRIX_SQL = with_clean(COHORT_CTES + """
 SELECT cohort_month, max(CASE WHEN cohort_age_mo = 0 THEN active_customers END) AS cohort_size,
 """ + ",\n".join(
     f"       max(CASE WHEN cohort_age_mo = {a} THEN retention_pct END) AS age_{a}" for a in range(13)
@@ -39,9 +39,9 @@ FROM ret GROUP BY cohort_month
 
 SLICED_REVENUE_TREND_SQL = with_clean("""
 m AS (SELECT s.month_start, sum(s.rev) AS r FROM se s JOIN clean_products p ON p.product_key = s.product_key
-      WHERE year(s.order_date) IN (2019, 2020) AND p.category IN ('Audio', 'Phones') GROUP BY 1)""" + _TREND)
+      WHERE year(s.order_date) IN (2019, 2020) AND p.category IN ('Audio', 'Phones') GROUP BY 1)""" + TREND_BODY)
 
-SLICED_COHORT_RETENTION_SQL = with_clean(_COHORT + """
+SLICED_COHORT_RETENTION_SQL = with_clean(COHORT_CTES + """
 SELECT cohort_month, cohort_age_mo, active_customers, retention_pct FROM ret
 WHERE year(cohort_month + to_months(cohort_age_mo)) = 2020
 """)

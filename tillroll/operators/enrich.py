@@ -48,6 +48,6 @@ def sales_enriched(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
     return joined.select(*ENRICHED_COLUMNS)
 
 
-def revenue(df: DataFrame | None = None) -> Column:
+def revenue() -> Column:
     """Line revenue at list price: ``unit_price_usd * quantity`` (exact decimal)."""
     return F.col("unit_price_usd") * F.col("quantity")

@@ -24,7 +24,8 @@ NEW = "New Customers"
 REPEAT = "Repeat Customers"
 
 
-def _month() -> Column:
+def month_column() -> Column:
+    """``month_start``: the first day of the order month."""
     return month_start(F.col("order_date")).alias("month_start")
 
 
@@ -55,7 +56,7 @@ def top_products_per_country(se: DataFrame, n: int = 3) -> DataFrame:
     ).orderBy(F.col("country").asc_nulls_first(), "product_rank")
 
 
-def _trend(monthly: DataFrame) -> DataFrame:
+def revenue_trend(monthly: DataFrame) -> DataFrame:
     """Month-on-month % change and 3-row moving average over a (month_start, revenue) table.
 
     One row per month: the unpartitioned window holds one row per calendar month only.
@@ -74,7 +75,7 @@ def _trend(monthly: DataFrame) -> DataFrame:
 
 def monthly_revenue(se: DataFrame) -> DataFrame:
     """Revenue per order month (``month_start``, ``revenue``), unrounded."""
-    return se.groupBy(_month()).agg(F.sum(revenue()).alias("revenue"))
+    return se.groupBy(month_column()).agg(F.sum(revenue()).alias("revenue"))
 
 
 def monthly_revenue_trend(se: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def monthly_revenue_trend(se: DataFrame) -> DataFrame:
 
     The previous row is the nearest earlier month with sales; empty months are skipped.
     """
-    return _trend(monthly_revenue(se))
+    return revenue_trend(monthly_revenue(se))
 
 
 def top_customers(se: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
@@ -120,7 +121,7 @@ def top_customers(se: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame
 
 def category_monthly_revenue(se: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per (category, month_start), with the second product join."""
-    return with_category(se, products).groupBy("category", _month()).agg(F.sum(revenue()).alias("revenue"))
+    return with_category(se, products).groupBy("category", month_column()).agg(F.sum(revenue()).alias("revenue"))
 
 
 def category_yoy_growth(se: DataFrame, products: DataFrame, offset: int = 12) -> DataFrame:
@@ -194,7 +195,7 @@ def customer_months(se: DataFrame) -> DataFrame:
     The pairs are deduplicated with map-side partial aggregation, so a hot customer sends at
     most one row per month from each task; the first month is then a window over the key.
     """
-    pairs = se.where(F.col("customer_key").isNotNull()).select("customer_key", _month()).distinct()
+    pairs = se.where(F.col("customer_key").isNotNull()).select("customer_key", month_column()).distinct()
     return pairs.withColumn("first_month", F.min("month_start").over(Window.partitionBy("customer_key")))
 
 
@@ -256,7 +257,7 @@ def channel_monthly_revenue(se: DataFrame, stores: DataFrame) -> DataFrame:
     The channel comes from a second store join: ``Online`` when that row's state is exactly
     ``Online``, else ``Physical`` (NULL state included).
     """
-    per_key = se.groupBy("store_key", _month()).agg(F.sum(revenue()).alias("revenue"))
+    per_key = se.groupBy("store_key", month_column()).agg(F.sum(revenue()).alias("revenue"))
     st = sized_broadcast(stores.select("store_key", "state"))
     channel = F.when(F.col("state") == "Online", "Online").otherwise("Physical").alias("channel")
     monthly = per_key.join(st, "store_key", "inner").groupBy(channel, "month_start").agg(
@@ -300,7 +301,7 @@ def delivery_trends(se: DataFrame) -> DataFrame:
     Means are kept as exact (sum, count) fractions; the change and the moving average are
     combined as fractions and rounded once.
     """
-    monthly = se.where(F.col("delivered")).groupBy(_month()).agg(
+    monthly = se.where(F.col("delivered")).groupBy(month_column()).agg(
         F.sum("delivery_days").cast("decimal(38,0)").alias("s"), F.count("*").cast("decimal(38,0)").alias("n")
     )
     w = Window.orderBy("month_start")
@@ -327,7 +328,7 @@ def new_vs_repeat_customers(se: DataFrame, stores: DataFrame, products: DataFram
     pr = sized_broadcast(products.select("product_key", "category"))
     cells = (
         se.where(F.col("customer_key").isNotNull())
-        .select("customer_key", "store_key", "product_key", _month())
+        .select("customer_key", "store_key", "product_key", month_column())
         .join(st, "store_key", "inner")
         .join(pr, "product_key", "inner")
         .select("month_start", "country", "category", "customer_key")
@@ -373,7 +374,7 @@ def fx_monthly_rows(se: DataFrame, stores: DataFrame, rates: DataFrame) -> DataF
     rate table (one row per currency and month) is broadcast after a size check. The join on
     currency is exact: case and spaces matter. Revenue rows without a rate keep NULL rates.
     """
-    per_key = se.groupBy("store_key", "currency_code", _month()).agg(F.sum(revenue()).alias("revenue"))
+    per_key = se.groupBy("store_key", "currency_code", month_column()).agg(F.sum(revenue()).alias("revenue"))
     st = sized_broadcast(stores.select("store_key", "country"))
     month_rev = per_key.join(st, "store_key", "inner").groupBy("country", "currency_code", "month_start").agg(
         F.sum("revenue").alias("revenue")
