@@ -79,8 +79,10 @@ def test_upsert_is_idempotent_and_keeps_one_row_per_key(spark, odd, scratch):
 def test_incremental_months_equal_full_recompute(spark, sf0001, scratch):
     t = RetailTables(spark, sf0001)
     raw = read_raw_table(spark, sf0001, "order_lines")
-    old = raw.where(F.col("order_number") % 2 == 0)
-    new = raw.where(F.col("order_number") % 2 == 1)
+    # Split mid-month, so June 2018 has lines on both sides; every line is used once.
+    ordered = F.to_date("order_date", "M/d/yyyy")
+    old = raw.where(ordered < F.lit("2018-06-15").cast("date"))
+    new = raw.where(ordered >= F.lit("2018-06-15").cast("date"))
 
     def enrich(df):
         return sales_enriched(clean_order_lines(df), t.products, t.stores)
