@@ -54,13 +54,21 @@ def scratch():
     return tempfile.mkdtemp(prefix="tillroll-test-")
 
 
-def duck_rows(source_dir: str, sql: str) -> list[tuple]:
+def _duck(source_dir: str):
     import duckdb
 
     con = duckdb.connect()
     for t in ("order_lines", "customers", "stores", "products", "exchange_rates"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    return con.sql(sql).fetchall()
+    return con
+
+
+def duck_rows(source_dir: str, sql: str) -> list[tuple]:
+    return _duck(source_dir).sql(sql).fetchall()
+
+
+def duck_columns(source_dir: str, sql: str) -> list[str]:
+    return _duck(source_dir).sql(sql).columns
 
 
 def norm(value):

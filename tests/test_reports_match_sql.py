@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck_rows
+from tests.conftest import assert_same_rows, duck_columns, duck_rows
 from tillroll.operators import dashboard_sql as D
 from tillroll.operators import quality_sql as Q
 from tillroll.plans import audits, cleaning, dashboard
@@ -53,4 +53,6 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_report_matches_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
-    assert_same_rows(job(spark, source), duck_rows(source, sql))
+    df = job(spark, source)
+    assert df.columns == duck_columns(source, sql)
+    assert_same_rows(df, duck_rows(source, sql))

@@ -34,7 +34,11 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("null_count")) for c in df.columns])
             ).alias("x")
         )
-        parts.append(stacked.select(F.lit(name).alias("table_name"), "x.column_name", F.col("x.null_count").cast("long")))
+        parts.append(
+            stacked.select(
+                F.lit(name).alias("table_name"), "x.column_name", F.col("x.null_count").cast("long").alias("null_count")
+            )
+        )
     return _union(parts)
 
 
