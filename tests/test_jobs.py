@@ -215,3 +215,12 @@ def test_latin1_bytes_decode(spark, scratch):
     with open(path, "wb") as f:
         f.write(b"name\n" + bytes([0x4A, 0x6F, 0x73, 0xE9]) + b"\n")
     assert read_csv(spark, path, encoding="ISO-8859-1").first()[0] == "José"
+
+
+def test_command_line_runs_a_report(spark, sf0001, scratch, capsys):
+    from tillroll.__main__ import jobs, main
+
+    assert "monthly_revenue_trend" in jobs() and "_as_stored" not in jobs()
+    out = os.path.join(scratch, "trend")
+    assert main(["monthly_revenue_trend", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == views.monthly_revenue_trend(spark, sf0001).count()
