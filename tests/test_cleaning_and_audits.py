@@ -102,10 +102,23 @@ def test_duplicate_checks_treat_nulls_as_equal(spark):
 def test_surplus_copies_is_rows_minus_one_copy_each(spark):
     rows = [(1, "x")] * 5 + [(2, None)] * 2 + [(3, "y")] + [(4, "z")] * 3
     df = spark.createDataFrame(rows, "k int, v string").repartition(7)
-    got = sorted((r["k"], r["v"] or "") for r in q.surplus_copies(df, split=3).collect())
+    got = sorted((r["k"], r["v"] or "") for r in q.surplus_copies(df, chunk=3).collect())
     assert got == sorted([(1, "x")] * 4 + [(2, "")] + [(4, "z")] * 2)
 
 
+def test_a_hot_repeated_row_is_emitted_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    hot = spark.range(0, 50_000, numPartitions=8).select(F.lit(7).alias("k"), F.lit("same").alias("v"))
+    other = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
+    df = hot.unionByName(other.select(F.col("k").cast("int"), "v"))
+    out = q.surplus_copies(df, chunk=1_000)
+    by_task = out.where("k = 7").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in by_task) == 49_999
+    assert len(by_task) > 1
+    assert out.where("k = 1").count() == 1 and out.where("k = 2").count() == 0
+
+
 def test_store_area_and_future_checks(spark):
     stores = spark.createDataFrame(
         [(1, "C", None, 0, dt.date(2025, 1, 1)), (2, "Online", "Online", 0, dt.date(2025, 1, 2)), (3, "C", "S", -1, None)],

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Number of pieces a repeated row is split into when its surplus copies are listed.
-SURPLUS_SPLIT = 64
+# Largest number of copies of one repeated row that a single task emits.
+SURPLUS_CHUNK = 100_000
 
 
 def _cols(df: DataFrame) -> list[Column]:
@@ -78,30 +78,25 @@ def duplicate_count(df: DataFrame, keys: Sequence[str] | None = None) -> DataFra
     return per.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
-def surplus_copies(df: DataFrame, split: int = SURPLUS_SPLIT) -> DataFrame:
+def surplus_copies(df: DataFrame, chunk: int = SURPLUS_CHUNK) -> DataFrame:
     """For each distinct row that occurs ``c`` times, ``c - 1`` copies of it (a multiset).
 
-    Copies are counted per (row, input partition piece), so a row repeated very often is
-    counted by many tasks; one piece gives up one copy and every piece re-emits the rest of
-    its own count. Emission is thus spread over up to ``split`` tasks per row.
+    Rows are counted with map-side partial aggregation, so a row repeated millions of times
+    reaches the shuffle as one count per task. Its surplus is then cut into chunks of at
+    most ``chunk`` copies; only the small chunk descriptors are shuffled, by (row, chunk),
+    and each task emits the copies of its own chunks, so a hot row's copies are written by
+    many tasks instead of one.
     """
-    cols = df.columns
-    piece = (F.spark_partition_id() % split).alias("_piece")
-    counted = df.select(*_cols(df), piece).groupBy(*[F.col(f"`{c}`") for c in cols], "_piece").agg(
-        F.count("*").alias("_n")
-    )
-    first_piece = F.min("_piece").over(_row_window(cols))
-    emit = F.col("_n") - F.when(F.col("_piece") == first_piece, 1).otherwise(0)
-    kept = counted.select(*_cols(counted), emit.alias("_emit")).where(F.col("_emit") > 0)
-    return kept.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.sequence(F.lit(1), F.col("_emit"))).alias("_k")).drop(
-        "_k"
-    )
-
-
-def _row_window(cols: Sequence[str]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*[F.col(f"`{c}`") for c in cols])
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    surplus = df.groupBy(*cols).agg((F.count("*") - 1).alias("_surplus")).where(F.col("_surplus") > 0)
+    chunks = F.ceil(F.col("_surplus") / F.lit(chunk)).cast("long")
+    described = surplus.select(*cols, "_surplus", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("_chunk"))
+    sized = described.withColumn("_copies", F.least(F.lit(chunk).cast("long"), F.col("_surplus") - F.col("_chunk") * chunk))
+    # An explicit partition count: adaptive execution would otherwise merge the small
+    # descriptor partitions back into one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = sized.repartition(tasks, *cols, F.col("_chunk"))
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_k")).drop("_k")
 
 
 def rows_with_repeated_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,12 +58,15 @@ def write_jdbc(
 
     ``tables`` maps target table names to DataFrames. Each executor task inserts its own
     partition in batches, so the load is not funnelled through the driver; ``num_partitions``
-    caps the concurrent connections. Returns the rows written per table.
+    caps the concurrent connections. ``truncate="true"`` in ``properties`` empties existing
+    tables instead of dropping them, keeping their definitions. Returns the rows written per
+    table (the cleaned table's row count).
     """
     props = dict(properties or {})
+    truncate = props.pop("truncate", "false")
     counts = {}
     for name, df in tables.items():
         out = df.coalesce(num_partitions) if num_partitions else df
-        out.write.mode("overwrite").option("truncate", props.pop("truncate", "false")).jdbc(url, name, properties=props)
+        out.write.mode("overwrite").option("truncate", truncate).jdbc(url, name, properties=dict(props))
         counts[name] = df.count()
     return counts
