@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from tillroll.functions.dates import month_start
 from tillroll.functions.exact import round_money
 from tillroll.operators.enrich import revenue
+from tillroll.sources.files import remove_own_folder
 from tillroll.sources.store import shared_root
 
 SALES_KEY = ("order_number", "line_item")
@@ -64,9 +65,7 @@ def _overwrite_partitions(spark: SparkSession, content: DataFrame, path: str, pa
             .parquet(path)
         )
     finally:
-        jvm = spark.sparkContext._jvm
-        staged = jvm.org.apache.hadoop.fs.Path(staging)
-        staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(staged, True)
+        remove_own_folder(spark, staging)
 
 
 def create_keyed_table(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str] = SALES_KEY, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -22,13 +22,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Read from the session; only a local session without one gets a fresh local folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-        root = tempfile.mkdtemp(prefix="tillroll-checkpoint-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-checkpoint-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions.missing import quote_name
+from tillroll.sources.files import status
 from tillroll.schemas import RAW_SCHEMAS, RAW_TABLES
 
-# File schemas already read in this process, by (path, modification time, size).
+# File schemas already read in this process, by (path, (modification time, size)).
 _schemas: dict[tuple, StructType] = {}
 
 
@@ -17,26 +18,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def _file_schema(spark: SparkSession, path: str) -> tuple[tuple, StructType | None]:
-    """The remembered schema of ``path`` if it has not changed since it was read."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    key = (path, status.getModificationTime(), status.getLen())
-    return key, _schemas.get(key)
-
-
 def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
     """``spark.read.parquet(path)``, reusing the schema read earlier for the same unchanged path.
 
     The first read infers the schema from the Parquet footers; later reads in the same
     process pass it, which skips the footer reads while planning.
     """
-    key, schema = _file_schema(spark, path)
+    facts = status(spark, path)
+    key = (path, facts) if facts is not None else None
+    schema = _schemas.get(key) if key is not None else None
     if schema is not None:
         return spark.read.schema(schema).parquet(path)
     df = spark.read.parquet(path)
-    _schemas[key] = df.schema
+    if key is not None:
+        _schemas[key] = df.schema
     return df
 
 

@@ -19,13 +19,7 @@ from tillroll.functions.exact import round_money
 from tillroll.operators.cleaning import clean_order_lines
 from tillroll.operators.enrich import revenue, sales_enriched
 from tillroll.schemas import ORDER_LINES, RAW_SCHEMAS
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+from tillroll.sources.files import is_directory
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +31,7 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RAW_SCHEMAS[ORDER_LINES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
