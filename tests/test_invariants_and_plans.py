@@ -84,3 +84,13 @@ def test_scan_reads_only_needed_columns(tables):
     plan = _plan(views.monthly_revenue_trend(tables.enriched))
     lines_scan = [line for line in plan.splitlines() if "order_lines.parquet" in line][0]
     assert "currency_code" not in lines_scan and "delivery_date" not in lines_scan
+
+
+def test_history_keeps_cohorts_through_a_year_filter(tables):
+    se = tables.enriched
+    year_2020 = dashboard.slice_sales(se, years=[2020])
+    with_history = views.cohort_retention(year_2020, history=se)
+    assert sorted(with_history.collect()) == sorted(dashboard.sliced_cohort_retention(se, 2020).collect())
+    share = dashboard.new_vs_repeat_share(year_2020, history=se)
+    full = dashboard.new_vs_repeat_share(se).where(F.year("month_start") == 2020)
+    assert sorted(share.collect()) == sorted(full.collect())

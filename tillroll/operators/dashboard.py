@@ -17,10 +17,11 @@ from tillroll.operators.enrich import revenue
 from tillroll.operators.views import (
     NEW,
     REPEAT,
-    month_column,
-    revenue_trend,
+    cohort_grid,
     cohort_retention,
     customer_months,
+    month_column,
+    revenue_trend,
     with_category,
 )
 
@@ -68,13 +69,14 @@ def category_contribution(se: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy(F.col("category").asc_nulls_first())
 
 
-def new_vs_repeat_share(se: DataFrame) -> DataFrame:
+def new_vs_repeat_share(se: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Per month, distinct new and returning buyers and their share of the month's buyers.
 
     Computed from the distinct (customer, month) pairs: each active buyer has exactly one
-    status per month, new in the month of their first order.
+    status per month, new in the month of their first order (taken from ``history`` when
+    ``se`` is a filtered slice of it).
     """
-    cm = customer_months(se)
+    cm = customer_months(se, history)
     status = F.when(F.col("month_start") == F.col("first_month"), NEW).otherwise(REPEAT).alias("status")
     counts = cm.groupBy("month_start", status).agg(F.count("*").alias("customers"))
     month_total = F.sum("customers").over(Window.partitionBy("month_start"))
@@ -86,19 +88,18 @@ def new_vs_repeat_share(se: DataFrame) -> DataFrame:
     ).orderBy("month_start", "status")
 
 
-def cohort_matrix(se: DataFrame, max_age: int = 12) -> DataFrame:
+def cohort_matrix(se: DataFrame, max_age: int = 12, history: DataFrame | None = None) -> DataFrame:
     """Cohort retention as a matrix: one row per cohort, columns ``age_0`` to ``age_<max_age>``.
 
     A cell is NULL when no customer of the cohort is active at that age. One conditional
     aggregation over the (small) cohort-age grid gives the size and every column, so the
-    cohort pipeline runs once.
+    cohort pipeline runs once. ``history`` is as in :func:`cohort_retention`.
     """
-    ret = cohort_retention(se)
+    grid = cohort_grid(se, history)
     age = F.col("cohort_age_mo")
-    cells = [F.max(F.when(age == a, F.col("retention_pct"))).alias(f"age_{a}") for a in range(max_age + 1)]
-    wide = ret.groupBy("cohort_month").agg(
-        F.max(F.when(age == 0, F.col("active_customers"))).cast("long").alias("cohort_size"), *cells
-    )
+    pct = round_ratio(F.col("active_customers") * 100, F.col("cohort_size"))
+    cells = [F.max(F.when(age == a, pct)).alias(f"age_{a}") for a in range(max_age + 1)]
+    wide = grid.groupBy("cohort_month").agg(F.max("cohort_size").cast("long").alias("cohort_size"), *cells)
     return wide.orderBy("cohort_month")
 
 

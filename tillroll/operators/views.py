@@ -189,35 +189,66 @@ def customer_repeat_rate(se: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def customer_months(se: DataFrame) -> DataFrame:
+def _customer_month_pairs(se: DataFrame) -> DataFrame:
+    return se.where(F.col("customer_key").isNotNull()).select("customer_key", month_column()).distinct()
+
+
+def first_months(history: DataFrame) -> DataFrame:
+    """Each customer's first order month (``first_month``), from enriched lines."""
+    return _customer_month_pairs(history).groupBy("customer_key").agg(F.min("month_start").alias("first_month"))
+
+
+def customer_months(se: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Distinct (customer_key, month_start) pairs with the customer's first month as ``first_month``.
 
     The pairs are deduplicated with map-side partial aggregation, so a hot customer sends at
     most one row per month from each task; the first month is then a window over the key.
+    With ``history`` (the unfiltered lines behind a filtered ``se``), first months come from
+    the history instead, so a date filter does not turn returning buyers into new ones.
     """
-    pairs = se.where(F.col("customer_key").isNotNull()).select("customer_key", month_column()).distinct()
-    return pairs.withColumn("first_month", F.min("month_start").over(Window.partitionBy("customer_key")))
+    pairs = _customer_month_pairs(se)
+    if history is None:
+        return pairs.withColumn("first_month", F.min("month_start").over(Window.partitionBy("customer_key")))
+    return pairs.join(first_months(history), "customer_key", "inner")
 
 
 def _months_between(start: Column, end: Column) -> Column:
     return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)).cast("int")
 
 
-def cohort_retention(se: DataFrame) -> DataFrame:
-    """Active customers by months since their first order, per monthly cohort, with retention %."""
-    cm = customer_months(se)
+def cohort_grid(se: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """(cohort_month, cohort_age_mo, active_customers, cohort_size) for every age with activity.
+
+    With ``history`` (the unfiltered lines behind a filtered ``se``), cohorts and cohort
+    sizes come from the history: a cohort's size is the number of customers whose first
+    order falls in its month, all of whom are active at age 0.
+    """
+    cm = customer_months(se, history)
     grid = cm.groupBy(
         F.col("first_month").alias("cohort_month"),
         _months_between(F.col("first_month"), F.col("month_start")).alias("cohort_age_mo"),
     ).agg(F.count("*").alias("active_customers"))
-    size = F.max(F.when(F.col("cohort_age_mo") == 0, F.col("active_customers"))).over(
-        Window.partitionBy("cohort_month")
+    if history is None:
+        size = F.max(F.when(F.col("cohort_age_mo") == 0, F.col("active_customers"))).over(
+            Window.partitionBy("cohort_month")
+        )
+        return grid.withColumn("cohort_size", size)
+    sizes = first_months(history).groupBy(F.col("first_month").alias("cohort_month")).agg(
+        F.count("*").alias("cohort_size")
     )
-    return grid.select(
+    return grid.join(sizes, "cohort_month", "inner")
+
+
+def cohort_retention(se: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Active customers by months since their first order, per monthly cohort, with retention %.
+
+    ``history`` is as in :func:`cohort_grid`.
+    """
+    return cohort_grid(se, history).select(
         "cohort_month",
         "cohort_age_mo",
         F.col("active_customers").cast("long"),
-        round_ratio(F.col("active_customers") * 100, size).alias("retention_pct"),
+        round_ratio(F.col("active_customers") * 100, F.col("cohort_size")).alias("retention_pct"),
     ).orderBy("cohort_month", "cohort_age_mo")
 
 
