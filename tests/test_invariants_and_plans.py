@@ -94,3 +94,11 @@ def test_history_keeps_cohorts_through_a_year_filter(tables):
     share = dashboard.new_vs_repeat_share(year_2020, history=se)
     full = dashboard.new_vs_repeat_share(se).where(F.year("month_start") == 2020)
     assert sorted(share.collect()) == sorted(full.collect())
+
+
+def test_history_keeps_first_months_for_the_breakdown(tables):
+    se = tables.enriched
+    year_2020 = dashboard.slice_sales(se, years=[2020])
+    sliced = views.new_vs_repeat_customers(year_2020, tables.stores, tables.products, history=se)
+    full = views.new_vs_repeat_customers(se, tables.stores, tables.products).where(F.year("month_start") == 2020)
+    assert sorted(sliced.collect(), key=str) == sorted(full.collect(), key=str)

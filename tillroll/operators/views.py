@@ -349,11 +349,14 @@ def delivery_trends(se: DataFrame) -> DataFrame:
     ).orderBy("month_start")
 
 
-def new_vs_repeat_customers(se: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def new_vs_repeat_customers(
+    se: DataFrame, stores: DataFrame, products: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Distinct new and returning buyers per month, store country and product category.
 
     A buyer is new in the calendar month of their first order (across all countries and
-    categories) and returning in later months. Counts per cell do not add up to monthly buyers.
+    categories; from ``history`` when ``se`` is a filtered slice of it) and returning in
+    later months. Counts per cell do not add up to monthly buyers.
     """
     st = sized_broadcast(stores.select("store_key", "country"))
     pr = sized_broadcast(products.select("product_key", "category"))
@@ -365,8 +368,11 @@ def new_vs_repeat_customers(se: DataFrame, stores: DataFrame, products: DataFram
         .select("month_start", "country", "category", "customer_key")
         .distinct()
     )
-    first = F.min("month_start").over(Window.partitionBy("customer_key"))
-    status = F.when(F.col("month_start") == first, NEW).otherwise(REPEAT).alias("status")
+    if history is None:
+        cells = cells.withColumn("first_month", F.min("month_start").over(Window.partitionBy("customer_key")))
+    else:
+        cells = cells.join(first_months(history), "customer_key", "inner")
+    status = F.when(F.col("month_start") == F.col("first_month"), NEW).otherwise(REPEAT).alias("status")
     classified = cells.select("month_start", "country", "category", "customer_key", status)
     return (
         classified.groupBy("month_start", "country", "category", "status")
