@@ -60,3 +60,25 @@ def fx_missing_rates(se: DataFrame, stores: DataFrame, rates: DataFrame) -> Data
         )
         .orderBy(F.col("currency_code").asc_nulls_first(), "month_start")
     )
+
+
+def currency_code_variants(se: DataFrame, rates: DataFrame) -> DataFrame:
+    """Currency codes on enriched lines that match no rate currency exactly but do after
+    trimming white space and upper-casing (``usd``, `` EUR``), with their lines and revenue.
+
+    These lines get no exchange rate in the local-currency report. Lines are summed per code
+    first, so the match runs over one row per distinct code.
+    """
+    known = sized_broadcast(rates.where(F.col("currency").isNotNull()).select("currency").distinct())
+    per_code = se.where(F.col("currency_code").isNotNull()).groupBy("currency_code").agg(
+        F.count("*").alias("lines"), F.sum(F.col("unit_price_usd") * F.col("quantity")).alias("revenue")
+    )
+    normalized = F.upper(F.trim(F.col("currency_code")))
+    unmatched = per_code.join(known, per_code["currency_code"] == known["currency"], "left_anti")
+    variants = unmatched.join(known, normalized == known["currency"], "inner")
+    return variants.select(
+        "currency_code",
+        F.col("currency").alias("normalized_code"),
+        F.col("lines").cast("long"),
+        round_money(F.col("revenue")).alias("revenue_usd"),
+    ).orderBy("currency_code")

@@ -28,3 +28,9 @@ def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> Dat
 def approx_delivery_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of delivery days per order month and overall."""
     return approx.approx_delivery_time_quantiles(RetailTables(spark, source_dir).sales)
+
+
+def currency_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency codes that miss their exchange rate only by case or spaces, with lines and revenue."""
+    t = RetailTables(spark, source_dir)
+    return reconcile.currency_code_variants(t.enriched, t.rates)
