@@ -158,13 +158,16 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue with subtotals along order year, category and customer.
 
     ``grouping_level`` 0 is per (year, category, customer), 1 per (year, category), 2 per
-    year and 3 the grand total. A rollup computes all four levels in one aggregation. The
-    result grows with the customer base, so it is left unsorted.
+    year and 3 the grand total. Lines are summed to the finest level first (partially on
+    every task), and a rollup over those sums computes all four levels. The result grows
+    with the customer base, so it is left unsorted.
     """
     lines = with_category(se, products).select(
         F.year("order_date").alias("order_year"), "category", "customer_key", revenue().alias("line_revenue")
     )
-    rolled = lines.rollup("order_year", "category", "customer_key").agg(
+    # Sum to the finest level first; the rollup then expands these groups, not every line.
+    finest = lines.groupBy("order_year", "category", "customer_key").agg(F.sum("line_revenue").alias("line_revenue"))
+    rolled = finest.rollup("order_year", "category", "customer_key").agg(
         F.sum("line_revenue").alias("revenue"), F.grouping_id().alias("gid")
     )
     return rolled.select(
