@@ -94,7 +94,7 @@ def clean_exchange_rates(spark: SparkSession, source_dir: str, target_dir: str |
     return _clean_and_store(spark, source_dir, EXCHANGE_RATES, target_dir)
 
 
-def _checks(name: str, df: DataFrame, as_of) -> DataFrame:
+def _table_audits(name: str, df: DataFrame, as_of) -> DataFrame:
     """(check_name, violations) rows of the audits run on table ``name``."""
     if name == ORDER_LINES:
         return q.check_counts(df, key=AUDITED_KEYS[name], key_checks=["duplicate_keys"])
@@ -141,7 +141,7 @@ def quality_checks(tables: dict[str, DataFrame], as_of: dt.date | str | None = N
     Each table is read at most three times: once for all row-level checks, once grouped by
     its key and once grouped by whole rows.
     """
-    parts = [_checks(name, tables[name], as_of).select(F.lit(name).alias("table_name"), "check_name", "violations") for name in RAW_TABLES]
+    parts = [_table_audits(name, tables[name], as_of).select(F.lit(name).alias("table_name"), "check_name", "violations") for name in RAW_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -150,7 +150,7 @@ def quality_checks(tables: dict[str, DataFrame], as_of: dt.date | str | None = N
 
 def quality_check_rows(tables: dict[str, DataFrame], as_of: dt.date | str | None = None) -> list[tuple[str, str, int]]:
     """The rows of :func:`quality_checks`, with each table's audits run as a concurrent job."""
-    results = in_parallel({name: (lambda n=name: _checks(n, tables[n], as_of).collect()) for name in RAW_TABLES})
+    results = in_parallel({name: (lambda n=name: _table_audits(n, tables[n], as_of).collect()) for name in RAW_TABLES})
     return [(name, r["check_name"], int(r["violations"])) for name in RAW_TABLES for r in results[name]]
 
 
