@@ -224,3 +224,10 @@ def test_command_line_runs_a_report(spark, sf0001, scratch, capsys):
     out = os.path.join(scratch, "trend")
     assert main(["monthly_revenue_trend", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == views.monthly_revenue_trend(spark, sf0001).count()
+
+
+def test_reports_run_over_stored_tables(spark, odd, scratch):
+    cleaning.load_retail_tables(spark, odd, scratch)
+    assert RetailTables(spark, scratch).stored and not RetailTables(spark, odd).stored
+    for report in (views.monthly_revenue_trend, views.cohort_retention, views.store_performance):
+        assert sorted(report(spark, scratch).collect(), key=str) == sorted(report(spark, odd).collect(), key=str)

@@ -1,4 +1,9 @@
-"""Shared inputs of the jobs: cleaned tables and the enriched lines of one source folder."""
+"""Shared inputs of the jobs: cleaned tables and the enriched lines of one folder.
+
+A folder holds either raw tables (``order_lines.parquet`` and the others), which are cleaned
+on the fly, or stored typed tables (``sales``, ``products`` and so on, as the load and
+refresh jobs write them), which are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import CLEANERS
 from tillroll.operators.enrich import sales_enriched
-from tillroll.schemas import CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, STORES
-from tillroll.sources.tables import read_raw_table
+from tillroll.schemas import CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, STORED_NAMES, STORES
+from tillroll.sources.files import exists
+from tillroll.sources.store import read_table, table_location
+from tillroll.sources.tables import read_raw_table, table_path
 
 
 @dataclass
@@ -18,16 +25,26 @@ class RetailTables:
     """Lazily read and cleaned retail tables of ``source_dir``.
 
     Nothing is read until a table is used; each cleaned table is a lazy DataFrame, so a job
-    only scans the tables and columns its plan needs.
+    only scans the tables and columns its plan needs. A folder of stored typed tables is
+    read without cleaning, so reports over the warehouse skip the parsing work.
     """
 
     spark: SparkSession
     source_dir: str
 
+    def __post_init__(self) -> None:
+        raw_sales = exists(self.spark, table_path(self.source_dir, ORDER_LINES))
+        stored_sales = exists(self.spark, table_location(self.source_dir, STORED_NAMES[ORDER_LINES]))
+        self.stored = stored_sales and not raw_sales
+
     def raw(self, name: str) -> DataFrame:
+        if self.stored:
+            raise ValueError(f"{self.source_dir} holds stored typed tables, not raw ones")
         return read_raw_table(self.spark, self.source_dir, name)
 
     def clean(self, name: str) -> DataFrame:
+        if self.stored:
+            return read_table(self.spark, self.source_dir, STORED_NAMES[name])
         return CLEANERS[name](self.raw(name))
 
     @cached_property

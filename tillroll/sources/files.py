@@ -50,3 +50,10 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
     elif os.path.isdir(_local(path)):
         shutil.rmtree(_local(path))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop(spark, path)
+    if fs is not None:
+        return bool(fs.exists(hpath))
+    return os.path.exists(_local(path))
