@@ -15,6 +15,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.missing import quote_name, sql_literal
+
 
 # Largest number of copies of one repeated row that a single task emits.
 SURPLUS_CHUNK = 100_000
@@ -28,16 +30,14 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values per (table_name, column_name), one aggregation pass per table."""
     parts = []
     for name, df in tables.items():
-        counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])
-        stacked = counts.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("null_count")) for c in df.columns])
-            ).alias("x")
-        )
+        names = [quote_name(c) for c in df.columns]
+        counts = df.selectExpr(*[f"count_if({c} IS NULL) AS {c}" for c in names])
+        pairs = ", ".join(f"{sql_literal(c)}, {q}" for c, q in zip(df.columns, names))
         parts.append(
-            stacked.select(
-                F.lit(name).alias("table_name"), "x.column_name", F.col("x.null_count").cast("long").alias("null_count")
-            )
+            counts.selectExpr(
+                f"{sql_literal(name)} AS table_name",
+                f"stack({len(names)}, {pairs}) AS (column_name, null_count)",
+            ).selectExpr("table_name", "column_name", "CAST(null_count AS BIGINT) AS null_count")
         )
     return _union(parts)
 

@@ -17,6 +17,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.missing import quote_name
 from tillroll.operators import quality as q
 from tillroll.operators.cleaning import CLEANERS
 from tillroll.schemas import AUDITED_KEYS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
@@ -43,20 +44,21 @@ def table_report(df: DataFrame, keys: tuple[str, ...] | None = None) -> dict[str
     """Rows, NULLs per column and (if ``keys``) surplus key rows, in one aggregation.
 
     Grouping by the key (with partial aggregation) and then summing keeps a hot key from
-    gathering in one task; without keys the table is aggregated directly.
+    gathering in one task; without keys the table is aggregated directly. Evaluating every
+    column's NULL test also evaluates its parsing, so unparseable required values fail here.
     """
-    null_aggs = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"null:{c}") for c in df.columns]
+    names = [quote_name(c) for c in df.columns]
     if keys:
         per_key = df.groupBy(*keys).agg(
-            F.count("*").alias("_n"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null:{c}") for c in df.columns]
+            F.count("*").alias("_n"), *[F.expr(f"count_if({c} IS NULL) AS {quote_name('_null:' + d)}") for c, d in zip(names, df.columns)]
         )
         row = per_key.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_keys"),
-            *[F.coalesce(F.sum(f"`_null:{c}`"), F.lit(0)).alias(f"null:{c}") for c in df.columns],
+            F.expr("coalesce(sum(_n), 0) AS rows"),
+            F.expr("coalesce(sum(_n - 1), 0) AS duplicate_keys"),
+            *[F.expr(f"coalesce(sum({quote_name('_null:' + d)}), 0) AS {quote_name('null:' + d)}") for d in df.columns],
         ).first()
     else:
-        row = df.agg(F.count("*").alias("rows"), *null_aggs).first()
+        row = df.selectExpr("count(*) AS rows", *[f"count_if({c} IS NULL) AS {quote_name('null:' + d)}" for c, d in zip(names, df.columns)]).first()
     return {k: int(v) for k, v in row.asDict().items()}
 
 
