@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillroll.functions.missing import quote_name
+
 QUARTILES = (0.25, 0.5, 0.75)
 BUCKETS = 4096
 MAX_ROUNDS = 40
@@ -98,10 +100,15 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, quantiles
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
     for c in cols:
-        v = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
-    basic = df.agg(*aggs).first()
+        v = f"CAST({quote_name(c)} AS DOUBLE)"
+        aggs += [
+            f"count({v}) AS {quote_name(c + '__n')}",
+            f"avg({v}) AS {quote_name(c + '__mean')}",
+            f"stddev_samp({v}) AS {quote_name(c + '__std')}",
+            f"min({v}) AS {quote_name(c + '__min')}",
+            f"max({v}) AS {quote_name(c + '__max')}",
+        ]
+    basic = df.selectExpr(*aggs).first()
     targets: dict[tuple[str, int], tuple[float, float]] = {}
     for c in cols:
         n = basic[f"{c}__n"]
