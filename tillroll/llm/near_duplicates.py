@@ -44,18 +44,6 @@ def _sketches(width: int, bands: int, rows: int):
     return run
 
 
-def _full_sets(width: int, bands: int, rows: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = MinHasher(bands * rows)
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                sets = list(shingle_sets(part["text"].tolist(), width))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "signature": [hasher(s).tobytes() for s in sets], "shingles": [s.tobytes() for s in sets]})
-
-    return run
-
-
 def _root(parent: list[int], i: int) -> int:
     while parent[i] != i:
         parent[i] = parent[parent[i]]
@@ -63,15 +51,15 @@ def _root(parent: list[int], i: int) -> int:
     return i
 
 
-def _block_links(threshold: float, size: int):
+def _block_links(threshold: float, width: int, size: int):
     least_agreement = threshold - SLACK * (threshold * (1 - threshold) / size) ** 0.5
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Confirmed links that join the documents of one block pair as far as they can be joined."""
         group = group.sort_values("doc_id")
         docs, part = group["doc_id"].to_numpy(), group["part"].to_numpy()
-        signatures = np.frombuffer(b"".join(group["signature"]), dtype=np.uint32).reshape(len(docs), -1)
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
+        hasher, sets = MinHasher(size), list(shingle_sets(group["text"].tolist(), width))
+        signatures = np.stack([hasher(s) for s in sets])
         sizes = np.array([len(s) for s in sets])
         parent, roots, links = list(range(len(docs))), np.arange(len(docs)), []
         names, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -131,14 +119,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     blocks = members.groupBy("hub").agg(
         F.expr(f"CAST(greatest(ceil(sum(n_shingles) / {BLOCK_SHINGLES}), ceil(count(*) / {BLOCK_DOCUMENTS})) AS INT)").alias("parts")
     )
-    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(
-        _full_sets(width, bands, rows), "doc_id long, signature binary, shingles binary"
-    )
     placed = members.join(blocks, "hub").selectExpr("hub", "doc_id", "parts", "CAST(pmod(xxhash64(doc_id), parts) AS INT) AS part")
     paired = placed.withColumn("other", F.expr("explode(sequence(0, parts - 1))")).selectExpr(
         "hub", "doc_id", "part", "least(part, other) AS low", "greatest(part, other) AS high"
     )
-    links = paired.join(sets, "doc_id").groupBy("hub", "low", "high").applyInPandas(_block_links(threshold, bands * rows), "src long, dst long")
+    # candidates grow with the corpus, so they are merged with the texts at every size
+    found = texts.join(paired.hint("merge"), "doc_id").groupBy("hub", "low", "high")
+    links = found.applyInPandas(_block_links(threshold, width, bands * rows), "src long, dst long")
     joined = connected_components(links).withColumnRenamed("node", "first_id")
     classes = same.withColumnRenamed("doc_id", "first_id").join(joined, "first_id", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first_id").alias("component")
