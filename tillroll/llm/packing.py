@@ -18,10 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import Remembered
+from tillroll.llm.bpe import BYTE_LETTERS, LATIN_END, Remembered
 from tillroll.llm.positions import with_positions
 from tillroll.llm.scratch import stored
 
@@ -38,16 +39,21 @@ class SpacedEncoder:
     """Ids of whole texts under a byte-level BPE file that puts a space before a word's token.
 
     Such a tokenizer always starts a new token at a single space before a visible character, so
-    the text is cut there and every distinct chunk is encoded once while memory allows. Texts
+    the text is cut there, and words and punctuation are encoded once while memory allows. Texts
     with other white space after a space, or with special tokens, are encoded whole.
     """
 
+    # How byte-level tokenizers part words, numbers, punctuation and white space.
+    SPLITS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
-        self.first = Remembered(self.pack)
+        self.model = self.whole.model
+        self.pieces = Remembered(self._piece)
+        self.first = Remembered(self._chunk)
         self.spaced = Remembered(self._after_space)
 
     def pack(self, text: str) -> bytes:
@@ -56,11 +62,21 @@ class SpacedEncoder:
     def _after_space(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace():
             raise LookupError(chunk)
-        return self.pack(" " + chunk)
+        return self._chunk(" " + chunk)
+
+    def _piece(self, piece: str) -> bytes:
+        letters = "".join(map(BYTE_LETTERS.__getitem__, piece.encode()))
+        return np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        if chunk and max(chunk) >= LATIN_END:
+            return self.pack(chunk)
+        return b"".join(map(self.pieces.__getitem__, self.SPLITS.findall(chunk)))
 
     def encode(self, text: str) -> bytes:
         self.first.trim(REMEMBERED // 10)
         self.spaced.trim(REMEMBERED)
+        self.pieces.trim(REMEMBERED)
         if any(s in text for s in self.special):
             return self.pack(text)
         first, *rest = text.split(" ")
