@@ -35,17 +35,22 @@ def _merged(cells: DataFrame) -> DataFrame:
 
 
 def propagate(cells: DataFrame, capacity: list[int], passes: int = PASSES) -> DataFrame:
-    """Move the documents of ``cells`` (``group_a, group_b, shard, n``) towards the shard with most
-    of their group, never filling a shard ``s`` beyond ``capacity[s]``."""
+    """Move the documents of ``cells`` (``group_a, group_b, shard, n``) towards the shard with free
+    places that holds most of their group, never filling a shard ``s`` beyond ``capacity[s]``."""
     for _ in range(passes):
         free = [c - n for c, n in zip(capacity, _loads(cells, len(capacity)))]
-        goal = cells.withColumn("open", _by_shard(free, "shard") > 0).groupBy("group_a", "group_b").agg(
-            F.count("*").alias("spread"),
-            F.max(F.struct("n", (-F.col("shard")).alias("low"))).alias("most"),
-            F.max(F.when(F.col("open"), F.struct("n", (-F.col("shard")).alias("low")))).alias("most_open"),
-        ).where("spread > 1 AND most_open IS NOT NULL").select("group_a", "group_b", F.col("most.n").alias("top"), (-F.col("most_open.low")).alias("target"), F.col("most_open.n").alias("held"))
+        emptiest = max(range(len(free)), key=lambda s: free[s])
+        place = F.struct("n", (-F.col("shard")).alias("low"))
+        goal = (
+            cells.withColumn("open", _by_shard(free, "shard") > 0)
+            .groupBy("group_a", "group_b")
+            .agg(F.count("*").alias("spread"), F.sum("n").alias("total"), F.max(F.when(F.col("open"), place)).alias("most"))
+            # a group whose shards are all full moves as a whole to the emptiest one, if it fits there
+            .where(f"spread > 1 AND (most IS NOT NULL OR total <= {free[emptiest]})")
+            .select("group_a", "group_b", F.coalesce(-F.col("most.low"), F.lit(emptiest)).alias("target"), F.coalesce("most.n", F.lit(0)).alias("held"))
+        )
         movers = stored(
-            cells.join(goal, ["group_a", "group_b"]).where("shard <> target AND (n < held OR (n = held AND shard > target))").withColumn("cell", F.xxhash64("group_a", "group_b", "shard")),
+            cells.join(goal, ["group_a", "group_b"]).where("shard <> target AND (held = 0 OR n < held OR (n = held AND shard > target))").withColumn("cell", F.xxhash64("group_a", "group_b", "shard")),
             "shard-movers",
         )
         count = movers.count()
