@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
 from tillroll.operators.enrich import sales_enriched
-from tillroll.operators.cleaning import clean_order_lines
+from tillroll.operators.cleaning import CLEANERS, clean_order_lines
 from tillroll.plans import cleaning, maintenance, refresh, views
 from tillroll.plans.context import RetailTables
 from tillroll.sources.csv import SALES_TITLES, read_customers_csv, read_sales_csv
@@ -231,3 +231,14 @@ def test_reports_run_over_stored_tables(spark, odd, scratch):
     assert RetailTables(spark, scratch).stored and not RetailTables(spark, odd).stored
     for report in (views.monthly_revenue_trend, views.cohort_retention, views.store_performance):
         assert sorted(report(spark, scratch).collect(), key=str) == sorted(report(spark, odd).collect(), key=str)
+
+
+@pytest.mark.parametrize("job,table", [(cleaning.clean_products, "products"), (cleaning.clean_customers, "customers"), (cleaning.clean_stores, "stores"), (cleaning.clean_exchange_rates, "exchange_rates")])
+def test_cleaning_jobs_store_their_audits(spark, odd, scratch, job, table):
+    stored = job(spark, odd, scratch)
+    checks = {r["check_name"]: r["violations"] for r in spark.read.parquet(f"{scratch}/{table}_checks").collect()}
+    assert checks["rows"] == stored.count()
+    assert checks["duplicate_rows"] == stored.count() - stored.distinct().count()
+    whole = cleaning.quality_checks({n: spark.read.parquet(f"{scratch}/{table}") if n == table else c(read_raw_table(spark, odd, n)) for n, c in CLEANERS.items()})
+    expected = {r["check_name"]: r["violations"] for r in whole.where(f"table_name = '{table}'").collect()}
+    assert expected and expected.items() <= checks.items()

@@ -18,12 +18,9 @@ SELECT category, """ + m2("r") + """ AS revenue_usd, """ + ratio("100 * " + cent
 FROM c
 """)
 
-NEW_VS_REPEAT_SHARE_SQL = with_clean("""
-cmon AS (SELECT DISTINCT customer_key, month_start FROM se WHERE customer_key IS NOT NULL),
-fo AS (SELECT customer_key, min(month_start) AS first_month FROM cmon GROUP BY 1),
-g AS (SELECT a.month_start, CASE WHEN a.month_start = fo.first_month THEN 'New Customers' ELSE 'Repeat Customers' END AS status,
-             count(DISTINCT a.customer_key) AS customers
-      FROM cmon a JOIN fo USING (customer_key) GROUP BY 1, 2)
+NEW_VS_REPEAT_SHARE_SQL = with_clean(COHORT_CTES + """,
+g AS (SELECT active_month AS month_start, if(active_month = cohort_month, 'New Customers', 'Repeat Customers') AS status, count(*) AS customers
+      FROM visits GROUP BY ALL)
 SELECT month_start, status, customers,
        """ + ratio("100 * customers", "sum(customers) OVER (PARTITION BY month_start)") + """ AS share_pct
 FROM g

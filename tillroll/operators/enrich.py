@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import sized_broadcast
+from tillroll.operators.joins import join_dimension
 
 ENRICHED_COLUMNS = (
     "order_number",
@@ -36,14 +36,11 @@ ENRICHED_COLUMNS = (
 def sales_enriched(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales lines joined to products and stores by key, with ``delivery_days`` recomputed.
 
-    Both dimensions are projected to the join key and the attributes the view shows before
-    the (size-checked) broadcast, so the lines are never shuffled for this join.
+    Both dimensions are projected to the join key and the attributes the view shows first, so
+    that they are broadcast, and the lines not shuffled, as long as they are small.
     """
-    p = sized_broadcast(
-        products.select("product_key", "product_name", "brand", "color", "unit_cost_usd", "unit_price_usd")
-    )
-    s = sized_broadcast(stores.select("store_key", "country", "state"))
-    joined = sales.join(p, "product_key", "inner").join(s, "store_key", "inner")
+    p = products.select("product_key", "product_name", "brand", "color", "unit_cost_usd", "unit_price_usd")
+    joined = join_dimension(join_dimension(sales, p, "product_key"), stores.select("store_key", "country", "state"), "store_key")
     joined = joined.withColumn("delivery_days", F.datediff(F.col("delivery_date"), F.col("order_date")))
     return joined.select(*ENRICHED_COLUMNS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import round_money
-from tillroll.operators.joins import sized_broadcast
+from tillroll.operators.joins import join_dimension, sized_broadcast
 from tillroll.operators.views import fx_monthly_rows
 
 REASONS = ("null_product", "unknown_product", "null_store", "unknown_store")
@@ -23,9 +23,7 @@ def unmatched_order_lines(sales: DataFrame, products: DataFrame, stores: DataFra
         F.sum("unit_price_usd").alias("_price_sum"), F.lit(True).alias("_has_product")
     )
     store_keys = stores.select("store_key").distinct().withColumn("_has_store", F.lit(True))
-    lines = sales.join(sized_broadcast(per_product), "product_key", "left").join(
-        sized_broadcast(store_keys), "store_key", "left"
-    )
+    lines = join_dimension(join_dimension(sales, per_product, "product_key", "left"), store_keys, "store_key", "left")
     reason = (
         F.when(F.col("product_key").isNull(), REASONS[0])
         .when(F.col("_has_product").isNull(), REASONS[1])
@@ -48,7 +46,7 @@ def fx_missing_rates(se: DataFrame, stores: DataFrame, rates: DataFrame) -> Data
 
     Counts distinct store countries and sums the unrounded USD revenue of those rows.
     """
-    rows = fx_monthly_rows(se, stores, rates).where(F.col("fx_rows").isNull())
+    rows = fx_monthly_rows(se, stores, rates).where(F.coalesce("fx_rows", F.lit(0)) == 0)
     return (
         rows.groupBy("currency_code", "month_start")
         .agg(F.countDistinct("country").alias("countries"), F.sum("revenue").alias("revenue"))

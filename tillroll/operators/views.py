@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.exact import money_units, round_money, round_ratio
 from tillroll.operators.enrich import revenue
-from tillroll.operators.joins import sized_broadcast
+from tillroll.operators.joins import join_dimension, sized_broadcast
 
 NEW = "New Customers"
 REPEAT = "Repeat Customers"
@@ -35,7 +35,7 @@ def _cents(col: str = "revenue") -> Column:
 
 def with_category(se: DataFrame, products: DataFrame) -> DataFrame:
     """Join the lines again to products for ``category``; every matching product row counts."""
-    return se.join(sized_broadcast(products.select("product_key", "category")), "product_key", "inner")
+    return join_dimension(se, products.select("product_key", "category"), "product_key")
 
 
 def top_products_per_country(se: DataFrame, n: int = 3) -> DataFrame:
@@ -305,6 +305,22 @@ def channel_monthly_revenue(se: DataFrame, stores: DataFrame) -> DataFrame:
     ).orderBy("channel", "month_start")
 
 
+def store_channel_delivery_times(se: DataFrame) -> DataFrame:
+    """Mean and quartile delivery days per channel and order month.
+
+    Lines are counted per number of days first, so the exact quartiles weigh a few counts.
+    """
+    channel = F.when(F.col("state") == "Online", "Online").otherwise("Physical").alias("channel")
+    days = se.where(F.col("delivery_days").isNotNull()).groupBy(channel, month_column(), "delivery_days").agg(F.count("*").alias("n"))
+    groups = days.groupBy("channel", "month_start").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.col("delivery_days") * F.col("n")).alias("total"),
+        F.percentile("delivery_days", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("quartiles"),
+    )
+    quartiles = [F.round(F.col("quartiles")[i].cast("decimal(20,4)"), 2).cast("decimal(20,2)").alias(f"p{p}_days") for i, p in enumerate((25, 50, 75))]
+    return groups.select("channel", "month_start", "lines", round_ratio(F.col("total"), F.col("lines")).alias("avg_delivery_days"), *quartiles).orderBy("channel", "month_start")
+
+
 def _mean_of_means(sums: list[Column], counts: list[Column]) -> tuple[Column, Column]:
     """Numerator and denominator of the unweighted mean of the present ``sums[i] / counts[i]``.
 

@@ -62,13 +62,21 @@ def table_report(df: DataFrame, keys: tuple[str, ...] | None = None) -> dict[str
     return {k: int(v) for k, v in row.asDict().items()}
 
 
-def _clean_and_store(spark: SparkSession, source_dir: str, name: str, target_dir: str | None) -> DataFrame:
+def _clean_and_store(spark: SparkSession, source_dir: str, name: str, target_dir: str | None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Clean table ``name``, store it, and store its audits beside it as ``<name>_checks``.
+
+    The checks hold the row count, the NULLs of each column and every audit of the table."""
     clean = CLEANERS[name](read_raw_table(spark, source_dir, name))
     report = table_report(clean, AUDITED_KEYS.get(name))
     log.info("cleaned %s: %s", name, report)
     target = target_dir or run_folder(spark, f"clean_{name}")
     write_table(clean, target, STORED_NAMES[name])
-    return read_table(spark, target, STORED_NAMES[name])
+    stored = read_table(spark, target, STORED_NAMES[name])
+    facts = spark.createDataFrame(list(report.items()), "check_name string, violations bigint")
+    audits = _table_audits(name, stored, as_of).select("check_name", F.col("violations").cast("long").alias("violations"))
+    counted = audits.select("check_name")
+    write_table(facts.join(counted, "check_name", "left_anti").unionByName(audits), target, f"{STORED_NAMES[name]}_checks")
+    return stored
 
 
 def clean_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -86,9 +94,10 @@ def clean_customers(spark: SparkSession, source_dir: str, target_dir: str | None
     return _clean_and_store(spark, source_dir, CUSTOMERS, target_dir)
 
 
-def clean_stores(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Typed stores with opening dates parsed leniently."""
-    return _clean_and_store(spark, source_dir, STORES, target_dir)
+def clean_stores(spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: dt.date | str | None = None) -> DataFrame:
+    """Typed stores with opening dates parsed leniently; ``as_of`` (today if absent) is the day
+    after which an opening counts as in the future."""
+    return _clean_and_store(spark, source_dir, STORES, target_dir, as_of)
 
 
 def clean_exchange_rates(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

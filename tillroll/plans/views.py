@@ -79,3 +79,8 @@ def fx_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly USD revenue per store country and currency with the month's mean exchange rate."""
     t = RetailTables(spark, source_dir)
     return v.fx_revenue_monthly(t.enriched, t.stores, t.rates)
+
+
+def store_channel_delivery_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and quartile delivery days per sales channel and order month."""
+    return v.store_channel_delivery_times(RetailTables(spark, source_dir).enriched)
