@@ -66,16 +66,38 @@ def test_upsert_is_idempotent_and_keeps_one_row_per_key(spark, odd, scratch):
     sales = RetailTables(spark, odd).sales
     path = os.path.join(scratch, "sales")
     start = maintenance.one_row_per_key(sales.where(F.col("order_date") < F.lit("2019-01-01").cast("date")), maintenance.SALES_KEY)
-    maintenance.create_keyed_table(spark, start, path, buckets=8)
-    first = maintenance.upsert(spark, path, sales, buckets=8)
+    maintenance.create_keyed_table(spark, start, path, span=5000)
+    first = maintenance.upsert(spark, path, sales, span=5000)
     rows1 = sorted(tuple(r) for r in first.collect())
     keys = {(r[0], r[1]) for r in rows1}
     assert len(keys) == len(rows1) == sales.select("order_number", "line_item").distinct().count()
     assert first.exceptAll(sales).count() == 0
-    second = maintenance.upsert(spark, path, sales, buckets=8)
+    second = maintenance.upsert(spark, path, sales, span=5000)
     assert sorted(tuple(r) for r in second.collect()) == rows1
 
 
+def test_upsert_touches_few_partitions_and_recovers(spark, sf0001, scratch, monkeypatch):
+    sales = maintenance.one_row_per_key(RetailTables(spark, sf0001).sales, maintenance.SALES_KEY)
+    path, span = os.path.join(scratch, "sales"), max(1, sales.agg(F.max("order_number") - F.min("order_number")).first()[0] // 40)
+    maintenance.create_keyed_table(spark, sales, path, span=span)
+    files = lambda: set(spark.read.parquet(path).inputFiles())
+    before, batch = files(), sales.where("order_date >= '2018-03-01' AND order_date < '2018-04-01'").withColumn("quantity", F.lit(77))
+    expected = sorted(map(tuple, sales.join(batch, list(maintenance.SALES_KEY), "left_anti").select(*sales.columns).union(batch).collect()), key=str)
+
+    def dies_halfway(spark, prepared, path, partition):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(maintenance, "_replace_partitions", dies_halfway)
+        with pytest.raises(KeyboardInterrupt):
+            maintenance.upsert(spark, path, batch, span=span)
+    maintenance.finish_interrupted(spark, path, maintenance.RANGE)
+    assert sorted(map(tuple, spark.read.parquet(path).select(*sales.columns).collect()), key=str) == expected
+    assert len(files() & before) > 0.7 * len(before) and len(files()) <= len(before) + 1
+    maintenance.upsert(spark, path, batch, span=span)
+    assert sorted(map(tuple, spark.read.parquet(path).select(*sales.columns).collect()), key=str) == expected
+
+
 def test_incremental_months_equal_full_recompute(spark, sf0001, scratch):
     t = RetailTables(spark, sf0001)
     raw = read_raw_table(spark, sf0001, "order_lines")

@@ -2,7 +2,8 @@
 
 Both rewrite only the partitions a batch touches (Spark's dynamic partition overwrite) and
 compute each rewritten partition from the stored data plus the batch, so a rerun with the
-same batch, or a restart after a failed run, leaves the same table.
+same batch leaves the same table. The new partitions are complete in a folder beside the
+table before any old one is replaced; if a run dies in between, the next one finishes it.
 """
 
 from __future__ import annotations
@@ -10,19 +11,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.exact import round_money
 from tillroll.operators.enrich import revenue
-from tillroll.sources.files import remove_own_folder
-from tillroll.sources.store import shared_root
+from tillroll.sources.files import children, exists, remove_own_folder, touch
 
 SALES_KEY = ("order_number", "line_item")
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
+RANGE = "order_range"
+# Order numbers per partition. They rise with the order date, so a batch touches few partitions.
+DEFAULT_SPAN = 100_000
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -32,8 +33,9 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def key_bucket(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+def key_range(keys: Sequence[str], span: int) -> Column:
+    """Partition of a row: which run of ``span`` values its first key lies in."""
+    return F.floor(F.col(keys[0]) / span).cast("long")
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,57 +50,57 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in rest]).select(*df.columns)
 
 
+def _replace_partitions(spark: SparkSession, prepared: str, path: str, partition: str) -> None:
+    (
+        spark.read.parquet(prepared)
+        .repartition(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+
+
+def finish_interrupted(spark: SparkSession, path: str, partition: str) -> None:
+    """Complete a replacement that an earlier run prepared for the table at ``path`` but did not
+    finish. Preparations that were never complete changed nothing and are left alone."""
+    for prepared in children(spark, f"{path}.pending"):
+        if exists(spark, f"{prepared}/_SUCCESS") and not exists(spark, f"{prepared}/_APPLIED"):
+            _replace_partitions(spark, prepared, path, partition)
+            touch(spark, f"{prepared}/_APPLIED")
+
+
 def _overwrite_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions of ``path`` present in ``content``.
+    """Replace the partitions of ``path`` present in ``content``, which may be computed from them."""
+    prepared = f"{path}.pending/{uuid.uuid4().hex}"
+    content.write.parquet(prepared)
+    _replace_partitions(spark, prepared, path, partition)
+    remove_own_folder(spark, prepared)
 
-    ``content`` is first written to a staging folder, which cuts its lineage to the table it
-    is replacing; the staging folder is removed afterwards.
-    """
-    staging = f"{shared_root(spark)}/tillroll-staging/{uuid.uuid4().hex}"
-    content.write.mode("overwrite").parquet(staging)
-    try:
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-    finally:
-        remove_own_folder(spark, staging)
-
-
-def create_keyed_table(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str] = SALES_KEY, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``rows`` (one per key) partitioned by key bucket, ready for :func:`upsert`."""
-    rows.withColumn(BUCKET, key_bucket(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    incoming: DataFrame,
-    keys: Sequence[str] = SALES_KEY,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+
+def create_keyed_table(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str] = SALES_KEY, span: int = DEFAULT_SPAN) -> None:
+    """Store ``rows`` (one per key) partitioned by ranges of the first key, ready for :func:`upsert`."""
+    rows.withColumn(RANGE, key_range(keys, span)).repartition(RANGE).write.mode("overwrite").partitionBy(RANGE).parquet(path)
+
+
+def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str] = SALES_KEY, span: int = DEFAULT_SPAN) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``path``: replace rows of present keys, insert
     new keys, delete nothing. Rows of the incoming batch that share a key are first reduced to
-    one. Only the key buckets the batch touches are rewritten. Returns the stored table.
+    one. Only the key ranges the batch touches are rewritten. ``span`` must be the one the table
+    was created with. Returns the stored table.
     """
     cols = incoming.columns
-    batch = one_row_per_key(incoming, keys).withColumn(BUCKET, key_bucket(keys, buckets))
+    finish_interrupted(spark, path, RANGE)
+    batch = one_row_per_key(incoming, keys).withColumn(RANGE, key_range(keys, span))
     stored = _read_or_none(spark, path)
     if stored is None:
         content = batch
     else:
-        # At most `buckets` values: a literal filter that prunes the stored partitions.
-        touched = [r[0] for r in incoming.select(key_bucket(keys, buckets)).distinct().collect()]
-        kept = (
-            stored.where(F.col(BUCKET).isin(touched))
-            .join(batch.select(*keys), list(keys), "left_anti")
-            .select(*cols, BUCKET)
-        )
-        content = kept.unionByName(batch.select(*cols, BUCKET))
-    _overwrite_partitions(spark, content, path, BUCKET)
+        # One value per touched partition: a literal filter that prunes the stored ones.
+        touched = [r[0] for r in incoming.select(key_range(keys, span)).distinct().collect()]
+        kept = stored.where(F.col(RANGE).isin(touched)).join(batch.select(*keys), list(keys), "left_anti").select(*cols, RANGE)
+        content = kept.unionByName(batch.select(*cols, RANGE))
+    _overwrite_partitions(spark, content, path, RANGE)
     return spark.read.parquet(path).select(*cols)
 
 
@@ -116,12 +118,11 @@ def create_monthly_table(spark: SparkSession, se: DataFrame, path: str) -> None:
 def refresh_months(spark: SparkSession, path: str, all_lines: DataFrame, batch_lines: DataFrame) -> DataFrame:
     """Recompute the months that ``batch_lines`` touches from ``all_lines`` (old and new enriched
     lines) and replace just those months in the stored monthly table. Returns the table."""
-    # Touched months are bounded by the calendar: a literal filter. When the lines come from a
-    # store partitioned by order year, the matching year filter prunes its folders too.
-    months = [r[0] for r in batch_lines.select(month_start(F.col("order_date"))).distinct().collect() if r[0] is not None]
+    finish_interrupted(spark, path, "month_start")
+    months = sorted(r[0] for r in batch_lines.select(month_start(F.col("order_date"))).distinct().collect() if r[0] is not None)
     affected = all_lines.where(month_start(F.col("order_date")).isin(months))
-    if "order_year" in all_lines.columns:
-        affected = affected.where(F.col("order_year").isin(sorted({m.year for m in months})))
+    if months:  # a plain date range lets the scan of stored lines skip what lies outside
+        affected = affected.where((F.col("order_date") >= F.lit(months[0])) & (F.col("order_date") < F.add_months(F.lit(months[-1]), 1)))
     _overwrite_partitions(spark, monthly_revenue_rows(affected), path, "month_start")
     return read_monthly_table(spark, path)
 

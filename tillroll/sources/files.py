@@ -57,3 +57,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     if fs is not None:
         return bool(fs.exists(hpath))
     return os.path.exists(_local(path))
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths directly under the folder ``path``; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    hpath, fs = _hadoop(spark, path)
+    if fs is not None:
+        return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath))
+    return sorted(os.path.join(_local(path), name) for name in os.listdir(_local(path)))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    hpath, fs = _hadoop(spark, path)
+    if fs is not None:
+        fs.create(hpath, True).close()
+    else:
+        open(_local(path), "w").close()
