@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -184,3 +185,29 @@ def test_columns_bind_by_name_and_extras_pass_through(spark, scratch):
     assert raw.columns == ["store_key", "country", "state", "square_meters", "open_date", "remark"]
     got = [tuple(r) for r in clean_stores(raw).orderBy("store_key").collect()]
     assert got == [(7, "C", "S", 10, dt.date(2020, 1, 2), "note a"), (8, "D", None, None, None, None)]
+
+
+def test_quarantine_names_every_problem(spark, odd, scratch):
+    from tillroll.plans.cleaning import quarantine_order_lines
+    from tillroll.plans.context import RetailTables
+
+    t = RetailTables(spark, odd)
+    known = {
+        "unknown_customer": ("customer_key", {r[0] for r in t.customers.select("customer_key").collect()}),
+        "unknown_product": ("product_key", {r[0] for r in t.products.select("product_key").collect()}),
+        "unknown_store": ("store_key", {r[0] for r in t.stores.select("store_key").collect()}),
+        "unknown_currency": ("currency_code", {r[0] for r in t.rates.select("currency").collect()}),
+    }
+    copies = Counter(t.sales.collect())
+    keys = Counter((r.order_number, r.line_item) for r in copies)
+    expected = {}
+    for r, n in copies.items():
+        found = ["key_conflict"] if keys[(r.order_number, r.line_item)] > 1 else []
+        found += [name for name, (column, values) in known.items() if r[column] is None or r[column] not in values]
+        found += ["bad_quantity"] if r.quantity is None or r.quantity <= 0 else []
+        found += ["early_delivery"] if r.delivery_date and r.delivery_date < r.order_date else []
+        expected[tuple(r)] = (n, found)
+    rows = quarantine_order_lines(spark, odd, scratch).collect()
+    assert {tuple(r)[:-2]: (r.copies, r.problems) for r in rows} == expected and len(rows) == len(expected)
+    trusted = spark.read.parquet(f"{scratch}/trusted_sales")
+    assert trusted.count() == trusted.select("order_number", "line_item").distinct().count() == sum(not p for _, p in expected.values())

@@ -12,7 +12,8 @@ from tillroll.operators.enrich import sales_enriched
 from tillroll.operators.cleaning import CLEANERS, clean_order_lines
 from tillroll.plans import cleaning, maintenance, refresh, views
 from tillroll.plans.context import RetailTables
-from tillroll.sources.csv import SALES_TITLES, read_customers_csv, read_sales_csv
+from tillroll.schemas import RAW_SCHEMAS, STORED_NAMES
+from tillroll.sources.csv import read_csv, read_customers_csv, read_sales_csv
 from tillroll.sources.tables import read_raw_table
 from tillroll.streaming import dedup, monthly_revenue
 
@@ -121,9 +122,11 @@ def test_incremental_months_equal_full_recompute(spark, sf0001, scratch):
 def test_sales_csv_round_trip(spark, odd, scratch):
     raw = read_raw_table(spark, odd, "order_lines")
     path = os.path.join(scratch, "sales_csv")
-    # Columns written in a different order than the titles list: binding is by title.
-    titled = raw.select(*[F.col(c).alias(t) for t, c in reversed(list(SALES_TITLES.items()))])
-    titled.write.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+    titles = ["Order Number", "Line Item", "Order Date", "Delivery Date", "CustomerKey", "StoreKey", "ProductKey", "Quantity", "Currency Code"]
+    titled, web = raw.toDF(*titles), F.coalesce(F.col("StoreKey") == 0, F.lit(False))
+    # Two files with their columns in different orders: each is bound by its own titles.
+    for part in (titled.where(web), titled.where(~web).select(*reversed(titles))):
+        part.write.mode("append").options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
     got = read_sales_csv(spark, path)
     assert_same_rows(got, [tuple(r) for r in RetailTables(spark, odd).sales.collect()])
 
@@ -219,8 +222,6 @@ def test_load_checks_equal_the_audit_listings(spark, odd, scratch):
 
 
 def test_read_csv_keeps_quotes_zeros_and_overridden_markers(spark, scratch):
-    from tillroll.sources.csv import read_csv
-
     path = os.path.join(scratch, "f.csv")
     # Text made up for the test: a quoted field with doubled quotes, a zip with a leading
     # zero, and the state code NA, which is a real code in this column.
@@ -230,9 +231,55 @@ def test_read_csv_keeps_quotes_zeros_and_overridden_markers(spark, scratch):
     assert rows == [('a "b", c', "00123", "NA"), (None, None, None)]
 
 
-def test_latin1_bytes_decode(spark, scratch):
-    from tillroll.sources.csv import read_csv
+def _file(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_csv_files_are_matched_by_title_or_refused(spark, scratch):
+    _file(scratch, "a 1.csv", "country,state\nFrance,Lorraine\n")
+    _file(scratch, "b.csv", "state,country\nBavaria,Germany\n")
+    assert sorted(tuple(r) for r in read_csv(spark, scratch).collect()) == [("France", "Lorraine"), ("Germany", "Bavaria")]
+    _file(scratch, "c.csv", "state,land\nTyrol,Austria\n")
+    with pytest.raises(ValueError, match="other titles"):
+        read_csv(spark, scratch)
+    with pytest.raises(ValueError, match="missing columns"):
+        read_sales_csv(spark, scratch)
+
+
+def test_quoted_line_breaks(spark, scratch):
+    _file(scratch, "a.csv", 'name,zip\n"first\nsecond",01\n')
+    assert [tuple(r) for r in read_csv(spark, scratch, line_breaks=True).collect()] == [("first\nsecond", "01")]
+
+
+def test_csv_extracts_load_like_the_raw_tables(spark, odd, scratch):
+    source, plain, target = (os.path.join(scratch, n) for n in ("csv", "plain", "target"))
+    for name in RAW_SCHEMAS:
+        raw = read_raw_table(spark, odd, name)
+        options = {"header": "true", "escape": '"', "quoteAll": "true", "encoding": cleaning.CSV_ENCODINGS.get(name, "UTF-8")}
+        raw.write.options(**options, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{source}/{name}.csv")
+    expected = {(t, c): n for t, c, n in cleaning.load_retail_tables(spark, odd, plain, "2025-01-01").collect()}
+    keep = {"customers": {"state_code": ["NA"]}}
+    got = {(t, c): n for t, c, n in cleaning.load_retail_csv(spark, source, target, "2025-01-01", keep=keep).collect()}
+    codes = read_raw_table(spark, odd, "customers").where("state_code = 'NA'").count()
+    expected[("customers", "missing_state_code")] -= codes
+    for name, table in STORED_NAMES.items():
+        stored, other = (spark.read.parquet(f"{d}/{table}") for d in (target, plain))
+        assert got.pop((name, "rows_stored")) == other.count()
+        if name == "customers":
+            assert stored.where("state_code = 'NA'").count() == codes
+            stored, other = stored.drop("state_code"), other.drop("state_code")
+        assert stored.exceptAll(other).isEmpty() and other.exceptAll(stored).isEmpty()
+    assert got == expected
+    # A deliberately corrupted date, made up for the test: the tables stored before must stay.
+    _file(f"{source}/order_lines.csv", "late.csv", ",".join(read_raw_table(spark, odd, "order_lines").columns) + "\n1,1,31/31/2020,,1,1,1,1,USD\n")
+    with pytest.raises(Exception, match="unparseable date"):
+        cleaning.load_retail_csv(spark, source, target)
+    assert spark.read.parquet(f"{target}/sales").count() == spark.read.parquet(f"{plain}/sales").count()
 
+
+def test_latin1_bytes_decode(spark, scratch):
     path = os.path.join(scratch, "c.csv")
     with open(path, "wb") as f:
         f.write(b"name\n" + bytes([0x4A, 0x6F, 0x73, 0xE9]) + b"\n")

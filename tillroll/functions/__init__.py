@@ -1,18 +1,18 @@
 """Column expressions shared by the operators: missing markers, dates, money and exact rounding."""
 
-from tillroll.functions.dates import month_start, parse_date_lenient, parse_date_strict
+from tillroll.functions.dates import DATE_FORMATS, date_sql, month_start
 from tillroll.functions.exact import money_units, round_money, round_ratio
 from tillroll.functions.missing import MISSING_MARKERS, null_missing_markers
-from tillroll.functions.money import parse_money
+from tillroll.functions.money import money_sql
 
 __all__ = [
+    "DATE_FORMATS",
     "MISSING_MARKERS",
+    "date_sql",
+    "money_sql",
     "month_start",
     "money_units",
     "null_missing_markers",
-    "parse_date_lenient",
-    "parse_date_strict",
-    "parse_money",
     "round_money",
     "round_ratio",
 ]

@@ -1,7 +1,7 @@
 """Date parsing and month bucketing.
 
 Source dates are text. The accepted layouts are tried in order, and a value that matches
-none of them either becomes NULL (lenient parse) or fails the job (strict parse).
+none of them becomes NULL; cleaners fail the job where a required date did not parse.
 """
 
 from __future__ import annotations
@@ -16,33 +16,11 @@ DATE_FORMATS: tuple[str, ...] = ("M/d/yyyy", "yyyy-MM-dd")
 
 
 def date_sql(column_sql: str, formats: Sequence[str] = DATE_FORMATS) -> str:
-    """SQL text of :func:`parse_date_lenient` over the SQL expression ``column_sql``."""
+    """SQL text: the first layout that parses ``column_sql``; NULL when none does (impossible days included)."""
     tries = ", ".join(f"try_to_date({column_sql}, '{fmt}')" for fmt in formats)
     return f"coalesce({tries})"
 
 
-def parse_date_lenient(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The first layout that parses ``col``; NULL when none does (impossible days included)."""
-    return F.coalesce(*[F.try_to_date(col, fmt) for fmt in formats])
-
-
-def require_parsed(text: Column, parsed: Column, name: str, kind: str) -> Column:
-    """``parsed``, or an error naming ``name`` where ``text`` is present but did not parse."""
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {kind} in column {name}: '"), text, F.lit("'"))),
-    ).otherwise(parsed)
-
-
-def parse_date_strict(col: Column, name: str, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """As :func:`parse_date_lenient`, but non-NULL text that matches no layout raises an error.
-
-    The check runs inside the projection, so a job that evaluates the column fails on the
-    first bad value without a separate pass over the data.
-    """
-    return require_parsed(col, parse_date_lenient(col, formats), name, "date")
-
-
 def month_start(col: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(col, "month")

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tillroll.functions.dates import require_parsed
-
 MONEY_TYPE = "decimal(12,2)"
 
 # Characters removed from money text, and surrounding white space, as regular expressions.
@@ -15,21 +10,7 @@ OUTER_SPACE = r"^\s+|\s+$"
 
 
 def money_sql(column_sql: str, money_type: str = MONEY_TYPE) -> str:
-    """SQL text of :func:`parse_money_lenient` over the SQL expression ``column_sql``."""
+    """SQL text: money without ``$``, ``,`` and surrounding white space, as a decimal; NULL if not a number."""
     signs = MONEY_SIGNS.replace("\\", "\\\\")
     space = OUTER_SPACE.replace("\\", "\\\\")
     return f"try_cast(regexp_replace(regexp_replace({column_sql}, '{signs}', ''), '{space}', '') AS {money_type})"
-
-
-def parse_money_lenient(col: Column, money_type: str = MONEY_TYPE) -> Column:
-    """Money text without ``$``, ``,`` and surrounding white space, as a decimal; NULL if not a number."""
-    return F.regexp_replace(F.regexp_replace(col, MONEY_SIGNS, ""), OUTER_SPACE, "").try_cast(money_type)
-
-
-def parse_money(col: Column, name: str, money_type: str = MONEY_TYPE) -> Column:
-    """Strip every ``$`` and ``,`` and surrounding white space, then cast to a decimal.
-
-    NULL stays NULL; any other text that is not a number fails the job with an error naming
-    the column and the value.
-    """
-    return require_parsed(col, parse_money_lenient(col, money_type), name, "money")

@@ -5,19 +5,24 @@ markers to NULL, parses dates and money, and passes unknown columns through afte
 ones. Each is a short chain of projections written as SQL expressions, which Catalyst fuses
 into the scan's codegen stage and pushes later filters through. Required values are parsed
 in one projection and checked in the next, so each value is parsed once.
+
+Every cleaner takes the ``markers`` that mean missing, those to ``keep`` as values per column
+(for example ``{"state_code": ["NA"]}``) and the ``date_formats`` to try in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.dates import date_sql
+from tillroll.functions.dates import DATE_FORMATS, date_sql
 from tillroll.functions.missing import MISSING_MARKERS, null_missing_markers, quote_name, sql_literal
 from tillroll.functions.money import money_sql
 from tillroll.schemas import CLEAN_SCHEMAS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, STORES
 
+Keep = Mapping[str, Iterable[str]] | None
+
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Strip, lower-case and turn each space into ``_`` in every column name (``StoreKey`` -> ``storekey``)."""
@@ -85,45 +90,55 @@ def _typed(
     return out.selectExpr(*ordered, *extras)
 
 
-def clean_order_lines(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
+def clean_order_lines(
+    raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS, date_formats: Sequence[str] = DATE_FORMATS, keep: Keep = None
+) -> DataFrame:
     """Typed sales lines with ``delivery_time`` (days, negative kept) and ``delivered``.
 
-    Order and delivery dates are parsed strictly: text that is neither ``M/d/yyyy`` nor
-    ``yyyy-MM-dd`` fails the job when the column is evaluated.
+    Order and delivery dates are parsed strictly: text in none of the ``date_formats`` fails
+    the job when the column is evaluated.
     """
     return _typed(
-        null_missing_markers(raw, markers),
+        null_missing_markers(raw, markers, keep),
         ORDER_LINES,
-        parsed={"order_date": date_sql("order_date"), "delivery_date": date_sql("delivery_date")},
+        parsed={"order_date": date_sql("order_date", date_formats), "delivery_date": date_sql("delivery_date", date_formats)},
         required={"order_date": "date", "delivery_date": "date"},
         derived={"delivery_time": "datediff(delivery_date, order_date)", "delivered": "delivery_date IS NOT NULL"},
     )
 
 
-def clean_products(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
+def clean_products(
+    raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS, date_formats: Sequence[str] = DATE_FORMATS, keep: Keep = None
+) -> DataFrame:
     """Typed products with unit cost and price parsed from money text to ``decimal(12,2)``;
     money text that is not a number fails the job."""
     return _typed(
-        null_missing_markers(raw, markers),
+        null_missing_markers(raw, markers, keep),
         PRODUCTS,
         parsed={"unit_cost_usd": money_sql("unit_cost_usd"), "unit_price_usd": money_sql("unit_price_usd")},
         required={"unit_cost_usd": "money", "unit_price_usd": "money"},
     )
 
 
-def clean_customers(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
+def clean_customers(
+    raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS, date_formats: Sequence[str] = DATE_FORMATS, keep: Keep = None
+) -> DataFrame:
     """Typed customers; birthdays parse leniently, every other value is kept exactly."""
-    return _typed(null_missing_markers(raw, markers), CUSTOMERS, parsed={"birthday": date_sql("birthday")})
+    return _typed(null_missing_markers(raw, markers, keep), CUSTOMERS, parsed={"birthday": date_sql("birthday", date_formats)})
 
 
-def clean_stores(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
+def clean_stores(
+    raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS, date_formats: Sequence[str] = DATE_FORMATS, keep: Keep = None
+) -> DataFrame:
     """Typed stores; opening dates parse leniently (``TBD`` becomes NULL), areas are kept as given."""
-    return _typed(null_missing_markers(raw, markers), STORES, parsed={"open_date": date_sql("open_date")})
+    return _typed(null_missing_markers(raw, markers, keep), STORES, parsed={"open_date": date_sql("open_date", date_formats)})
 
 
-def clean_exchange_rates(raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS) -> DataFrame:
+def clean_exchange_rates(
+    raw: DataFrame, markers: Iterable[str] = MISSING_MARKERS, date_formats: Sequence[str] = DATE_FORMATS, keep: Keep = None
+) -> DataFrame:
     """Typed daily rates; unparseable dates become NULL, rates are kept as given."""
-    return _typed(null_missing_markers(raw, markers), EXCHANGE_RATES, parsed={"date": date_sql("date")})
+    return _typed(null_missing_markers(raw, markers, keep), EXCHANGE_RATES, parsed={"date": date_sql("date", date_formats)})
 
 
 CLEANERS = {
@@ -133,8 +148,3 @@ CLEANERS = {
     STORES: clean_stores,
     EXCHANGE_RATES: clean_exchange_rates,
 }
-
-
-def clean_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean every raw table present in ``raw``, keyed by raw table name."""
-    return {name: CLEANERS[name](df) for name, df in raw.items()}

@@ -1,30 +1,33 @@
 """Cleaning jobs: read a raw table, check and audit it, store the typed table, return it.
 
-Each job first runs one fused aggregation that both reports (rows, NULLs per column, key
-repeats) and validates: it evaluates every parsed column, so unparseable required dates or
-money fail the job there, before anything is written. Only then is the stored table
-replaced. Audit results are logged and also returned by :func:`load_retail_tables`.
+Each job parses its raw tables once, into a new folder, so unparseable required dates or money
+fail it while the earlier tables still stand. Only complete tables replace those in the target
+folder. Audits run over the stored tables, and their results are stored beside them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import DATE_FORMATS
 from tillroll.functions.missing import quote_name
 from tillroll.operators import quality as q
 from tillroll.operators.cleaning import CLEANERS
+from tillroll.operators.quarantine import line_problems
 from tillroll.schemas import AUDITED_KEYS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
+from tillroll.sources.csv import read_raw_csv
+from tillroll.sources.files import remove_own_folder
 from tillroll.sources.store import load_tables, read_table, run_folder, write_table, write_tables
 from tillroll.sources.tables import read_raw_table
 
-log = logging.getLogger("tillroll")
+# Encodings of source files that are not UTF-8.
+CSV_ENCODINGS: dict[str, str] = {CUSTOMERS: "ISO-8859-1"}
 
 T = TypeVar("T")
 
@@ -40,26 +43,25 @@ def in_parallel(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def table_report(df: DataFrame, keys: tuple[str, ...] | None = None) -> dict[str, int]:
-    """Rows, NULLs per column and (if ``keys``) surplus key rows, in one aggregation.
+def store_once(spark: SparkSession, tables: Mapping[str, DataFrame], target_dir: str | None, job: str) -> str:
+    """Store cleaned ``tables`` and return their folder: ``target_dir``, or a new one without it.
 
-    Grouping by the key (with partial aggregation) and then summing keeps a hot key from
-    gathering in one task; without keys the table is aggregated directly. Evaluating every
-    column's NULL test also evaluates its parsing, so unparseable required values fail here.
+    With a target, the tables are first computed into a folder of their own and then copied, so
+    a failed computation leaves the earlier tables as they were.
     """
-    names = [quote_name(c) for c in df.columns]
-    if keys:
-        per_key = df.groupBy(*keys).agg(
-            F.count("*").alias("_n"), *[F.expr(f"count_if({c} IS NULL) AS {quote_name('_null:' + d)}") for c, d in zip(names, df.columns)]
-        )
-        row = per_key.agg(
-            F.expr("coalesce(sum(_n), 0) AS rows"),
-            F.expr("coalesce(sum(_n - 1), 0) AS duplicate_keys"),
-            *[F.expr(f"coalesce(sum({quote_name('_null:' + d)}), 0) AS {quote_name('null:' + d)}") for d in df.columns],
-        ).first()
-    else:
-        row = df.selectExpr("count(*) AS rows", *[f"count_if({c} IS NULL) AS {quote_name('null:' + d)}" for c, d in zip(names, df.columns)]).first()
-    return {k: int(v) for k, v in row.asDict().items()}
+    fresh = run_folder(spark, job)
+    in_parallel({name: (lambda n=name, df=df: write_tables({n: df}, fresh)) for name, df in tables.items()})
+    if target_dir is None:
+        return fresh
+    in_parallel({n: (lambda n=n: write_tables({n: read_table(spark, fresh, STORED_NAMES[n])}, target_dir)) for n in tables})
+    remove_own_folder(spark, fresh)
+    return target_dir
+
+
+def table_report(df: DataFrame) -> dict[str, int]:
+    """Rows and NULLs per column, in one aggregation."""
+    nulls = [f"count_if({quote_name(c)} IS NULL) AS {quote_name('null:' + c)}" for c in df.columns]
+    return {k: int(v) for k, v in df.selectExpr("count(*) AS rows", *nulls).first().asDict().items()}
 
 
 def _clean_and_store(spark: SparkSession, source_dir: str, name: str, target_dir: str | None, as_of: dt.date | str | None = None) -> DataFrame:
@@ -67,15 +69,11 @@ def _clean_and_store(spark: SparkSession, source_dir: str, name: str, target_dir
 
     The checks hold the row count, the NULLs of each column and every audit of the table."""
     clean = CLEANERS[name](read_raw_table(spark, source_dir, name))
-    report = table_report(clean, AUDITED_KEYS.get(name))
-    log.info("cleaned %s: %s", name, report)
-    target = target_dir or run_folder(spark, f"clean_{name}")
-    write_table(clean, target, STORED_NAMES[name])
+    target = store_once(spark, {name: clean}, target_dir, f"clean_{name}")
     stored = read_table(spark, target, STORED_NAMES[name])
-    facts = spark.createDataFrame(list(report.items()), "check_name string, violations bigint")
+    facts = spark.createDataFrame(list(table_report(stored).items()), "check_name string, violations bigint")
     audits = _table_audits(name, stored, as_of).select("check_name", F.col("violations").cast("long").alias("violations"))
-    counted = audits.select("check_name")
-    write_table(facts.join(counted, "check_name", "left_anti").unionByName(audits), target, f"{STORED_NAMES[name]}_checks")
+    write_table(facts.unionByName(audits), target, f"{STORED_NAMES[name]}_checks")
     return stored
 
 
@@ -173,17 +171,56 @@ def load_retail_tables(
 ) -> DataFrame:
     """Whole cleaning run: read, clean, audit and store all five tables.
 
-    Validation of required dates and money runs for every table before any table is
-    written. The data-quality rows are computed from the stored tables and materialised
-    next to them, so the returned DataFrame does not re-read the raw files.
+    The data-quality rows are computed from the stored tables and stored next to them, so the
+    returned DataFrame does not re-read the raw files.
     """
-    target = target_dir or run_folder(spark, "load_retail_tables")
     clean = {name: CLEANERS[name](read_raw_table(spark, source_dir, name)) for name in RAW_TABLES}
-    reports = in_parallel({name: (lambda df=df: table_report(df)) for name, df in clean.items()})
-    log.info("cleaning reports: %s", reports)
-    in_parallel({name: (lambda n=name, df=df: write_tables({n: df}, target)) for name, df in clean.items()})
+    target = store_once(spark, clean, target_dir, "load_retail_tables")
+    rows = quality_check_rows(load_tables(spark, target), as_of)
+    write_table(spark.createDataFrame(rows, "table_name string, check_name string, violations bigint"), target, "quality_checks")
+    return read_table(spark, target, "quality_checks")
+
+
+def load_retail_csv(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    as_of: dt.date | str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    keep: Mapping[str, Mapping[str, Iterable[str]]] | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """As :func:`load_retail_tables`, from CSV extracts: one file or folder ``<table>.csv`` each.
+
+    Every file is bound by its own column titles. ``keep`` names, per table and column, missing
+    markers that are real values there. With ``line_breaks`` quoted fields may hold line breaks
+    and each file is read by one task; turn it off to split large files. Besides the audits, the
+    returned rows (``table_name, check_name, result``) count each table's ``rows_stored``.
+    """
+    clean = {
+        name: CLEANERS[name](
+            read_raw_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", name, CSV_ENCODINGS.get(name, "UTF-8"), line_breaks),
+            date_formats=date_formats,
+            keep=(keep or {}).get(name),
+        )
+        for name in RAW_TABLES
+    }
+    target = store_once(spark, clean, target_dir, "load_retail_csv")
     stored = load_tables(spark, target)
-    rows = quality_check_rows(stored, as_of)
-    checks = spark.createDataFrame(rows, "table_name string, check_name string, violations bigint")
-    write_table(checks, target, "quality_checks")
+    rows = [*quality_check_rows(stored, as_of), *[(name, "rows_stored", df.count()) for name, df in stored.items()]]
+    write_table(spark.createDataFrame(rows, "table_name string, check_name string, result bigint"), target, "quality_checks")
     return read_table(spark, target, "quality_checks")
+
+
+def quarantine_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store sales lines without a problem as ``trusted_sales``, one row per order line, and the
+    others with their problems as ``quarantined_sales``; returns both."""
+    names = (ORDER_LINES, CUSTOMERS, PRODUCTS, STORES, EXCHANGE_RATES)
+    judged = line_problems(*[CLEANERS[name](read_raw_table(spark, source_dir, name)) for name in names])
+    fresh = run_folder(spark, "quarantine_order_lines")
+    write_table(judged, fresh, "judged")
+    lines, target = read_table(spark, fresh, "judged"), target_dir or fresh
+    write_table(lines.where("size(problems) = 0").drop("problems"), target, "trusted_sales")
+    write_table(lines.where("size(problems) > 0"), target, "quarantined_sales")
+    trusted = read_table(spark, target, "trusted_sales").withColumn("problems", F.expr("CAST(array() AS array<string>)"))
+    return trusted.unionByName(read_table(spark, target, "quarantined_sales"))
