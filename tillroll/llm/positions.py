@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 ROWS_PER_PART = 20_000
 
 
-def with_positions(df: DataFrame, group: list[str], order: str, rows: int, name: str, amount: str | None = None) -> DataFrame:
+def with_positions(df: DataFrame, group: list[str], order: str, rows: int, name: str, amount: str | None = None, part_rows: int = ROWS_PER_PART) -> DataFrame:
     """Add ``name``: the rows before each row in its group, from 0, or the sum of their ``amount``.
 
     ``order`` is a column unique within a group. Groups are dealt into parts by its hash and
     numbered part by part, so the numbering is the same on every run. ``df`` is read twice
-    and should be a stored table; ``rows`` is its size, from which the number of parts
-    follows.
+    and should be a stored table; ``rows`` is its size, from which and ``part_rows`` the number
+    of parts follows.
     """
     value = F.col(amount) if amount else F.lit(1)
-    parts = 1 + rows // ROWS_PER_PART
+    parts = 1 + rows // part_rows
     dealt = df.withColumn("_part", F.expr(f"pmod(xxhash64({order}), {parts})"))
     within = W.partitionBy(*group, "_part").orderBy(order).rowsBetween(W.unboundedPreceding, -1)
     local = F.coalesce(F.sum(value).over(within), F.lit(0)).cast("long")

@@ -10,6 +10,8 @@ are joins, groupings and windows of Spark.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -101,7 +103,8 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, passes: int = PA
     cells = propagate(cells, capacity, passes)
     upto = W.partitionBy(*group).orderBy("shard")
     ranges = cells.withColumn("end", F.sum("n").over(upto)).groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("ranges"))
-    placed = with_positions(linked, group, "row_id", linked_count, "position").join(ranges, group).withColumn(
+    # parts as many as their rows, so that neither a task nor the sum over a very large group's parts is long
+    placed = with_positions(linked, group, "row_id", linked_count, "position", part_rows=1 + isqrt(linked_count)).join(ranges, group).withColumn(
         "shard", F.expr("filter(ranges, r -> r.end > position)[0].shard")
     )
     free = [c - n for c, n in zip(capacity, _loads(cells, shards))]
