@@ -149,6 +149,10 @@ def test_clustered_layout_round_trip(spark, odd, scratch):
     expected = sales.groupBy(F.year("order_date").alias("order_year")).count()
     assert_same_rows(per_year, [tuple(r) for r in expected.collect()])
     stored = spark.read.parquet(os.path.join(scratch, "sales")).drop("order_year")
+    for file in stored.inputFiles():
+        dates = [r[0] for r in spark.read.parquet(file).select("order_date").collect()]
+        assert dates == sorted(dates)
+    assert len(spark.read.parquet(os.path.join(scratch, "exchange_rates")).inputFiles()) == 1
     assert stored.exceptAll(sales).count() == 0 and sales.exceptAll(stored).count() == 0
 
 

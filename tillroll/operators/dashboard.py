@@ -95,10 +95,8 @@ def cohort_matrix(se: DataFrame, max_age: int = 12, history: DataFrame | None =
     aggregation over the (small) cohort-age grid gives the size and every column, so the
     cohort pipeline runs once. ``history`` is as in :func:`cohort_retention`.
     """
-    grid = cohort_grid(se, history)
-    age = F.col("cohort_age_mo")
-    pct = round_ratio(F.col("active_customers") * 100, F.col("cohort_size"))
-    cells = [F.max(F.when(age == a, pct)).alias(f"age_{a}") for a in range(max_age + 1)]
+    grid = cohort_grid(se, history).withColumn("pct", round_ratio(F.col("active_customers") * 100, F.col("cohort_size")))
+    cells = [F.max(F.when(F.col("cohort_age_mo") == a, F.col("pct"))).alias(f"age_{a}") for a in range(max_age + 1)]
     wide = grid.groupBy("cohort_month").agg(F.max("cohort_size").cast("long").alias("cohort_size"), *cells)
     return wide.orderBy("cohort_month")
 

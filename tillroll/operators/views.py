@@ -62,14 +62,20 @@ def revenue_trend(monthly: DataFrame) -> DataFrame:
     One row per month: the unpartitioned window holds one row per calendar month only.
     """
     w = Window.orderBy("month_start")
-    cents = _cents()
-    prev = F.lag(cents).over(w)
     frame = w.rowsBetween(-2, 0)
-    return monthly.select(
+    rows = monthly.withColumn("cents", _cents()).select(
+        "month_start",
+        "revenue",
+        "cents",
+        F.lag("cents").over(w).alias("previous"),
+        F.sum("cents").over(frame).alias("recent"),
+        F.count("cents").over(frame).alias("months"),
+    )
+    return rows.select(
         "month_start",
         round_money(F.col("revenue")).alias("revenue_usd"),
-        round_ratio((cents - prev) * 100, prev).alias("mom_pct_change"),
-        round_ratio(F.sum(cents).over(frame), F.count(cents).over(frame) * 100).alias("ma_3mo"),
+        round_ratio((F.col("cents") - F.col("previous")) * 100, F.col("previous")).alias("mom_pct_change"),
+        round_ratio(F.col("recent"), F.col("months") * 100).alias("ma_3mo"),
     ).orderBy("month_start")
 
 

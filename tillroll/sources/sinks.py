@@ -13,9 +13,12 @@ from tillroll.sources.store import table_location
 LOOKUP_KEYS = ("store_key", "product_key", "customer_key")
 
 
+# Rows per file, about 128 MB of sales lines.
+ROWS_PER_FILE = 5_000_000
+
+
 def _file_count(df: DataFrame) -> int:
-    """Number of output files: the session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 1 + df.count() // ROWS_PER_FILE
 
 
 def write_clustered_sales(sales: DataFrame, target_dir: str, name: str = "sales") -> str:
