@@ -177,6 +177,23 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_any_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and distinct orders for every combination of order year, category and customer.
+
+    ``levels`` names the columns that a row is broken down by; the others are NULL. Lines are
+    summed per order first, so the eight combinations are formed from orders, not lines.
+    """
+    by = ("order_year", "category", "customer_key")
+    lines = with_category(se, products).withColumn("order_year", F.year("order_date"))
+    per_order = lines.groupBy(*by, "order_number").agg(F.sum(revenue()).alias("revenue"))
+    cube = per_order.cube(*by).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in by]).alias("levels"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct("order_number").alias("orders"),
+    )
+    return cube.select("levels", *by, round_money(F.col("revenue")).alias("revenue_usd"), "orders")
+
+
 def margin_trend(se: DataFrame) -> DataFrame:
     """Monthly revenue, cost, profit and margin % at list price and unit cost."""
     monthly = se.groupBy(month_column()).agg(

@@ -70,3 +70,12 @@ SELECT category, CAST(order_year AS INTEGER) AS order_year, """ + m2("r") + """
        """ + m2("r - c") + """ AS profit_usd, """ + ratio("100 * " + cents("r - c"), cents("r")) + """ AS margin_pct
 FROM m
 """)
+
+REVENUE_ANY_DRILLDOWN_SQL = with_clean("""
+l AS (SELECT CAST(year(s.order_date) AS INTEGER) AS order_year, p.category, s.customer_key, s.order_number, s.rev
+      FROM se s JOIN clean_products p ON p.product_key = s.product_key)
+SELECT concat_ws(',', CASE WHEN grouping(order_year) = 0 THEN 'order_year' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(customer_key) = 0 THEN 'customer_key' END) AS levels,
+       order_year, category, customer_key, """ + m2("sum(rev)") + """ AS revenue_usd, count(DISTINCT order_number) AS orders
+FROM l GROUP BY CUBE (order_year, category, customer_key)
+""")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
 from tillroll.functions.exact import round_money
 from tillroll.operators.joins import join_dimension, sized_broadcast
 from tillroll.operators.views import fx_monthly_rows
@@ -80,3 +81,28 @@ def currency_code_variants(se: DataFrame, rates: DataFrame) -> DataFrame:
         F.col("lines").cast("long"),
         round_money(F.col("revenue")).alias("revenue_usd"),
     ).orderBy("currency_code")
+
+
+def revenue_double_counting(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per order month: reported revenue, revenue with every distinct line counted once, and the excess.
+
+    Reported revenue counts repeated line, product and store rows each time, as the views do. Counted
+    once, a line takes its product's highest price. Products and stores are first reduced to one
+    row per key that says how often it repeats, so one grouping of the lines gives both amounts.
+    """
+    price = F.coalesce("unit_price_usd", F.lit(0))
+    per_product = products.groupBy("product_key").agg(F.sum(price).alias("_all_prices"), F.max(price).alias("_price"))
+    per_store = stores.groupBy("store_key").agg(F.count("*").alias("_store_rows"))
+    matched = join_dimension(join_dimension(sales, per_product, "product_key"), per_store, "store_key")
+    quantity = F.coalesce("quantity", F.lit(0))
+    lines = matched.groupBy(*matched.columns).agg(F.count("*").alias("_copies"))
+    reported = (F.col("_all_prices") * quantity).cast("decimal(28,2)") * (F.col("_copies") * F.col("_store_rows"))
+    monthly = lines.groupBy(month_start(F.col("order_date")).alias("month_start")).agg(
+        F.sum(reported.cast("decimal(28,2)")).alias("reported"), F.sum(F.col("_price") * quantity).alias("once")
+    )
+    return monthly.select(
+        "month_start",
+        round_money(F.col("reported")).alias("reported_usd"),
+        round_money(F.col("once")).alias("counted_once_usd"),
+        round_money(F.col("reported") - F.col("once")).alias("overstated_usd"),
+    ).orderBy("month_start")

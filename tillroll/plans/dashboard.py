@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard as d
+from tillroll.operators import selling
 from tillroll.plans.context import RetailTables
 
 
@@ -67,3 +68,25 @@ def category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin % per product category and order year."""
     t = RetailTables(spark, source_dir)
     return d.category_margin(t.enriched, t.products)
+
+
+def revenue_any_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and orders for every combination of order year, category and customer."""
+    t = RetailTables(spark, source_dir)
+    return d.revenue_any_drilldown(t.enriched, t.products)
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers scored by how recently, how often and for how much they bought."""
+    return selling.customer_value_scores(RetailTables(spark, source_dir).enriched)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than by chance."""
+    return selling.products_bought_together(RetailTables(spark, source_dir).enriched)
+
+
+def order_value_local(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of each order in the currency the buyer paid, at the latest rate known that day."""
+    t = RetailTables(spark, source_dir)
+    return selling.order_value_local(t.enriched, t.sales, t.rates)

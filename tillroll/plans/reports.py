@@ -34,3 +34,9 @@ def currency_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Currency codes that miss their exchange rate only by case or spaces, with lines and revenue."""
     t = RetailTables(spark, source_dir)
     return reconcile.currency_code_variants(t.enriched, t.rates)
+
+
+def revenue_double_counting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported revenue per month against revenue with every distinct line counted once."""
+    t = RetailTables(spark, source_dir)
+    return reconcile.revenue_double_counting(t.sales, t.products, t.stores)
