@@ -1,17 +1,22 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. They are interchangeable, so the state of the
-propagation is how many documents of each group stand in each shard: at most one row per
-group and shard, even for a group with a third of all documents. In every pass each group
-moves towards the shard that holds most of it, as far as free places there allow. Documents
-linked with nothing fill the places left over, which makes the counts exactly even. All steps
-are joins, groupings and windows of Spark.
+Documents with equal texts are linked. Groups of one size are interchangeable, so the state of
+the propagation is how many groups of each size stand in each shard: its size does not grow
+with the groups, nor with the documents of one. Every group that fits starts whole in one
+shard. A group left over moves to the shard with the most free places, for which groups there
+swap places with smaller ones elsewhere, until no group can move. Only what still fits nowhere
+is split. Documents linked with nothing fill the places left over, which makes the counts
+exactly even. The documents are placed by joins, groupings and windows of Spark.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from itertools import accumulate
 from math import isqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -20,58 +25,109 @@ from tillroll.llm.positions import with_positions
 from tillroll.llm.scratch import stored
 
 SHARDS = 8
-PASSES = 6
-
-
-def _by_shard(values: list[int], shard: str) -> F.Column:
-    return F.element_at(F.array(*[F.lit(int(v)).cast("long") for v in values]), F.col(shard) + 1)
-
-
-def _loads(cells: DataFrame, shards: int) -> list[int]:
-    held = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    return [held.get(s, 0) for s in range(shards)]
-
-
-def _merged(cells: DataFrame) -> DataFrame:
-    return stored(cells.where("n > 0").groupBy("group_a", "group_b", "shard").agg(F.sum("n").alias("n")), "shard-cells")
-
-
-def propagate(cells: DataFrame, capacity: list[int], passes: int = PASSES) -> DataFrame:
-    """Move the documents of ``cells`` (``group_a, group_b, shard, n``) towards the shard with free
-    places that holds most of their group, never filling a shard ``s`` beyond ``capacity[s]``."""
-    for _ in range(passes):
-        free = [c - n for c, n in zip(capacity, _loads(cells, len(capacity)))]
-        emptiest = max(range(len(free)), key=lambda s: free[s])
-        place = F.struct("n", (-F.col("shard")).alias("low"))
-        goal = (
-            cells.withColumn("open", _by_shard(free, "shard") > 0)
-            .groupBy("group_a", "group_b")
-            .agg(F.count("*").alias("spread"), F.sum("n").alias("total"), F.max(F.when(F.col("open"), place)).alias("most"))
-            # a group whose shards are all full moves as a whole to the emptiest one, if it fits there
-            .where(f"spread > 1 AND (most IS NOT NULL OR total <= {free[emptiest]})")
-            .select("group_a", "group_b", F.coalesce(-F.col("most.low"), F.lit(emptiest)).alias("target"), F.coalesce("most.n", F.lit(0)).alias("held"))
-        )
-        movers = stored(
-            cells.join(goal, ["group_a", "group_b"]).where("shard <> target AND (held = 0 OR n < held OR (n = held AND shard > target))").withColumn("cell", F.xxhash64("group_a", "group_b", "shard")),
-            "shard-movers",
-        )
-        count = movers.count()
-        if count == 0:
-            break
-        queued = with_positions(movers, ["target"], "cell", count, "ahead", "n")
-        moved = stored(
-            queued.withColumn("moved", F.greatest(F.lit(0), F.least(F.col("n"), _by_shard(free, "target") - F.col("ahead")))).where("moved > 0").select("group_a", "group_b", "shard", "target", "moved"),
-            "shard-moves",
-        )
-        cells = _merged(
-            cells.unionByName(moved.select("group_a", "group_b", "shard", (-F.col("moved")).alias("n")))
-            .groupBy("group_a", "group_b", "shard").agg(F.sum("n").alias("n"))
-            .unionByName(moved.select("group_a", "group_b", F.col("target").alias("shard"), F.col("moved").alias("n")))
-        )
-    return cells
-
-
-def shard_documents(documents: DataFrame, shards: int = SHARDS, passes: int = PASSES) -> DataFrame:
+
+# Documents of one group per shard.
+Spread = dict[int, int]
+
+
+def _emptiest(free: list[int]) -> int:
+    return max(range(len(free)), key=lambda s: free[s])
+
+
+def _widen(held: list[Counter], free: list[int], to: int, size: int) -> None:
+    """Free up to ``size`` places in shard ``to``: groups there swap with smaller ones, or with free
+    places, of shards that have room for the difference."""
+    for other in sorted((s for s in range(len(free)) if s != to), key=lambda s: -free[s]):
+        while free[to] < size and free[other]:
+            most = min(size - free[to], free[other])
+            leaving, coming = np.array(sorted(held[to])), np.array([0, *sorted(held[other])])
+            if not len(leaving):
+                return
+            at = np.searchsorted(leaving, coming + most, side="right") - 1
+            gain = np.where(at >= 0, leaving[at] - coming, 0)
+            best = int(gain.argmax())
+            if gain[best] <= 0:
+                break
+            out, back, won = int(leaving[at[best]]), int(coming[best]), int(gain[best])
+            times = min(most // won, held[to][out], held[other][back] if back else most)
+            for shard, gone, come in ((to, out, back), (other, back, out)):
+                held[shard] = +(held[shard] + Counter({come: times} if come else {}) - Counter({gone: times} if gone else {}))
+            free[to] += times * won
+            free[other] -= times * won
+
+
+def _split(size: int, free: list[int]) -> Spread:
+    """Deal a group over the emptiest shards, as few as hold it."""
+    spread: Spread = {}
+    while size:
+        to = _emptiest(free)
+        spread[to] = min(size, free[to])
+        size -= spread[to]
+        free[to] -= spread[to]
+    return spread
+
+
+def propagate(groups: dict[int, int], capacity: list[int]) -> dict[int, list[tuple[int, Spread]]]:
+    """Where ``groups[size]`` groups of every size go: per size, how many of them are spread how.
+
+    No shard ``s`` gets more than ``capacity[s]`` documents, which together must hold all groups.
+    Besides groups larger than a shard, fewer groups than there are shards are split.
+    """
+    free, held = list(capacity), [Counter() for _ in capacity]
+    split: list[tuple[int, Spread]] = []
+    waiting: list[int] = []
+    for size in sorted(groups, reverse=True):
+        if size > max(capacity):
+            split += [(size, _split(size, free)) for _ in range(groups[size])]
+            continue
+        room, count = sum(free), groups[size]
+        shares = [count * f // room for f in free]
+        for s, n in enumerate(shares):
+            held[s][size] += n
+            free[s] -= n * size
+        for _ in range(count - sum(shares)):
+            to = _emptiest(free)
+            if free[to] < size:
+                waiting.append(size)
+                continue
+            held[to][size] += 1
+            free[to] -= size
+    held, moved = [+h for h in held], True
+    while waiting and moved:
+        moved = False
+        for size in list(waiting):
+            to = _emptiest(free)
+            _widen(held, free, to, size)
+            if free[to] >= size:
+                held[to][size] += 1
+                free[to] -= size
+                waiting.remove(size)
+                moved = True
+    split += [(size, _split(size, free)) for size in waiting]
+    placed: dict[int, list[tuple[int, Spread]]] = {size: [] for size in groups}
+    for s, own in enumerate(held):
+        for size, n in own.items():
+            placed[size].append((n, {s: size}))
+    for size, spread in split:
+        placed[size].append((1, spread))
+    return placed
+
+
+def _ranges(placed: dict[int, list[tuple[int, Spread]]]) -> str:
+    """JSON rows: of the groups of ``n`` documents, those ranked ``first`` to before ``until`` fill the
+    shards of ``ranges`` up to the document numbers given there."""
+    rows = []
+    for size, spreads in placed.items():
+        first = 0
+        for count, spread in spreads:
+            shards = sorted(spread)
+            ends = accumulate(spread[s] for s in shards)
+            rows.append({"n": size, "first": first, "until": first + count, "ranges": [{"end": e, "shard": s} for e, s in zip(ends, shards)]})
+            first += count
+    return json.dumps(rows)
+
+
+def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, law, shard, slot, grown_shard`` for every row of ``documents``.
 
     Shards are numbered from 0 and their row counts differ by at most one (law ``rows``). ``size``
@@ -93,21 +149,21 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, passes: int = PA
     total = rows.count()
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     group = ["group_a", "group_b"]
-    linked_groups = rows.groupBy(*group).count().where("count > 1").select(*group, F.col("count").alias("n"))
-    labelled = stored(rows.join(linked_groups, group, "left").withColumn("linked", F.col("n").isNotNull()).drop("n"), "shard-links")
+    groups = stored(rows.groupBy(*group).count().where("count > 1").select(*group, F.col("count").alias("n")), "shard-groups")
+    labelled = stored(rows.join(groups, group, "left").withColumn("linked", F.col("n").isNotNull()).drop("n"), "shard-links")
     linked = labelled.where("linked")
-    linked_count = linked.count()
-    # start: linked documents dealt evenly in an order that ignores their groups
-    numbered = stored(with_positions(linked.withColumn("all", F.lit(0)), ["all"], "row_id", linked_count, "position").drop("all"), "shard-start")
-    cells = _merged(numbered.select(*group, F.expr(f"CAST(position % {shards} AS INT)").alias("shard"), F.lit(1).cast("long").alias("n")))
-    cells = propagate(cells, capacity, passes)
-    upto = W.partitionBy(*group).orderBy("shard")
-    ranges = cells.withColumn("end", F.sum("n").over(upto)).groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("end", "shard"))).alias("ranges"))
+    sizes = {r["n"]: r["count"] for r in groups.groupBy("n").count().collect()}
+    linked_count = sum(n * count for n, count in sizes.items())
+    planned = propagate(sizes, capacity)
+    # the plan has a few rows per distinct size, so its size grows at most with the root of the documents
+    plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(_ranges(planned)), "array<struct<n: long, first: long, until: long, ranges: array<struct<end: long, shard: int>>>>")))
+    ranked = with_positions(groups, ["n"], "group_a", sum(sizes.values()), "rank")
+    ranges = ranked.join(F.broadcast(plan), "n").where("first <= rank AND rank < until").select(*group, "ranges")
     # parts as many as their rows, so that neither a task nor the sum over a very large group's parts is long
     placed = with_positions(linked, group, "row_id", linked_count, "position", part_rows=1 + isqrt(linked_count)).join(ranges, group).withColumn(
         "shard", F.expr("filter(ranges, r -> r.end > position)[0].shard")
     )
-    free = [c - n for c, n in zip(capacity, _loads(cells, shards))]
+    free = [c - sum(n * spread.get(s, 0) for spreads in planned.values() for n, spread in spreads) for s, c in enumerate(capacity)]
     ends = [sum(free[: s + 1]) for s in range(shards)]
     filler = with_positions(labelled.where("NOT linked").withColumn("all", F.lit(0)), ["all"], "row_id", total, "position").withColumn(
         "shard", F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= F.col("position")))
