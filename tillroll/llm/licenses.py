@@ -4,11 +4,12 @@ Every template is cut into overlapping word sequences, and of each few neighbour
 the smallest hash is kept (winnowing). An inverted index maps those fingerprints to templates.
 Where a text shares one, the template is aligned with the words around that place, allowing
 for words that were added, dropped or changed within a narrow band, and reported if enough
-of it is there.
+of it is there. Words that tell a license from its relatives, such as its version, must all be.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -34,12 +35,26 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return mix(sum((words[k : k + n] * places[k] for k in range(GRAM)), np.zeros(n, dtype=np.uint64)))
 
 
+Templates = Mapping[str, str | tuple[str, ...]]
+
+
+def _marked_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a template, which of them stand in braces, and after which of them the next
+    word has to follow at once."""
+    parts = [word_hashes(part.encode(), ALPHANUMERIC)[0] for part in re.split("[{}]", text)]
+    deciding = [np.full(len(words), k % 2 == 1) for k, words in enumerate(parts)]
+    tied = [own & (np.arange(len(own)) < len(own) - 1) for own in deciding]
+    return np.concatenate(parts), np.concatenate(deciding), np.concatenate(tied)
+
+
 class LicenseIndex:
-    """Winnowed fingerprints of ``templates`` (name to text) and where each stands."""
+    """Winnowed fingerprints of ``templates`` (name to one or more texts) and where each stands."""
 
-    def __init__(self, templates: Mapping[str, str]):
-        self.names = sorted(templates)
-        self.words = [word_hashes(templates[n].encode(), ALPHANUMERIC)[0] for n in self.names]
+    def __init__(self, templates: Templates):
+        texts = [(n, t) for n in sorted(templates) for t in ([templates[n]] if isinstance(templates[n], str) else templates[n])]
+        self.names = [n for n, _ in texts]
+        self.words, self.deciding, self.tied = (list(x) for x in zip(*(_marked_words(t) for _, t in texts))) if texts else ([], [], [])
+        self.needed = [set(words[own].tolist()) for words, own in zip(self.words, self.deciding)]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.words):
             grams = _grams(words)
@@ -61,18 +76,29 @@ class LicenseIndex:
                     found[template].append(begin)
         return found
 
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Matched words, first and last place, and template of every possible copy in ``words``."""
+        for t, begins in self.starts(words).items():
+            for begin in begins:
+                if self.needed[t].issubset(words[max(0, begin - BAND) : begin + len(self.words[t]) + BAND].tolist()):
+                    yield (*align(self.words[t], words, begin, self.deciding[t], self.tied[t]), t)
+
 
-def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int, int]:
+def align(template: np.ndarray, words: np.ndarray, begin: int, deciding: np.ndarray, tied: np.ndarray) -> tuple[int, int, int]:
     """The most template words found in order within a band around ``begin``, and the first and
-    last place they take; of equal ones the shortest stretch."""
-    nothing = (0, 0, 0)
+    last place they take; of equal ones the shortest stretch. No ``deciding`` word may be missing,
+    and none may come between a ``tied`` one and the next; otherwise the count is negative."""
+    nothing, failed = (0, 0, 0), (-len(template) - 1, 0, 0)
     row = [nothing] * (2 * BAND + 1)
     for i in range(len(template)):
         new: list[tuple[int, int, int]] = []
         for d in range(2 * BAND + 1):
             at = begin + i + d - BAND
-            options = [new[-1] if new else nothing, row[d + 1] if d < 2 * BAND else nothing]
-            if 0 <= at < len(words) and words[at] == template[i]:
+            options = [
+                failed if tied[i] else new[-1] if new else failed if deciding[: i + 1].any() else nothing,
+                failed if deciding[i] else row[d + 1] if d < 2 * BAND else failed if deciding[:i].any() else nothing,
+            ]
+            if 0 <= at < len(words) and words[at] == template[i] and row[d][0] >= 0:
                 n, length, _ = row[d]
                 first = at if n == 0 else row[d][2] - length + 1
                 options.append((n + 1, at - first + 1, at))
@@ -82,7 +108,7 @@ def align(template: np.ndarray, words: np.ndarray, begin: int) -> tuple[int, int
     return n, last - length + 1, last
 
 
-def _scan(templates: Mapping[str, str], coverage: float):
+def _scan(templates: Templates, coverage: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = LicenseIndex(templates)
         for batch in batches:
@@ -90,7 +116,7 @@ def _scan(templates: Mapping[str, str], coverage: float):
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 words, spans = word_hashes(data, ALPHANUMERIC)
-                found = [(*align(index.words[t], words, begin), t) for t, begins in index.starts(words).items() for begin in begins]
+                found = list(index.matches(words))
                 taken: list[tuple[int, int]] = []
                 for n, first, last, t in sorted(found, key=lambda f: (-f[0], -f[0] / len(index.words[f[3]]), f[1], f[3])):
                     if n >= coverage * len(index.words[t]) and all(last < a or b < first for a, b in taken):
@@ -103,10 +129,11 @@ def _scan(templates: Mapping[str, str], coverage: float):
     return run
 
 
-def find_licenses(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(documents: DataFrame, templates: Templates = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
     """One row per license statement found in ``documents`` (``doc_id``, ``text``): ``license``, ``start``
     and ``end`` in characters, and how many template words, and what share of them, are there.
     Of templates that match the same words, the one with most of its words there is reported.
+    Words in braces in a template must all be there, those of one pair without others between.
 
     Case, punctuation and line breaks do not matter. A text may hold several statements, or
     the same one repeatedly; texts without one, NULL and empty texts give no row. Other columns
