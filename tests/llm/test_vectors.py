@@ -42,6 +42,16 @@ def test_nearest_vectors_are_mostly_found(embeddings, vectors):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got.keys() & expected.keys())
 
 
+def test_long_vectors_at_a_wider_angle_are_found(spark):
+    draw = np.random.default_rng(5)
+    made = draw.normal(size=(3000, 32))
+    made *= (draw.lognormal(sigma=1.0, size=3000) / np.linalg.norm(made, axis=1))[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(rows).collect()}
+    expected = {(q, i) for q, _, i, _ in _best(made, 20, 20)}
+    assert len(got & expected) >= 0.95 * len(expected)
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_vectors(rows).collect()] == [(0, 1, 2)]

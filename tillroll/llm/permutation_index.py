@@ -3,8 +3,9 @@
 Close vectors see the pivots in a similar order. Every vector is represented by its nearest
 pivots in order and posted, with the position, in the inverted file of each of them. A query
 reads the files of its own nearest pivots and adds up how much closer each posting brings the
-two orders (the Spearman footrule, with absent pivots at the end). The best share of a
-segment by that distance is ranked again by true inner products.
+two orders (the Spearman footrule, with absent pivots at the end). Orders know only angles, but
+inner products grow with length too, so that closeness is multiplied by the vector's length.
+The best share of a segment by the result is ranked again by true inner products.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _search(pivots: dict[int, np.ndarray], order: int, share: float, k: int):
                 query_ids, queries = unpack(row.query_ids, row.queries)
                 own = pivots[vectors.shape[1]]
                 size = min(order, len(own))
-                seen = _orders(vectors, own, size)
+                seen, lengths = _orders(vectors, own, size), np.linalg.norm(vectors, axis=1)
                 # inverted files: postings of pivot p are posted[ends[p]:ends[p + 1]], with their positions
                 by_pivot = np.argsort(seen, axis=None, kind="stable")
                 posted, position = by_pivot // size, by_pivot % size
@@ -58,7 +59,7 @@ def _search(pivots: dict[int, np.ndarray], order: int, share: float, k: int):
                 out = []
                 for q, query, near in zip(query_ids, queries, _orders(queries, own, size)):
                     files = [slice(ends[p], ends[p + 1]) for p in near]
-                    closer = np.bincount(
+                    closer = lengths * np.bincount(
                         np.concatenate([posted[f] for f in files]), np.concatenate([saved[at, position[f]] for at, f in enumerate(files)]), minlength=len(ids)
                     )
                     edge = np.partition(closer, len(ids) - count)[len(ids) - count]
