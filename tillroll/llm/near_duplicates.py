@@ -139,6 +139,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
 
 
 def one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with one row kept of each group of near-duplicates, all columns kept."""
-    kept = near_duplicates(documents, **options).where("kept").select(F.col("doc_id").alias("_kept"))
-    return documents.join(kept, F.col("doc_id").cast("long") == F.col("_kept"), "left_semi")
+    """``documents`` with one row kept of each group of near-duplicates, all columns kept.
+
+    It is the one with the smallest ``doc_id``. Ids may repeat or be NULL: every row is told from
+    the others by a number of its own.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    grouped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = grouped.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
