@@ -24,6 +24,10 @@ UNDETERMINED = "und"
 PER_LANGUAGE = 800
 FEATURES = 4096
 PIECE_BYTES = 1 << 20
+# Of every so many labelled texts of a language one is held out to set the least score of a known
+# language, which at most this share of a language's held-out texts may miss.
+HELD_OUT = 5
+MISSED = 0.005
 
 # ISO 639-1 codes by language family; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -83,20 +87,46 @@ def _winners(x: np.ndarray, duels: Duels) -> tuple[np.ndarray, np.ndarray]:
     return best, sigmoid(4 * least[np.arange(len(x)), best])
 
 
-def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[Duels, dict[str, Duels]]:
-    """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``): whole texts, up to
-    about ``per_language`` for each language."""
+Model = tuple[Duels, dict[str, Duels]]
+
+
+def _sample(labelled: DataFrame, per_language: int) -> tuple[np.ndarray, np.ndarray]:
+    """Described texts and their languages, in an order that is the same on every run."""
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = labelled_sample(usable, "doc_id", "lang", per_language).mapInPandas(_described, "lang string, features binary").collect()
+    rows = sorted(labelled_sample(usable, "doc_id", "lang", per_language).mapInPandas(_described, "lang string, features binary").collect())
     x = np.stack([np.frombuffer(r["features"], dtype=np.float32) for r in rows]) if rows else np.zeros((0, FEATURES), dtype=np.float32)
-    langs = np.array([r["lang"] for r in rows], dtype=object)
+    return x, np.array([r["lang"] for r in rows], dtype=object)
+
+
+def _fit(x: np.ndarray, langs: np.ndarray) -> Model:
     families = np.array([FAMILY_OF.get(c, c) for c in langs], dtype=object)
     return _duels(x, families), {f: _duels(x[families == f], langs[families == f]) for f in sorted(set(families.tolist()))}
 
 
-def _predict(model: tuple[Duels, dict[str, Duels]]):
-    families, languages = model
+def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model:
+    """Fit on a bounded sample of ``labelled`` (``doc_id``, ``text``, ``lang``): whole texts, up to
+    about ``per_language`` for each language."""
+    return _fit(*_sample(labelled, per_language))
+
 
+def _decide(x: np.ndarray, model: Model, typical: dict[str, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    """The language of each row and its score: how clearly it won, times, if ``typical`` texts are
+    given, how much the row is like that of its language."""
+    families, languages = model
+    lang, score = np.empty(len(x), dtype=object), np.zeros(len(x))
+    family, sure = _winners(x, families)
+    for f in np.unique(family):
+        here = family == f
+        duels = languages[families[0][f]]
+        best, clear = _winners(x[here], duels)
+        lang[here] = [duels[0][b] for b in best]
+        score[here] = sure[here] * clear
+    if typical is not None:
+        score *= [float(row @ typical[name]) for row, name in zip(x, lang)]
+    return lang, score
+
+
+def _predict(model: Model, typical: dict[str, np.ndarray] | None = None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -104,16 +134,9 @@ def _predict(model: tuple[Duels, dict[str, Duels]]):
                 texts = [t or "" for t in part["text"]]
                 lang, score = np.full(len(part), UNDETERMINED, dtype=object), np.zeros(len(part))
                 lettered = np.array([bool(_LETTER.search(t)) for t in texts], dtype=bool)
-                if lettered.any() and languages:
+                if lettered.any() and model[1]:
                     own = np.flatnonzero(lettered)
-                    x = np.stack([letter_frequencies(texts[i]) for i in own])
-                    family, sure = _winners(x, families)
-                    for f in np.unique(family):
-                        here = family == f
-                        duels = languages[families[0][f]]
-                        best, clear = _winners(x[here], duels)
-                        lang[own[here]] = [duels[0][b] for b in best]
-                        score[own[here]] = sure[here] * clear
+                    lang[own], score[own] = _decide(np.stack([letter_frequencies(texts[i]) for i in own]), model, typical)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": lang, "score": score})
 
     return run
@@ -131,5 +154,23 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, per_language:
 
 
 def in_known_language(documents: DataFrame, labelled: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
-    """The rows of ``documents`` whose text is in some learned language, all columns kept."""
-    return documents.where(judged(_predict(fit_languages(labelled, per_language)), "lang_pred", "string") != UNDETERMINED)
+    """The rows of ``documents`` whose text is in some learned language, all columns kept.
+
+    A text has to win its language clearly and be like the others in it. How much is set on
+    labelled texts held out from training, so that those of every learned language stay. All
+    rows are kept when nothing is labelled.
+    """
+    x, langs = _sample(labelled, per_language)
+    if not len(x):
+        return documents
+    held = np.zeros(len(x), dtype=bool)
+    for name in set(langs.tolist()):
+        held[np.flatnonzero(langs == name)[HELD_OUT - 1 :: HELD_OUT]] = True
+    model, typical = _fit(x[~held], langs[~held]), {}
+    for name in set(langs.tolist()):
+        mean = x[~held & (langs == name)].mean(axis=0)
+        typical[name] = mean / (np.linalg.norm(mean) or 1.0)
+    score = _decide(x[held], model, typical)[1] if held.any() else np.zeros(0)
+    least = min((float(np.quantile(score[own], MISSED, method="lower")) for name in set(langs[held].tolist()) for own in [langs[held] == name]), default=0.0)
+    # texts without a letter score 0
+    return documents.where(judged(_predict(model, typical), "score", "double") >= max(least, 1e-9))
