@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_search, language, licenses, near_duplicates, packing, permutation_index, secrets, sharding, toxicity
+from tillroll.llm import bpe, exact_search, fingerprints, language, licenses, near_duplicates, packing, permutation_index, secrets, sharding, toxicity
 from tillroll.sources.tables import table_path
 
 
@@ -71,3 +71,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight shards with equally many documents that keep equal texts together."""
     return sharding.shard_documents(_table(spark, source_dir, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in few bits."""
+    return fingerprints.fingerprint_groups(_table(spark, source_dir, "documents"))
