@@ -7,7 +7,6 @@ of the chosen family; the class that wins most of its duels is taken, margins br
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -40,7 +39,6 @@ FAMILIES = {
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters lower-cased, bytes of non-ASCII letters as they are, all else 0.
 _FOLD = np.array([ord(chr(b).lower()) if b < 0x80 and chr(b).isalpha() else b * (b >= 0x80) for b in range(256)], dtype=np.uint32)
 
@@ -93,7 +91,7 @@ Model = tuple[Duels, dict[str, Duels]]
 def _sample(labelled: DataFrame, per_language: int) -> tuple[np.ndarray, np.ndarray]:
     """Described texts and their languages, in an order that is the same on every run."""
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    rows = sorted(labelled_sample(usable, "doc_id", "lang", per_language).mapInPandas(_described, "lang string, features binary").collect())
+    rows = sorted(labelled_sample(usable, "lang", per_language).mapInPandas(_described, "lang string, features binary").collect())
     x = np.stack([np.frombuffer(r["features"], dtype=np.float32) for r in rows]) if rows else np.zeros((0, FEATURES), dtype=np.float32)
     return x, np.array([r["lang"] for r in rows], dtype=object)
 
@@ -133,7 +131,7 @@ def _predict(model: Model, typical: dict[str, np.ndarray] | None = None):
                 part = batch.iloc[at : at + 512]
                 texts = [t or "" for t in part["text"]]
                 lang, score = np.full(len(part), UNDETERMINED, dtype=object), np.zeros(len(part))
-                lettered = np.array([bool(_LETTER.search(t)) for t in texts], dtype=bool)
+                lettered = np.array([any(map(str.isalpha, t)) for t in texts], dtype=bool)
                 if lettered.any() and model[1]:
                     own = np.flatnonzero(lettered)
                     lang[own], score[own] = _decide(np.stack([letter_frequencies(texts[i]) for i in own]), model, typical)

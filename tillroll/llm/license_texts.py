@@ -41,6 +41,15 @@ def _gnu_texts(kind: str, version: str) -> tuple[str, ...]:
     )
 
 
+def _gnu_later_texts(kind: str, version: str) -> tuple[str, ...]:
+    short = version.removesuffix(".0")
+    return (
+        f"{{SPDX-License-Identifier: {kind}-{version}-or-later}}",
+        f"Licensed under the {{GNU {_GNU[kind]} version {short} or later}}",
+        f"the {{GNU {_GNU[kind]}}} as published by the Free Software Foundation, either {{version {short}}} of the License, or (at your option) {{any later version}}",
+    )
+
+
 def _cc_texts(kind: str, version: str) -> tuple[str, ...]:
     return (
         f"Licensed under {{CC {kind} {version}}}",
@@ -52,6 +61,7 @@ def _cc_texts(kind: str, version: str) -> tuple[str, ...]:
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
     **{name: f"{{SPDX-License-Identifier: {name}}}" for name in _SPDX},
     **{f"{kind}-{version}": _gnu_texts(kind, version) for kind, versions in _GNU_VERSIONS.items() for version in versions},
+    **{f"{kind}-{version}-or-later": _gnu_later_texts(kind, version) for kind, versions in _GNU_VERSIONS.items() for version in versions},
     **{f"{kind} notice": _GPL_NOTICE % name for kind, name in _GNU.items()},
     **{f"CC-{kind}-{version}": _cc_texts(kind, version) for kind in _CC for version in _CC_VERSIONS},
     "Apache-2.0": (_APACHE, "{SPDX-License-Identifier: Apache-2.0}"),
@@ -59,6 +69,10 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
         _APACHE + ' (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at"
     ),
+    **{
+        f"BSD-{n}-Clause": (f"Licensed under the {{BSD {n}-Clause}} License", f"{{SPDX-License-Identifier: BSD-{n}-Clause}}")
+        for n in (2, 3, 4)
+    },
     "BSD notice": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"
@@ -79,5 +93,10 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction'
     ),
+    "MPL-2.0": (
+        "Licensed under the {Mozilla Public} License {2.0}",
+        "Licensed under the {Mozilla Public} License, version {2.0}",
+        "{SPDX-License-Identifier: MPL-2.0}",
+    ),
     "MPL-2.0 notice": "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}",
 }

@@ -10,6 +10,7 @@ of it is there. Words that tell a license from its relatives, such as its versio
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -65,15 +66,13 @@ class LicenseIndex:
         self.maybe = np.zeros(1 << 16, dtype=bool)
         self.maybe[self.prints & np.uint64(0xFFFF)] = True
 
-    def starts(self, words: np.ndarray) -> dict[int, list[int]]:
-        """Per template, the places where a copy of it may begin, at least a band apart."""
-        grams, found = _grams(words), defaultdict(list)
+    def starts(self, words: np.ndarray) -> dict[int, dict[int, None]]:
+        """Per template, the places where a copy of it may begin."""
+        grams, found = _grams(words), defaultdict(dict)
         near = np.flatnonzero(self.maybe[grams & np.uint64(0xFFFF)])
         for at in near[np.isin(grams[near], self.prints)]:
             for template, own in self.places[int(grams[at])]:
-                begin = int(at) - own
-                if not any(abs(begin - b) <= BAND for b in found[template][-4:]):
-                    found[template].append(begin)
+                found[template][int(at) - own] = None
         return found
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -86,8 +85,13 @@ class LicenseIndex:
 
 def align(template: np.ndarray, words: np.ndarray, begin: int, deciding: np.ndarray, tied: np.ndarray) -> tuple[int, int, int]:
     """The most template words found in order within a band around ``begin``, and the first and
-    last place they take; of equal ones the shortest stretch. No ``deciding`` word may be missing,
-    and none may come between a ``tied`` one and the next; otherwise the count is negative."""
+    last place they take; of equal ones the shortest stretch, then the nearest to ``begin``. No
+    ``deciding`` word may be missing, and none may come between a ``tied`` one and the next;
+    otherwise the count is negative."""
+    def worth(found: tuple[int, int, int]) -> tuple[int, int, int]:
+        n, length, last = found
+        return n, -length, -abs(last - length + 1 - begin)
+
     nothing, failed = (0, 0, 0), (-len(template) - 1, 0, 0)
     row = [nothing] * (2 * BAND + 1)
     for i in range(len(template)):
@@ -102,9 +106,9 @@ def align(template: np.ndarray, words: np.ndarray, begin: int, deciding: np.ndar
                 n, length, _ = row[d]
                 first = at if n == 0 else row[d][2] - length + 1
                 options.append((n + 1, at - first + 1, at))
-            new.append(max(options, key=lambda o: (o[0], -o[1])))
+            new.append(max(options, key=worth))
         row = new
-    n, length, last = max(row, key=lambda o: (o[0], -o[1]))
+    n, length, last = max(row, key=worth)
     return n, last - length + 1, last
 
 
@@ -117,12 +121,14 @@ def _scan(templates: Templates, coverage: float):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 words, spans = word_hashes(data, ALPHANUMERIC)
                 found = list(index.matches(words))
-                taken: list[tuple[int, int]] = []
+                chars = np.cumsum((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80) if found else None
+                taken: list[tuple[int, int]] = []  # disjoint, in order
                 for n, first, last, t in sorted(found, key=lambda f: (-f[0], -f[0] / len(index.words[f[3]]), f[1], f[3])):
-                    if n >= coverage * len(index.words[t]) and all(last < a or b < first for a, b in taken):
-                        taken.append((first, last))
-                        start = len(data[: spans[0, first]].decode("utf-8", "surrogatepass"))
-                        end = start + len(data[spans[0, first] : spans[1, last]].decode("utf-8", "surrogatepass"))
+                    at = bisect_left(taken, (first, last))
+                    free = (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or last < taken[at][0])
+                    if n >= coverage * len(index.words[t]) and free:
+                        taken.insert(at, (first, last))
+                        start, end = int(chars[spans[0, first]]) - 1, int(chars[spans[1, last] - 1])
                         out.append((doc, index.names[t], start, end, n, n / len(index.words[t])))
             yield pd.DataFrame(out, columns=["doc_id", "license", "start", "end", "matched_words", "coverage"])
 

@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label`` at most, drawn by a hash of ``key``, so
-    the same rows are drawn on every run. Rows without a label are left out."""
+def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """At most ``per_label`` different rows of each value of ``label``, the same ones on every run.
+
+    Rows are drawn by a hash of all their columns, and equal rows count once, so neither a missing
+    nor a repeated id draws more. The expected number stays four standard deviations below
+    ``per_label``. Rows without a label are left out."""
     known = rows.where(F.col(label).isNotNull())
     counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
     if not counts:
         return known
-    share = F.element_at(F.create_map(*[F.lit(x) for value, n in counts.items() for x in (value, per_label / n)]), F.col(label))
-    return known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
+    shares = {value: 1.0 if n <= per_label else (per_label - 4 * per_label**0.5) / n for value, n in counts.items()}
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col(label))
+    return known.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) < share * (1 << 40)).dropDuplicates()
 
 
 def _descend(gradient, size: int, smoothness: float, steps: int) -> np.ndarray:

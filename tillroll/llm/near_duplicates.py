@@ -144,8 +144,11 @@ def one_of_each(documents: DataFrame, **options) -> DataFrame:
     It is the one with the smallest ``doc_id``. Ids may repeat or be NULL: every row is told from
     the others by a number of its own.
     """
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    grouped = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = grouped.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    row = "_row"
+    while row in documents.columns:
+        row += "_"
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    grouped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), **options).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = grouped.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").drop(row)

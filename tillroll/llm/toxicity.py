@@ -91,9 +91,10 @@ def _best_threshold(probability: np.ndarray, positive: np.ndarray) -> float:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel | None:
     """Fit on a bounded sample of ``documents`` (``doc_id``, ``text``) with ``labels`` (``doc_id``,
     ``toxic`` 0 or 1). None if the labels do not hold both classes."""
-    drawn = labelled_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", "toxic", per_class)
+    drawn = labelled_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "toxic", per_class)
     # the sample holds about two classes of per_class ids whatever the corpus, so texts stay where they are
-    sample = stored(documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
+    found = stored(documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "toxicity-sample")
+    sample = labelled_sample(found, "toxic", per_class)  # many documents may share an id
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
