@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows
 from tillroll.operators.enrich import sales_enriched
 from tillroll.operators.cleaning import CLEANERS, clean_order_lines
+from tillroll.operators.joins import BROADCAST_BYTES_KEY
 from tillroll.plans import cleaning, maintenance, refresh, views
 from tillroll.plans.context import RetailTables
 from tillroll.schemas import RAW_SCHEMAS, STORED_NAMES
@@ -29,7 +30,11 @@ def _split_lines(spark, source, folder, parts=3):
     return paths
 
 
-def test_monthly_stream_resumes_without_loss_or_double_count(spark, sf0001, scratch):
+@pytest.mark.parametrize("largest_broadcast", [None, "1"])
+def test_monthly_stream_resumes_without_loss_or_double_count(spark, sf0001, scratch, largest_broadcast):
+    """Also when products and stores are too large to be broadcast."""
+    if largest_broadcast:
+        spark.conf.set(BROADCAST_BYTES_KEY, largest_broadcast)
     t = RetailTables(spark, sf0001)
     incoming = os.path.join(scratch, "incoming")
     staged = _split_lines(spark, sf0001, os.path.join(scratch, "staged"))
@@ -42,6 +47,7 @@ def test_monthly_stream_resumes_without_loss_or_double_count(spark, sf0001, scra
         # A new query on the same checkpoint each time: a restart after every arrival.
         lines = monthly_revenue.read_line_stream(spark, incoming)
         monthly_revenue.start_monthly_revenue(lines, t.products, t.stores, table, ckpt).awaitTermination()
+    spark.conf.unset(BROADCAST_BYTES_KEY)
     got = monthly_revenue.read_monthly_revenue(spark, table)
     expected = views.monthly_revenue_trend(spark, sf0001).select("month_start", "revenue_usd")
     counts = t.enriched.groupBy(F.trunc("order_date", "month").alias("month_start")).count()

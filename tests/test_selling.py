@@ -7,13 +7,15 @@ import pytest
 from tests.conftest import assert_same_rows, duck_columns, duck_rows
 from tillroll.operators import dashboard_sql, selling_sql, views_sql
 from tillroll.operators.changes import load_changes
-from tillroll.operators.selling import customer_value_scores
+from tillroll.operators.selling import customer_value_scores, product_revenue_classes
 from tillroll.plans import dashboard, reports
 
 REPORTS = {
     "customer_value_scores": (dashboard.customer_value_scores, selling_sql.CUSTOMER_VALUE_SCORES_SQL),
     "products_bought_together": (dashboard.products_bought_together, selling_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "order_value_local": (dashboard.order_value_local, selling_sql.ORDER_VALUE_LOCAL_SQL),
+    "product_revenue_classes": (dashboard.product_revenue_classes, selling_sql.PRODUCT_REVENUE_CLASSES_SQL),
+    "delivery_promise_breaches": (dashboard.delivery_promise_breaches, selling_sql.DELIVERY_PROMISE_BREACHES_SQL),
     "revenue_any_drilldown": (dashboard.revenue_any_drilldown, dashboard_sql.REVENUE_ANY_DRILLDOWN_SQL),
     "revenue_double_counting": (reports.revenue_double_counting, views_sql.REVENUE_DOUBLE_COUNTING_SQL),
 }
@@ -50,3 +52,15 @@ def test_load_changes(spark):
     assert changes(earlier, later) == {2: ("removed", []), 3: ("changed", ["a"]), 4: ("changed", []), 5: ("added", [])}
     assert changes(later, earlier)[2] == ("added", [])
     assert changes(later, later) == {}
+
+
+def test_revenue_classes_cross_their_limits_and_tie(spark):
+    """Of 100 in all: the product that crosses 80 is still in A, and equal revenues share a class."""
+    rows = [("a", 50, 1), ("b", 25, 1), ("c", 5, 2), ("d", 5, 1), ("e", 5, 1), ("f", 5, 1), ("g", None, 3), (None, 0, 1)]
+    se = spark.createDataFrame(rows, "product_name string, price int, quantity int").selectExpr("*", "CAST(price AS DECIMAL(12,2)) AS unit_price_usd")
+    got = {r["product_name"]: (int(r["revenue_usd"]), int(r["cumulative_pct"]), r["revenue_class"]) for r in product_revenue_classes(se).collect()}
+    assert got == {
+        "a": (50, 50, "A"), "b": (25, 75, "A"), "c": (10, 85, "A"), "d": (5, 100, "B"), "e": (5, 100, "B"), "f": (5, 100, "B"), "g": (0, 100, "C"), None: (0, 100, "C"),
+    }
+    nothing = product_revenue_classes(se.where("price = 0 OR price IS NULL")).collect()
+    assert {r["cumulative_pct"] for r in nothing} == {None} and len(nothing) == 2

@@ -47,9 +47,14 @@ def sized_broadcast(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
 
 
 def join_dimension(lines: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``lines`` joined to ``dimension`` by ``key`` (``inner`` or ``left``), busy keys never shuffled."""
+    """``lines`` joined to ``dimension`` by ``key`` (``inner`` or ``left``), busy keys never shuffled.
+
+    A stream's keys cannot be counted ahead, so its lines meet a large dimension in a plain join;
+    each batch is small."""
     if size_in_bytes(dimension) <= broadcast_limit(dimension):
         return lines.join(F.broadcast(dimension), key, how)
+    if lines.isStreaming:
+        return lines.join(dimension, key, how)
     counts = lines.where(F.col(key).isNotNull()).groupBy(key).count()
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     busy = F.col(key).isin([r[key] for r in counts.where(F.col("count") > BUSY_SHARE * total).collect()])

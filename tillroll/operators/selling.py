@@ -13,6 +13,7 @@ from tillroll.functions.exact import money_units, round_money, round_ratio
 from tillroll.operators.enrich import revenue
 from tillroll.operators.joins import sized_broadcast
 from tillroll.operators.profile import order_statistics
+from tillroll.operators.ranges import with_running_total
 from tillroll.operators.views import RATE_SCALE
 from tillroll.sources.store import run_folder
 
@@ -123,3 +124,43 @@ def order_value_local(se: DataFrame, sales: DataFrame, rates: DataFrame) -> Data
         round_ratio(units, n * scale, 6).alias("rate"),
         round_ratio((money_units(F.col("revenue")) * units).cast("decimal(38,0)"), n * (100 * scale)).alias("revenue_local"),
     )
+
+
+def product_revenue_classes(se: DataFrame, first_pct: int = 80, second_pct: int = 95) -> DataFrame:
+    """Products in three classes: A brings the first ``first_pct`` % of revenue, B what follows up to
+    ``second_pct`` %, C the rest; with the revenue share of all that earn at least as much.
+
+    Products are told apart by name. Those with equal revenue share a class, so revenues are summed
+    per distinct value first, and the running total over those values spans many tasks.
+    """
+    products = se.groupBy("product_name").agg(F.coalesce(F.sum(revenue()), F.lit(0)).alias("revenue"))
+    levels = products.groupBy("revenue").agg(F.sum("revenue").alias("together"))
+    reached = with_running_total(levels, F.col("revenue").desc(), "together", "reached")
+    total = reached.agg(F.sum("together")).scalar()
+    before = F.col("reached") - F.col("together")
+    below = lambda pct: before * 100 < total * pct
+    return products.join(reached, "revenue").select(
+        "product_name",
+        round_money(F.col("revenue")).alias("revenue_usd"),
+        round_ratio(money_units(F.col("reached")) * 100, money_units(total)).alias("cumulative_pct"),
+        F.when(below(first_pct), "A").when(below(second_pct), "B").otherwise("C").alias("revenue_class"),
+    )
+
+
+def delivery_promise_breaches(se: DataFrame, customers: DataFrame, promised_days: int = 7) -> DataFrame:
+    """Delivered orders per sales channel and buyer's country, and those of them that took longer than
+    ``promised_days``.
+
+    An order counts once however many lines it has, so lines are first reduced to orders, before
+    they meet the customer table. Buyers without a customer row have no country.
+    """
+    channel = F.when(F.col("state") == "Online", "Online").otherwise("Physical")
+    late = F.max((F.col("delivery_days") > promised_days).cast("int")).alias("late")
+    orders = se.where("delivery_days IS NOT NULL").groupBy(channel.alias("channel"), "customer_key", "order_number").agg(late)
+    placed = orders.join(customers.select("customer_key", "country").distinct(), "customer_key", "left")
+    # an order number may belong to several customers
+    once = placed.groupBy("channel", "country", "order_number").agg(F.max("late").alias("late"))
+    delivered, breaches = F.count("order_number"), F.sum(F.when(F.col("order_number").isNotNull(), F.col("late")).otherwise(0))
+    return once.groupBy("channel", "country").agg(
+        delivered.alias("delivered_orders"), breaches.alias("late_orders"), round_ratio(breaches * 100, delivered).alias("late_pct")
+    )

@@ -34,3 +34,22 @@ SELECT order_number, order_date, currency_code, """ + m2("r") + """ AS revenue_u
        """ + ratio(cents("r") + " * fu", "n * 1000000000000") + """ AS revenue_local
 FROM o ASOF LEFT JOIN d ON o.currency_code = d.currency AND o.order_date >= d.rate_date
 """)
+
+PRODUCT_REVENUE_CLASSES_SQL = with_clean("""
+p AS (SELECT product_name, coalesce(sum(rev), 0) AS r FROM se GROUP BY 1),
+c AS (SELECT product_name, r, sum(r) OVER (ORDER BY r DESC RANGE UNBOUNDED PRECEDING) AS upto,
+             sum(r) OVER (ORDER BY r DESC RANGE UNBOUNDED PRECEDING) - sum(r) OVER (PARTITION BY r) AS above, sum(r) OVER () AS total
+      FROM p)
+SELECT product_name, """ + m2("r") + """ AS revenue_usd, """ + ratio(cents("upto") + " * 100", cents("total")) + """ AS cumulative_pct,
+       CASE WHEN above * 100 < total * 80 THEN 'A' WHEN above * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM c
+""")
+
+DELIVERY_PROMISE_BREACHES_SQL = with_clean("""
+d AS (SELECT CASE WHEN se.state = 'Online' THEN 'Online' ELSE 'Physical' END AS channel, c.country, order_number, delivery_days > 7 AS late
+      FROM se LEFT JOIN clean_customers c ON c.customer_key = se.customer_key WHERE delivery_days IS NOT NULL),
+n AS (SELECT channel, country, count(DISTINCT order_number) AS delivered_orders,
+             count(DISTINCT CASE WHEN late THEN order_number END) AS late_orders
+      FROM d GROUP BY 1, 2)
+SELECT *, """ + ratio("late_orders * 100", "delivered_orders") + """ AS late_pct FROM n
+""")

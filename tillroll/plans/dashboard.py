@@ -90,3 +90,14 @@ def order_value_local(spark: SparkSession, source_dir: str) -> DataFrame:
     """Value of each order in the currency the buyer paid, at the latest rate known that day."""
     t = RetailTables(spark, source_dir)
     return selling.order_value_local(t.enriched, t.sales, t.rates)
+
+
+def product_revenue_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that bring the first 80 % of revenue, the next 15 % and the rest."""
+    return selling.product_revenue_classes(RetailTables(spark, source_dir).enriched)
+
+
+def delivery_promise_breaches(spark: SparkSession, source_dir: str, promised_days: int = 7) -> DataFrame:
+    """Orders delivered later than promised, per sales channel and buyer's country."""
+    t = RetailTables(spark, source_dir)
+    return selling.delivery_promise_breaches(t.enriched, t.customers, promised_days)

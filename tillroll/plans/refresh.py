@@ -13,7 +13,8 @@ from tillroll.operators.enrich import sales_enriched
 from tillroll.plans.cleaning import in_parallel, load_retail_tables as load_tables
 from tillroll.plans.context import RetailTables
 from tillroll.schemas import CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
-from tillroll.sources.sinks import write_clustered_rates, write_clustered_sales as write_sales_layout
+from tillroll.sources.layout import files_per_lookup, write_lookup_layout as write_curve_layout
+from tillroll.sources.sinks import ROWS_PER_FILE, write_clustered_rates, write_clustered_sales as write_sales_layout
 from tillroll.sources.store import read_table, run_folder, table_location, write_table
 
 # View names and how each is computed from (enriched lines, cleaned tables by raw name).
@@ -75,6 +76,14 @@ def write_clustered_sales(spark: SparkSession, source_dir: str, target_dir: str
     )
 
 
+def write_lookup_layout(spark: SparkSession, source_dir: str, target_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Store cleaned sales so that lookups by date, store, product and customer all skip most files;
+    for each of them, the files there are and the files a lookup reads on average."""
+    target = target_dir or run_folder(spark, "write_lookup_layout")
+    path = write_curve_layout(RetailTables(spark, source_dir).sales, table_location(target, "sales"), rows_per_file=rows_per_file)
+    return files_per_lookup(spark.read.parquet(path))
+
+
 def nightly_refresh(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: dt.date | str | None = None
 ) -> DataFrame:

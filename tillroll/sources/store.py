@@ -73,3 +73,11 @@ def load_tables(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
     from tillroll.schemas import RAW_TABLES, STORED_NAMES
 
     return {name: read_table(spark, target_dir, STORED_NAMES[name]) for name in RAW_TABLES}
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new run folder of ``job`` and read back, so that what follows neither
+    repeats its work nor depends on a lost executor."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
