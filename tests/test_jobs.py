@@ -14,7 +14,10 @@ from tillroll.operators.joins import BROADCAST_BYTES_KEY
 from tillroll.plans import cleaning, maintenance, refresh, views
 from tillroll.plans.context import RetailTables
 from tillroll.schemas import RAW_SCHEMAS, STORED_NAMES
+from tillroll.sources import publish
 from tillroll.sources.csv import read_csv, read_customers_csv, read_sales_csv
+from tillroll.sources.files import move
+from tillroll.sources.store import load_tables
 from tillroll.sources.tables import read_raw_table
 from tillroll.streaming import dedup, monthly_revenue
 
@@ -173,6 +176,28 @@ def test_load_rerun_gives_same_tables_and_checks(spark, odd, scratch):
     assert checks[("order_lines", "duplicate_keys")] > 0 and checks[("stores", "duplicate_rows")] >= 1
 
 
+@pytest.mark.parametrize("moves", [0, 1, 4, 9])
+def test_a_load_stopped_while_publishing_leaves_one_set_of_tables(spark, odd, sf0001, scratch, monkeypatch, moves):
+    """Stopped after some renames, readers see only new tables, and the next load finishes the rest."""
+    target, done = os.path.join(scratch, "tables"), []
+    cleaning.load_retail_tables(spark, odd, target)
+
+    def stop(*args):
+        done.append(args)
+        if len(done) > moves:
+            raise KeyboardInterrupt
+        move(*args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "move", stop)
+        with pytest.raises(KeyboardInterrupt):
+            cleaning.load_retail_tables(spark, sf0001, target)
+    seen = {name: df.count() for name, df in load_tables(spark, target).items()}
+    assert seen == {name: read_raw_table(spark, sf0001, name).count() for name in seen}
+    publish.finish_publishing(spark, target)
+    assert seen == {name: spark.read.parquet(os.path.join(target, STORED_NAMES[name])).count() for name in seen}
+
+
 def test_load_fails_before_writing_on_bad_dates(spark, scratch):
     bad = os.path.join(scratch, "bad")
     good = os.environ["TEST_DATA_DIR"] + "/sf0.001"

@@ -1,8 +1,8 @@
 """Cleaning jobs: read a raw table, check and audit it, store the typed table, return it.
 
 Each job parses its raw tables once, into a new folder, so unparseable required dates or money
-fail it while the earlier tables still stand. Only complete tables replace those in the target
-folder. Audits run over the stored tables, and their results are stored beside them.
+fail it while the earlier tables still stand. Audits run over what was written, and their results
+are stored beside it. Then all of it replaces the tables in the target folder together.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tillroll.operators.cleaning import CLEANERS
 from tillroll.operators.quarantine import line_problems
 from tillroll.schemas import AUDITED_KEYS, CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
 from tillroll.sources.csv import read_raw_csv
-from tillroll.sources.files import remove_own_folder
+from tillroll.sources.publish import publishing
 from tillroll.sources.store import load_tables, read_table, run_folder, write_table, write_tables
 from tillroll.sources.tables import read_raw_table
 
@@ -43,19 +43,9 @@ def in_parallel(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
         return {name: f.result() for name, f in futures.items()}
 
 
-def store_once(spark: SparkSession, tables: Mapping[str, DataFrame], target_dir: str | None, job: str) -> str:
-    """Store cleaned ``tables`` and return their folder: ``target_dir``, or a new one without it.
-
-    With a target, the tables are first computed into a folder of their own and then copied, so
-    a failed computation leaves the earlier tables as they were.
-    """
-    fresh = run_folder(spark, job)
-    in_parallel({name: (lambda n=name, df=df: write_tables({n: df}, fresh)) for name, df in tables.items()})
-    if target_dir is None:
-        return fresh
-    in_parallel({n: (lambda n=n: write_tables({n: read_table(spark, fresh, STORED_NAMES[n])}, target_dir)) for n in tables})
-    remove_own_folder(spark, fresh)
-    return target_dir
+def store_clean(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write cleaned ``tables`` to ``folder``, side by side."""
+    in_parallel({name: (lambda n=name, df=df: write_tables({n: df}, folder)) for name, df in tables.items()})
 
 
 def table_report(df: DataFrame) -> dict[str, int]:
@@ -69,12 +59,13 @@ def _clean_and_store(spark: SparkSession, source_dir: str, name: str, target_dir
 
     The checks hold the row count, the NULLs of each column and every audit of the table."""
     clean = CLEANERS[name](read_raw_table(spark, source_dir, name))
-    target = store_once(spark, {name: clean}, target_dir, f"clean_{name}")
-    stored = read_table(spark, target, STORED_NAMES[name])
-    facts = spark.createDataFrame(list(table_report(stored).items()), "check_name string, violations bigint")
-    audits = _table_audits(name, stored, as_of).select("check_name", F.col("violations").cast("long").alias("violations"))
-    write_table(facts.unionByName(audits), target, f"{STORED_NAMES[name]}_checks")
-    return stored
+    with publishing(spark, target_dir, f"clean_{name}") as folder:
+        store_clean({name: clean}, folder)
+        stored = read_table(spark, folder, STORED_NAMES[name])
+        facts = spark.createDataFrame(list(table_report(stored).items()), "check_name string, violations bigint")
+        audits = _table_audits(name, stored, as_of).select("check_name", F.col("violations").cast("long").alias("violations"))
+        write_table(facts.unionByName(audits), folder, f"{STORED_NAMES[name]}_checks")
+    return read_table(spark, target_dir or folder, STORED_NAMES[name])
 
 
 def clean_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -175,10 +166,11 @@ def load_retail_tables(
     returned DataFrame does not re-read the raw files.
     """
     clean = {name: CLEANERS[name](read_raw_table(spark, source_dir, name)) for name in RAW_TABLES}
-    target = store_once(spark, clean, target_dir, "load_retail_tables")
-    rows = quality_check_rows(load_tables(spark, target), as_of)
-    write_table(spark.createDataFrame(rows, "table_name string, check_name string, violations bigint"), target, "quality_checks")
-    return read_table(spark, target, "quality_checks")
+    with publishing(spark, target_dir, "load_retail_tables") as folder:
+        store_clean(clean, folder)
+        rows = quality_check_rows(load_tables(spark, folder), as_of)
+        write_table(spark.createDataFrame(rows, "table_name string, check_name string, violations bigint"), folder, "quality_checks")
+    return read_table(spark, target_dir or folder, "quality_checks")
 
 
 def load_retail_csv(
@@ -205,11 +197,12 @@ def load_retail_csv(
         )
         for name in RAW_TABLES
     }
-    target = store_once(spark, clean, target_dir, "load_retail_csv")
-    stored = load_tables(spark, target)
-    rows = [*quality_check_rows(stored, as_of), *[(name, "rows_stored", df.count()) for name, df in stored.items()]]
-    write_table(spark.createDataFrame(rows, "table_name string, check_name string, result bigint"), target, "quality_checks")
-    return read_table(spark, target, "quality_checks")
+    with publishing(spark, target_dir, "load_retail_csv") as folder:
+        store_clean(clean, folder)
+        stored = load_tables(spark, folder)
+        rows = [*quality_check_rows(stored, as_of), *[(name, "rows_stored", df.count()) for name, df in stored.items()]]
+        write_table(spark.createDataFrame(rows, "table_name string, check_name string, result bigint"), folder, "quality_checks")
+    return read_table(spark, target_dir or folder, "quality_checks")
 
 
 def quarantine_order_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

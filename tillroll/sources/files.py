@@ -69,6 +69,19 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(os.path.join(_local(path), name) for name in os.listdir(_local(path)))
 
 
+def move(spark: SparkSession, source: str, to: str) -> None:
+    """Rename a file or folder, creating the folder that it goes to."""
+    hpath, fs = _hadoop(spark, source)
+    if fs is None:
+        os.makedirs(os.path.dirname(_local(to)), exist_ok=True)
+        os.rename(_local(source), _local(to))
+        return
+    target, _ = _hadoop(spark, to)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(hpath, target):
+        raise OSError(f"cannot rename {source} to {to}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create the empty file ``path``."""
     hpath, fs = _hadoop(spark, path)

@@ -1,7 +1,7 @@
 """Where jobs store tables, and how.
 
-Stored tables are Parquet folders replaced as a whole on each run (Spark's overwrite), so a
-rerun leaves the same contents. Jobs take an explicit target folder; without one they use
+Stored tables are Parquet folders replaced as a whole on each run, so a rerun leaves the same
+contents. Jobs take an explicit target folder; without one they use
 a fresh run folder under the session's shared checkpoint location (``spark.checkpoint.dir``),
 which on a cluster is the shared file system every executor can reach.
 """
@@ -14,6 +14,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.files import children, exists
+
+# Marks a folder of new tables as complete.
+READY = "_READY"
 OUTPUT_DIR_KEY = "spark.tillroll.outputDir"
 
 
@@ -56,7 +60,16 @@ def write_table(df: DataFrame, target_dir: str, name: str, partition_by: list[st
     return path
 
 
+def incoming(target_dir: str) -> str:
+    """Where tables wait that replace those of ``target_dir`` together."""
+    return f"{target_dir.rstrip('/')}.incoming"
+
+
 def read_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``target_dir``, or the complete new one that is about to replace it."""
+    for folder in children(spark, incoming(target_dir)):
+        if exists(spark, f"{folder}/{READY}") and exists(spark, f"{folder}/{name}"):
+            return spark.read.parquet(f"{folder}/{name}")
     return spark.read.parquet(table_location(target_dir, name))
 
 
