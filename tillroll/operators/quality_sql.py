@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.operators.sql_text import with_clean
+from tillroll.operators.sql_text import ratio, with_clean
 
 _CUSTOMER_COLS = "customer_key, gender, name, city, state_code, state, zip_code, country, continent, birthday"
 
@@ -133,3 +133,22 @@ DESCRIBE_ORDER_LINES_SQL = "\nUNION ALL\n".join(
 )
 
 DISTINCT_CLEAN_ORDER_LINES_SQL = with_clean("SELECT DISTINCT * FROM clean_lines")
+
+SALES_VALUE_DRIFT_SQL = with_clean("""
+v AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, unnest(['line_item', 'customer_key', 'store_key', 'product_key',
+             'quantity', 'currency_code', 'delivery_time']) AS column_name, unnest([line_item::VARCHAR, customer_key::VARCHAR,
+             store_key::VARCHAR, product_key::VARCHAR, quantity::VARCHAR, currency_code, delivery_time::VARCHAR]) AS value
+      FROM clean_lines WHERE order_date IS NOT NULL),
+m AS (SELECT month_start, lag(month_start) OVER (ORDER BY month_start) AS last_month, n
+      FROM (SELECT month_start, count(*) / 7 AS n FROM v GROUP BY 1)),
+c AS (SELECT month_start, column_name, value, count(*) / any_value(n) AS share, count(*) AS k,
+             min(month_start) OVER (PARTITION BY column_name, value) AS first_month
+      FROM v JOIN m USING (month_start) GROUP BY 1, 2, 3),
+d AS (SELECT month_start, column_name, value, share, 0 AS before FROM c
+      UNION ALL SELECT m.month_start, column_name, value, 0, share FROM c JOIN m ON m.last_month = c.month_start),
+s AS (SELECT month_start, column_name, sum(diff) / 2 AS drift
+      FROM (SELECT month_start, column_name, value, abs(sum(share) - sum(before)) AS diff FROM d GROUP BY 1, 2, 3) GROUP BY 1, 2),
+w AS (SELECT month_start, column_name, sum(CASE WHEN month_start = first_month THEN k ELSE 0 END) AS fresh FROM c GROUP BY 1, 2)
+SELECT month_start, column_name, drift, """ + ratio("fresh * 100", "n") + """ AS new_value_pct
+FROM s JOIN w USING (month_start, column_name) JOIN m USING (month_start) WHERE last_month IS NOT NULL
+""")

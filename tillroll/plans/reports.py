@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
+from tillroll.functions.exact import round_money
 from tillroll.operators import approx, reconcile
+from tillroll.operators.drift import value_drift
+from tillroll.operators.forecast import category_revenue_forecast as forecast_categories
+from tillroll.operators.views import category_monthly_revenue
 from tillroll.plans.context import RetailTables
 
+DRIFT_COLUMNS = ("line_item", "customer_key", "store_key", "product_key", "quantity", "currency_code", "delivery_time")
+
 
 def unmatched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales lines that drop out of the enriched view, by reason, with the revenue they carry."""
@@ -40,3 +48,16 @@ def revenue_double_counting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reported revenue per month against revenue with every distinct line counted once."""
     t = RetailTables(spark, source_dir)
     return reconcile.revenue_double_counting(t.sales, t.products, t.stores)
+
+
+def sales_value_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each sales column's values moved from one order month to the next, and how many are new."""
+    sales = RetailTables(spark, source_dir).sales
+    return value_drift(sales, month_start(F.col("order_date")), DRIFT_COLUMNS).withColumnRenamed("load", "month_start")
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each product category in the past twelve months and the next, with its forecast."""
+    t = RetailTables(spark, source_dir)
+    monthly = category_monthly_revenue(t.enriched, t.products)
+    return forecast_categories(monthly.select("category", "month_start", round_money(F.col("revenue")).alias("revenue_usd")))
