@@ -12,6 +12,8 @@ from tests.conftest import assert_same_rows, duck_columns, duck_rows
 from tillroll.operators.drift import value_drift
 from tillroll.operators.forecast import category_revenue_forecast, next_year
 from tillroll.operators.quality_sql import SALES_VALUE_DRIFT_SQL
+from tillroll.operators.sketches import append_daily_buyers, buyers_between, rolling_buyers
+from tillroll.operators.sql_text import with_clean
 from tillroll.plans import reports, views
 
 
@@ -60,3 +62,24 @@ def test_forecast_of_short_and_empty_histories(spark):
     after = {r["category"]: float(r["forecast_usd"]) for r in rows if r["month_start"] == dt.date(2021, 1, 1)}
     assert len(rows) == 48 and after == {"a": 6.0, None: 0.0}
     assert category_revenue_forecast(monthly.limit(0)).count() == 0
+
+
+def test_buyers_of_any_span_from_daily_sketches(spark, scratch):
+    """Days 1, 2 and 10: one customer buys on all of them. Sketches of few customers are exact."""
+    rows = [(1, 7), (1, 8), (2, 7), (10, 7), (10, 9), (10, None), (None, 5)]
+    lines = spark.createDataFrame(rows, "day int, customer_key long").withColumn("order_date", F.make_date(F.lit(2020), F.lit(3), "day"))
+    path = f"{scratch}/daily"
+    append_daily_buyers(lines, path)
+    append_daily_buyers(lines.where("day < 3"), path)  # the same lines again
+    assert [buyers_between(spark, path, f"2020-03-{a}", f"2020-03-{b}") for a, b in (("01", "02"), ("02", "09"), ("02", "10"), ("03", "09"))] == [2, 1, 2, 0]
+    got = {r["order_date"].day: r["active_customers_est"] for r in rolling_buyers(spark.read.parquet(path), days=9).collect()}
+    assert got == {1: 2, 2: 2, 10: 2}
+
+
+def test_rolling_active_customers_are_near_the_exact_count(spark, sf001):
+    exact = dict(duck_rows(sf001, with_clean("""
+        d AS (SELECT DISTINCT order_date, customer_key FROM se WHERE customer_key IS NOT NULL)
+        SELECT a.order_date, count(DISTINCT b.customer_key) FROM (SELECT DISTINCT order_date FROM d) a
+        JOIN d b ON b.order_date BETWEEN a.order_date - 27 AND a.order_date GROUP BY 1""")))
+    got = {r["order_date"]: r["active_customers_est"] for r in reports.rolling_active_customers(spark, sf001).collect()}
+    assert set(got) == set(exact) and all(abs(got[d] - n) <= 1 + 0.05 * n for d, n in exact.items())

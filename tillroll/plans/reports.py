@@ -10,8 +10,10 @@ from tillroll.functions.exact import round_money
 from tillroll.operators import approx, reconcile
 from tillroll.operators.drift import value_drift
 from tillroll.operators.forecast import category_revenue_forecast as forecast_categories
+from tillroll.operators.sketches import append_daily_buyers, rolling_buyers
 from tillroll.operators.views import category_monthly_revenue
 from tillroll.plans.context import RetailTables
+from tillroll.sources.store import run_folder, table_location
 
 DRIFT_COLUMNS = ("line_item", "customer_key", "store_key", "product_key", "quantity", "currency_code", "delivery_time")
 
@@ -61,3 +63,10 @@ def category_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame
     t = RetailTables(spark, source_dir)
     monthly = category_monthly_revenue(t.enriched, t.products)
     return forecast_categories(monthly.select("category", "month_start", round_money(F.col("revenue")).alias("revenue_usd")))
+
+
+def rolling_active_customers(spark: SparkSession, source_dir: str, target_dir: str | None = None, days: int = 28) -> DataFrame:
+    """Store a sketch of each day's buyers, and return the estimated distinct buyers of every ``days`` days."""
+    path = table_location(target_dir or run_folder(spark, "rolling_active_customers"), "daily_buyers")
+    append_daily_buyers(RetailTables(spark, source_dir).enriched, path)
+    return rolling_buyers(spark.read.parquet(path), days)
