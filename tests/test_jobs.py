@@ -283,6 +283,23 @@ def test_csv_files_are_matched_by_title_or_refused(spark, scratch):
         read_sales_csv(spark, scratch)
 
 
+def test_titles_of_many_files_are_read_in_one_job(spark, scratch):
+    """Two orders of titles in 40 files: as many jobs as for 4 of them. An empty file has no titles."""
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for n in (4, 40):
+        folder = os.path.join(scratch, str(n))
+        os.makedirs(folder)
+        for i in range(n):
+            _file(folder, f"{i}.csv", "\nname,zip\nx,1\n" if i % 2 else "zip,name\n1,x\n")
+        _file(folder, "none.csv", "")
+        spark.sparkContext.setJobGroup(f"titles-{n}", "")
+        rows = read_csv(spark, folder)
+        jobs.append(len(tracker.getJobIdsForGroup(f"titles-{n}")))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert {tuple(r) for r in rows.select("name", "zip").collect()} == {("x", "1")} and rows.count() == n
+    assert 0 < jobs[0] == jobs[1]
+
+
 def test_quoted_line_breaks(spark, scratch):
     _file(scratch, "a.csv", 'name,zip\n"first\nsecond",01\n')
     assert [tuple(r) for r in read_csv(spark, scratch, line_breaks=True).collect()] == [("first\nsecond", "01")]

@@ -9,12 +9,12 @@ quote, and surrounding spaces are kept.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.dates import DATE_FORMATS
 from tillroll.functions.missing import MISSING_MARKERS, marker_sql, null_missing_markers, quote_name
@@ -36,15 +36,34 @@ def _options(encoding: str, line_breaks: bool) -> dict[str, str]:
     return {**CSV_OPTIONS, "encoding": encoding, "multiLine": str(line_breaks).lower()}
 
 
+def _first_line(rows: Iterator[Row]) -> Iterator[tuple[str, str]]:
+    """The file and first line of a stretch of text, if it begins a file."""
+    for row in rows:
+        if row.begin == 0:
+            yield row.file, row.line
+        return
+
+
+def _first_lines(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` by their first line (as hexadecimal digits), read in one job however many
+    files there are. No stretch of text is read further than its first lines."""
+    apart = spark.newSession()
+    # so that no two stretches share a task, which would have to read the first to its end
+    apart.conf.set("spark.sql.files.openCostInBytes", apart.conf.get("spark.sql.files.maxPartitionBytes"))
+    lines = apart.read.text(path).where("trim(value) <> ''").select(
+        F.input_file_name().alias("file"), F.col("_metadata.file_block_start").alias("begin"), F.hex(F.col("value").cast("binary")).alias("line")
+    )
+    groups = defaultdict(list)
+    for file, line in sorted(lines.rdd.mapPartitions(_first_line).collect()):
+        groups[line].append(unquote(file))
+    return groups
+
+
 def _files_by_titles(spark: SparkSession, path: str, encoding: str) -> dict[tuple[str, ...], list[str]]:
     """The files under ``path``, grouped by their header line; files without one are left out."""
-    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        titles = pool.map(lambda f: tuple(spark.read.options(**_options(encoding, False)).csv(f).columns), files)
-        groups = defaultdict(list)
-        for file, found in zip(files, titles):
-            if found:
-                groups[found].append(file)
+    groups = defaultdict(list)
+    for files in _first_lines(spark, path).values():
+        groups[tuple(spark.read.options(**_options(encoding, False)).csv(files[0]).columns)] += files
     return dict(groups)
 
 
