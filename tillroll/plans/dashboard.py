@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard as d
 from tillroll.operators import selling
+from tillroll.operators.repeat import repeat_purchase_forecast as forecast_repeats
 from tillroll.plans.context import RetailTables
 
 
@@ -101,3 +103,8 @@ def delivery_promise_breaches(spark: SparkSession, source_dir: str, promised_day
     """Orders delivered later than promised, per sales channel and buyer's country."""
     t = RetailTables(spark, source_dir)
     return selling.delivery_promise_breaches(t.enriched, t.customers, promised_days)
+
+
+def repeat_purchase_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2022, 7, 1), horizon_days: int = 184) -> DataFrame:
+    """How likely each customer known at ``cutoff`` is to buy in the ``horizon_days`` after it, and who did."""
+    return forecast_repeats(RetailTables(spark, source_dir).enriched, cutoff, horizon_days)

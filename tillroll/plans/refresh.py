@@ -84,29 +84,31 @@ def write_lookup_layout(spark: SparkSession, source_dir: str, target_dir: str |
     return files_per_lookup(spark.read.parquet(path))
 
 
-def nightly_refresh(
-    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: dt.date | str | None = None
-) -> DataFrame:
-    """Full refresh: clean and store all tables with their data-quality checks, then compute
-    and store every view from the stored tables; rows stored per object.
+def store_views(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
+    """Compute every view from the stored tables of ``target_dir`` and store it under ``views`` there;
+    the stored tables and views by name.
 
     The enriched view is stored first and the other views read it back, so each view plans
     from a short lineage of stored Parquet instead of re-running the cleaning and joins.
     """
-    target = target_dir or run_folder(spark, "nightly_refresh")
-    load_tables(spark, source_dir, target, as_of)
-    stored = {name: read_table(spark, target, STORED_NAMES[name]) for name in RAW_TABLES}
-    se_path = write_table(
-        sales_enriched(stored[ORDER_LINES], stored[PRODUCTS], stored[STORES]), f"{target}/views", "sales_enriched"
-    )
-    se = spark.read.parquet(se_path)
+    stored = {name: read_table(spark, target_dir, STORED_NAMES[name]) for name in RAW_TABLES}
+    folder = f"{target_dir.rstrip('/')}/views"
+    se = spark.read.parquet(write_table(sales_enriched(stored[ORDER_LINES], stored[PRODUCTS], stored[STORES]), folder, "sales_enriched"))
     in_parallel(
         {
-            name: (lambda n=name, define=define: write_table(define(se, stored), f"{target}/views", n))
+            name: (lambda n=name, define=define: write_table(define(se, stored), folder, n))
             for name, define in VIEW_DEFINITIONS.items()
             if name != "sales_enriched"
         }
     )
-    objects = {name: stored[name] for name in RAW_TABLES}
-    objects.update({name: spark.read.parquet(table_location(f"{target}/views", name)) for name in VIEW_DEFINITIONS})
-    return _counts(spark, objects, "object_name")
+    return stored | {name: spark.read.parquet(table_location(folder, name)) for name in VIEW_DEFINITIONS}
+
+
+def nightly_refresh(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Full refresh: clean and store all tables with their data-quality checks, then compute
+    and store every view from the stored tables; rows stored per object."""
+    target = target_dir or run_folder(spark, "nightly_refresh")
+    load_tables(spark, source_dir, target, as_of)
+    return _counts(spark, store_views(spark, target), "object_name")

@@ -21,6 +21,11 @@ from tillroll.sources.files import children, exists, move, remove_own_folder, to
 from tillroll.sources.store import READY, incoming, run_folder
 
 
+def previous(target_dir: str) -> str:
+    """Where tables are kept that others have replaced, in one folder per run."""
+    return f"{target_dir.rstrip('/')}.previous"
+
+
 @contextmanager
 def publishing(spark: SparkSession, target_dir: str | None, job: str) -> Iterator[str]:
     """A folder for complete new tables. When the block ends they replace those of ``target_dir``; if
@@ -55,7 +60,7 @@ def _move_in(spark: SparkSession, folder: str, target_dir: str) -> None:
         if name.startswith((READY, f".{READY}")):
             continue
         if exists(spark, f"{target}/{name}"):
-            move(spark, f"{target}/{name}", f"{target}.previous/{run}/{name}")
+            move(spark, f"{target}/{name}", f"{previous(target)}/{run}/{name}")
         move(spark, table, f"{target}/{name}")
     # last, so that until then readers find here what has not been moved
     move(spark, f"{folder}/{READY}", f"{folder}/_DONE")
