@@ -52,6 +52,22 @@ def test_long_vectors_at_a_wider_angle_are_found(spark):
     assert len(got & expected) >= 0.95 * len(expected)
 
 
+def test_wide_vectors_in_random_directions_are_found(spark):
+    made = np.random.default_rng(9).normal(size=(4000, 384)).round(3)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(rows, queries_every=100).collect()}
+    expected = {(q, i) for q, _, i, _ in _best(made, 100, 20)}
+    assert len(got & expected) >= 0.9 * len(expected)
+
+
+def test_searches_cross_segments_without_a_join_on_one_key(spark, embeddings, vectors, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.vector_blocks.SEGMENT_VECTORS", 200)
+    got = top_products(embeddings)
+    assert sorted(tuple(r[c] for c in ("query_id", "rank", "vec_id", "score")) for r in got.collect()) == sorted(
+        (q, r, i, int(s)) for q, r, i, s in _best(np.floor(256 * vectors), 50, 5)
+    )
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_vectors(rows).collect()] == [(0, 1, 2)]

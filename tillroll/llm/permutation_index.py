@@ -20,18 +20,28 @@ from pyspark.sql import functions as F
 from tillroll.llm.scratch import stored
 from tillroll.llm.vector_blocks import best_rows, search_blocks, unpack, usable_vectors
 
+# Least pivots, and the least of them that an order holds. Wide vectors need more of both, because
+# their distances to few pivots are all alike: as many pivots as numbers, and a third of that in order.
 PIVOTS = 256
 ORDER = 32
+# Distinct vectors that pivots are drawn from, per pivot.
+DRAWN = 4
 # Share of a segment ranked again by true products, and the least number of its vectors.
 RERANKED = 0.35
 LEAST_RERANKED = 500
 
 
 def choose_pivots(vectors: DataFrame, pivots: int) -> dict[int, np.ndarray]:
-    """Up to ``pivots`` distinct vectors of each width, drawn by a hash of the vector's values."""
-    drawn = vectors.select("vector", F.size("vector").alias("width"), F.xxhash64("vector").alias("draw")).distinct()
-    widths = [r["width"] for r in vectors.select(F.size("vector").alias("width")).distinct().collect()]
-    return {w: np.stack([np.array(r["vector"]) for r in drawn.where(F.col("width") == w).orderBy("draw").limit(pivots).collect()]) for w in widths}
+    """For each width, up to ``pivots`` distinct vectors (or as many as the width, if more), drawn by a
+    hash of the vector's values. Only the few rows with the lowest hashes are shuffled."""
+    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 40))
+    drawn = vectors.select("vector", F.size("vector").alias("width"), draw.alias("draw"))
+    found = {}
+    for r in drawn.groupBy("width").agg(F.approx_count_distinct("draw").alias("distinct")).collect():
+        wanted = max(pivots, r["width"])
+        low = drawn.where((F.col("width") == r["width"]) & (F.col("draw") <= DRAWN * wanted / r["distinct"] * (1 << 40)))
+        found[r["width"]] = np.stack([np.array(v["vector"]) for v in low.distinct().orderBy("draw").limit(wanted).collect()])
+    return found
 
 
 def _orders(vectors: np.ndarray, pivots: np.ndarray, size: int) -> np.ndarray:
@@ -46,7 +56,7 @@ def _search(pivots: dict[int, np.ndarray], order: int, share: float, k: int):
                 ids, vectors = unpack(row.ids, row.vectors)
                 query_ids, queries = unpack(row.query_ids, row.queries)
                 own = pivots[vectors.shape[1]]
-                size = min(order, len(own))
+                size = min(max(order, vectors.shape[1] // 3), len(own))
                 seen, lengths = _orders(vectors, own, size), np.linalg.norm(vectors, axis=1)
                 # inverted files: postings of pivot p are posted[ends[p]:ends[p + 1]], with their positions
                 by_pivot = np.argsort(seen, axis=None, kind="stable")

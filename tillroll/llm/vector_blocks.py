@@ -1,7 +1,7 @@
 """Vectors gathered into blocks, so that searches run as matrix products inside tasks.
 
 A search compares blocks of queries with segments of candidates. Candidates stay where they
-are dealt; the much smaller query blocks are copied to every segment by a join on its number.
+are dealt; the much smaller query blocks are copied once per segment and meet it in a join on its number.
 """
 
 from __future__ import annotations
@@ -61,11 +61,11 @@ def search_blocks(
     """
     vectors = stored(usable_vectors(embeddings), "vectors") if vectors is None else vectors
     chosen = vectors.where(F.col("vec_id") % queries_every == 0)
-    segments = blocks_of(vectors, vectors.count(), SEGMENT_VECTORS)
+    rows = vectors.count()
+    segments = blocks_of(vectors, rows, SEGMENT_VECTORS)
     queries = blocks_of(chosen, chosen.count(), QUERY_VECTORS).selectExpr("width", "ids AS query_ids", "vectors AS queries")
-    segments = stored(segments, "vector-segments")
-    sent = queries.join(segments.select("width", "block"), "width")
-    pairs = segments.join(sent, ["width", "block"]).select("ids", "vectors", "query_ids", "queries")
+    sent = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(rows // SEGMENT_VECTORS))))
+    pairs = stored(segments, "vector-segments").join(sent, ["width", "block"]).select("ids", "vectors", "query_ids", "queries")
     found = pairs.mapInPandas(search, f"query_id long, vec_id long, score {score_type}")
     best = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))).alias("best"))
     return best.select("query_id", F.posexplode(F.slice("best", 1, k)).alias("at", "hit")).select(
