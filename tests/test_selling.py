@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import assert_same_rows, duck_columns, duck_rows
 from tillroll.operators import dashboard_sql, selling_sql, views_sql
 from tillroll.operators.changes import load_changes
+from tillroll.operators.offers import product_recommendations
 from tillroll.operators.selling import customer_value_scores, product_revenue_classes
 from tillroll.plans import dashboard, reports
 
@@ -16,6 +19,7 @@ REPORTS = {
     "order_value_local": (dashboard.order_value_local, selling_sql.ORDER_VALUE_LOCAL_SQL),
     "product_revenue_classes": (dashboard.product_revenue_classes, selling_sql.PRODUCT_REVENUE_CLASSES_SQL),
     "delivery_promise_breaches": (dashboard.delivery_promise_breaches, selling_sql.DELIVERY_PROMISE_BREACHES_SQL),
+    "product_recommendations": (dashboard.product_recommendations, selling_sql.PRODUCT_RECOMMENDATIONS_SQL),
     "revenue_any_drilldown": (dashboard.revenue_any_drilldown, dashboard_sql.REVENUE_ANY_DRILLDOWN_SQL),
     "revenue_double_counting": (reports.revenue_double_counting, views_sql.REVENUE_DOUBLE_COUNTING_SQL),
 }
@@ -41,6 +45,14 @@ def test_equal_customers_share_a_score(spark):
     assert customer_value_scores(se.limit(0)).count() == 0
 
 
+def test_offers_skip_what_a_customer_has(spark):
+    """Buyers before July: product 1 has three, 2 has two, 3 and 4 one each; 5 is sold later only."""
+    lines = [(1, 1, "01"), (2, 1, "01"), (3, 1, "01"), (1, 2, "02"), (2, 2, "02"), (1, 3, "03"), (1, 4, "06"), (3, 3, "07"), (3, 5, "08"), (4, 1, "09"), (None, 3, "01")]
+    se = spark.createDataFrame(lines, "customer_key long, product_key long, month string").selectExpr("*", "CAST('2022-' || month || '-01' AS DATE) AS order_date")
+    offers = {(r["customer_key"], r["rank"]): (r["product_key"], r["bought"]) for r in product_recommendations(se, dt.date(2022, 7, 1), 184, 2).collect()}
+    assert offers == {(2, 1): (3, False), (2, 2): (4, False), (3, 1): (2, False), (3, 2): (3, True)}
+
+
 def test_load_changes(spark):
     schema = "id long, a string, b int"
     earlier = spark.createDataFrame([(1, "x", 1), (1, "x", 1), (2, "x", 1), (3, None, 1), (4, "x", 1), (4, "y", 2)], schema)

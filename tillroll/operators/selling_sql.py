@@ -53,3 +53,15 @@ n AS (SELECT channel, country, count(DISTINCT order_number) AS delivered_orders,
       FROM d GROUP BY 1, 2)
 SELECT *, """ + ratio("late_orders * 100", "delivered_orders") + """ AS late_pct FROM n
 """)
+
+PRODUCT_RECOMMENDATIONS_SQL = with_clean("""
+known AS (SELECT DISTINCT customer_key, product_key FROM se WHERE order_date < DATE '2022-07-01'),
+later AS (SELECT DISTINCT customer_key, product_key FROM se WHERE order_date >= DATE '2022-07-01' AND order_date < DATE '2022-07-01' + 184),
+places AS (SELECT product_key, row_number() OVER (ORDER BY count(customer_key) DESC, product_key) AS place FROM known GROUP BY 1),
+free AS (SELECT c.customer_key, p.product_key, p.place
+         FROM (SELECT DISTINCT customer_key FROM known WHERE customer_key IS NOT NULL) c CROSS JOIN places p
+         ANTI JOIN known k ON k.customer_key = c.customer_key AND k.product_key = p.product_key),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY customer_key ORDER BY place) AS INTEGER) AS rank FROM free)
+SELECT r.customer_key, r.rank, r.product_key, l.product_key IS NOT NULL AS bought
+FROM ranked r LEFT JOIN later l ON l.customer_key = r.customer_key AND l.product_key = r.product_key WHERE r.rank <= 5
+""")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard as d
 from tillroll.operators import selling
+from tillroll.operators.offers import product_recommendations as recommend
 from tillroll.operators.repeat import repeat_purchase_forecast as forecast_repeats
 from tillroll.plans.context import RetailTables
 
@@ -108,3 +109,8 @@ def delivery_promise_breaches(spark: SparkSession, source_dir: str, promised_day
 def repeat_purchase_forecast(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2022, 7, 1), horizon_days: int = 184) -> DataFrame:
     """How likely each customer known at ``cutoff`` is to buy in the ``horizon_days`` after it, and who did."""
     return forecast_repeats(RetailTables(spark, source_dir).enriched, cutoff, horizon_days)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2022, 7, 1), horizon_days: int = 184, k: int = 5) -> DataFrame:
+    """``k`` products for every customer known at ``cutoff`` that they have not bought yet, and whether they did later."""
+    return recommend(RetailTables(spark, source_dir).enriched, cutoff, horizon_days, k)
