@@ -68,6 +68,11 @@ def test_searches_cross_segments_without_a_join_on_one_key(spark, embeddings, ve
     )
 
 
+def test_copies_of_the_queries_are_not_broadcast(embeddings):
+    for found in (top_products(embeddings), nearest_vectors(embeddings)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 0.0]), (2, [1.0, 2.0]), (3, [1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_vectors(rows).collect()] == [(0, 1, 2)]
