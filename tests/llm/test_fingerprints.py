@@ -83,3 +83,15 @@ def test_a_fingerprint_is_the_same_in_pieces(monkeypatch):
     whole = text_fingerprint(text)
     monkeypatch.setattr("tillroll.llm.fingerprints.PIECE", 64)
     assert text_fingerprint(text) == whole == _fingerprint(text) - (_fingerprint(text) >> 63 << 64)
+
+
+def test_lists_of_fingerprints_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr("tillroll.llm.fingerprints.stored", stored)
+    near_fingerprints(spark.range(1, 9).withColumnRenamed("id", "fingerprint"))
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
