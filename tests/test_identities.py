@@ -62,3 +62,9 @@ def test_a_long_chain_is_one_group(spark):
     links = spark.range(3000).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(9000, 9001), (9002, 9001), (5, 5)], "a long, b long"))
     assert {r["node"]: r["label"] for r in linked_groups(links).collect()} == {i: 0 for i in range(3001)} | {9000: 9000, 9001: 9000, 9002: 9000}
     assert linked_groups(links.limit(0)).count() == 0
+
+
+def test_pieces_of_names_meet_by_hash_and_are_not_broadcast(spark):
+    names = spark.range(50).selectExpr("'1970-01-01' AS birthday", "'A' AS country", "concat('name ', id) AS name", "id AS first_key")
+    plan = similar_names(names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [place#" in plan
