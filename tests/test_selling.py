@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck_columns, duck_rows
 from tillroll.operators import dashboard_sql, selling_sql, views_sql
 from tillroll.operators.changes import load_changes
+from tillroll.operators.dashboard import revenue_any_drilldown
 from tillroll.operators.offers import product_recommendations
 from tillroll.operators.selling import customer_value_scores, product_revenue_classes
 from tillroll.plans import dashboard, reports
@@ -76,3 +77,13 @@ def test_revenue_classes_cross_their_limits_and_tie(spark):
     }
     nothing = product_revenue_classes(se.where("price = 0 OR price IS NULL")).collect()
     assert {r["cumulative_pct"] for r in nothing} == {None} and len(nothing) == 2
+
+
+def test_orders_meet_before_their_combinations_are_formed(spark):
+    lines = spark.sql("SELECT 1L AS order_number, DATE '2020-01-02' AS order_date, 5L AS customer_key, id AS product_key, 2 AS quantity, CAST(1.5 AS decimal(12,2)) AS unit_price_usd FROM range(2)")
+    products = spark.sql("SELECT id AS product_key, concat('category ', id) AS category FROM range(2)")
+    found = revenue_any_drilldown(lines, products)
+    assert {(r["levels"], r["category"]): (float(r["revenue_usd"]), r["orders"]) for r in found.collect() if "customer_key" not in r["levels"] and "order_year" not in r["levels"]} == {
+        ("", None): (6.0, 1), ("category", "category 0"): (3.0, 1), ("category", "category 1"): (3.0, 1)
+    }
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

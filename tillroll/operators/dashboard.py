@@ -180,18 +180,19 @@ def revenue_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_any_drilldown(se: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and distinct orders for every combination of order year, category and customer.
 
-    ``levels`` names the columns that a row is broken down by; the others are NULL. Lines are
-    summed per order first, so the eight combinations are formed from orders, not lines.
+    ``levels`` names the columns that a row is broken down by; the others are NULL. Lines meet by
+    order first. There each order is summed within each of the eight combinations, so that orders
+    are counted like rows and only sums are shuffled again.
     """
     by = ("order_year", "category", "customer_key")
-    lines = with_category(se, products).withColumn("order_year", F.year("order_date"))
-    per_order = lines.groupBy(*by, "order_number").agg(F.sum(revenue()).alias("revenue"))
-    cube = per_order.cube(*by).agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in by]).alias("levels"),
-        F.sum("revenue").alias("revenue"),
-        F.count_distinct("order_number").alias("orders"),
-    )
-    return cube.select("levels", *by, round_money(F.col("revenue")).alias("revenue_usd"), "orders")
+    lines = with_category(se, products).select(F.year("order_date").alias("order_year"), *by[1:], "order_number", revenue().alias("revenue"))
+    kept = [[c for i, c in enumerate(by) if n >> i & 1] for n in range(1 << len(by))]
+    sets = F.array(*[F.struct(F.lit(n).alias("kept"), *[F.when(F.lit(c in k), F.col(c)).alias(c) for c in by]) for n, k in enumerate(kept)])
+    per_order = lines.repartition("order_number").groupBy(*by, "order_number").agg(F.sum("revenue").alias("revenue"))
+    combined = per_order.select("order_number", "revenue", F.inline(sets)).groupBy("kept", *by, "order_number").agg(F.sum("revenue").alias("revenue"))
+    sums = combined.groupBy("kept", *by).agg(F.sum("revenue").alias("revenue"), F.count("order_number").alias("orders"))
+    levels = F.element_at(F.array(*[F.lit(",".join(k)) for k in kept]), F.col("kept") + 1)
+    return sums.select(levels.alias("levels"), *by, round_money(F.col("revenue")).alias("revenue_usd"), "orders")
 
 
 def margin_trend(se: DataFrame) -> DataFrame:
