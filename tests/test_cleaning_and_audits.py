@@ -11,7 +11,7 @@ import pytest
 from tillroll.operators import profile
 from tillroll.operators import quality as q
 from tillroll.operators.cleaning import clean_customers, clean_order_lines, clean_products, clean_stores, normalize_headers
-from tillroll.schemas import RAW_SCHEMAS
+from tillroll.schemas import ORDER_LINES, RAW_SCHEMAS
 
 
 def lines(spark, rows):
@@ -211,3 +211,12 @@ def test_quarantine_names_every_problem(spark, odd, scratch):
     assert {tuple(r)[:-2]: (r.copies, r.problems) for r in rows} == expected and len(rows) == len(expected)
     trusted = spark.read.parquet(f"{scratch}/trusted_sales")
     assert trusted.count() == trusted.select("order_number", "line_item").distinct().count() == sum(not p for _, p in expected.values())
+
+
+def test_a_filter_on_a_required_date_parses_its_text_once(spark):
+    raw = spark.createDataFrame([(1, 1, "1/31/2020"), (2, 1, "2020-02-01"), (3, 1, None)], "order_number long, line_item int, order_date string")
+    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_SCHEMAS[ORDER_LINES].fields if f.name not in raw.columns]
+    late = clean_order_lines(raw.selectExpr("*", *columns)).where("order_date >= DATE '2020-02-01'")
+    condition = late._jdf.queryExecution().optimizedPlan().toString().split("Filter", 1)[1].split("\n", 1)[0]
+    assert condition.count("M/d/yyyy") == 1
+    assert [r["order_number"] for r in late.collect()] == [2]

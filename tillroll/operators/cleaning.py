@@ -36,14 +36,14 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def _required_sql(name: str, kind: str) -> str:
-    """SQL text: the staged parse of ``name``, or an error where its text did not parse."""
+    """SQL text: the staged parse of ``name``, or an error where its text did not parse.
+
+    The parse is named once, so that a filter on the column, which Spark moves below this
+    projection, does not parse the text twice."""
     col, parsed = quote_name(name), quote_name(f"_parsed_{name}")
     message = sql_literal(f"unparseable {kind} in column {name}: '")
     closing = sql_literal("'")
-    return (
-        f"CASE WHEN {col} IS NOT NULL AND {parsed} IS NULL "
-        f"THEN raise_error(concat({message}, {col}, {closing})) ELSE {parsed} END"
-    )
+    return f"coalesce({parsed}, CASE WHEN {col} IS NOT NULL THEN raise_error(concat({message}, {col}, {closing})) END)"
 
 
 def _typed(

@@ -8,7 +8,9 @@ table before any old one is replaced; if a run dies in between, the next one fin
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from calendar import monthrange
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,9 +122,10 @@ def refresh_months(spark: SparkSession, path: str, all_lines: DataFrame, batch_l
     lines) and replace just those months in the stored monthly table. Returns the table."""
     finish_interrupted(spark, path, "month_start")
     months = sorted(r[0] for r in batch_lines.select(month_start(F.col("order_date"))).distinct().collect() if r[0] is not None)
-    affected = all_lines.where(month_start(F.col("order_date")).isin(months))
-    if months:  # a plain date range lets the scan of stored lines skip what lies outside
-        affected = affected.where((F.col("order_date") >= F.lit(months[0])) & (F.col("order_date") < F.add_months(F.lit(months[-1]), 1)))
+    # As a list of days the condition names the order date once, so Spark parses its text once to test
+    # it, and a scan of stored lines can skip what lies outside the list.
+    days = [month + dt.timedelta(days=d) for month in months for d in range(monthrange(month.year, month.month)[1])]
+    affected = all_lines.where(F.col("order_date").isin(days))
     _overwrite_partitions(spark, monthly_revenue_rows(affected), path, "month_start")
     return read_monthly_table(spark, path)
 
