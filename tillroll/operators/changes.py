@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,33 +16,32 @@ def load_changes(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> D
     ``changed_columns`` names, in table order, the columns whose set of values differs; it is empty
     if the same values are only combined differently. Keys must not be NULL.
 
-    Rows are reduced to distinct ones and then to flags before each shuffle, and only the rows of
-    changed keys are compared column by column, so a key with many rows fills no single task.
+    Both loads are shuffled once, by key. Everything after that happens within a partition: its rows
+    are sorted, compared as wholes, and only those of changed keys column by column.
     """
     keys = list(keys)
     others = [c for c in earlier.columns if c not in keys]
-    before, after = F.bool_or(F.col("_before")).alias("_before"), F.bool_or(F.col("_after")).alias("_after")
+    before, after = F.bool_or(F.col("_before")), F.bool_or(F.col("_after"))
     one_sided = F.col("_before") != F.col("_after")
+    same_row, same_key = Window.partitionBy(*keys, *others), Window.partitionBy(*keys)
 
     loads = earlier.withColumns({"_before": F.lit(True), "_after": F.lit(False)}).unionByName(
         later.withColumns({"_before": F.lit(False), "_after": F.lit(True)})
     )
-    rows = loads.groupBy(*keys, *others).agg(before, after)
-    differing = rows.groupBy(*keys).agg(before, after, F.bool_or(one_sided).alias("_differs")).where("_differs")
-
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(others)]))
-    values = rows.join(differing.where("_before AND _after").select(*keys), keys, "left_semi").select(*keys, "_before", "_after", cells.alias("cell"))
-    columns = (
-        values.groupBy(*keys, "cell.column", "cell.value")
-        .agg(before, after)
-        .where(one_sided)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("column")).alias("_columns"))
+    rows = loads.repartition(*keys).select(*keys, *others, before.over(same_row).alias("_before"), after.over(same_row).alias("_after"))
+    differing = rows.select(
+        "*", before.over(same_key).alias("_first"), after.over(same_key).alias("_last"), F.bool_or(one_sided).over(same_key).alias("_differs")
+    ).where("_differs")
+
+    cells = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).cast("string").alias("value")) for i, c in enumerate(others)])
+    no_cells = F.array(F.struct(F.lit(-1).alias("column"), F.lit(None).cast("string").alias("value")))
+    cell = F.explode(F.when(F.col("_first") & F.col("_last"), cells).otherwise(no_cells)).alias("cell")
+    values = differing.select(*keys, "_first", "_last", "_before", "_after", cell).groupBy(*keys, "_first", "_last", "cell.column", "cell.value").agg(
+        before.alias("_before"), after.alias("_after")
     )
-    names = F.array(*map(F.lit, others))
-    change = F.when(~F.col("_before"), "added").when(~F.col("_after"), "removed").otherwise("changed")
-    return differing.join(columns, keys, "left").select(
-        *keys,
-        change.alias("change"),
-        F.coalesce(F.transform("_columns", lambda i: F.get(names, i)), F.array().cast("array<string>")).alias("changed_columns"),
+    found = [F.bool_or(one_sided & (F.col("column") == i)).alias(f"_differs_{i}") for i in range(len(others))]
+    change = F.when(~F.col("_first"), "added").when(~F.col("_last"), "removed").otherwise("changed")
+    names = F.array(F.lit(None).cast("string"), *[F.when(F.col(f"_differs_{i}"), c) for i, c in enumerate(others)])
+    return values.groupBy(*keys, "_first", "_last").agg(F.count("*").alias("_values"), *found).select(
+        *keys, change.alias("change"), F.array_compact(names).alias("changed_columns")
     )
