@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tillroll.operators.changes import load_changes
+from tillroll.operators.quarantine import line_problems
+from tillroll.plans.context import RetailTables
 
 
 def _plan(df) -> str:
@@ -14,3 +16,8 @@ def _plan(df) -> str:
 def test_compared_loads_are_shuffled_once(spark):
     load = spark.range(20).select("id", (F.col("id") % 3).alias("a"), F.lit("x").alias("b"))
     assert _plan(load_changes(load, load.where("id > 5"), ["id"])).count("Exchange hashpartitioning") == 1
+
+
+def test_judged_lines_are_shuffled_once(spark, odd):
+    t = RetailTables(spark, odd)
+    assert _plan(line_problems(t.sales, t.customers, t.products, t.stores, t.rates)).count("Exchange hashpartitioning(order_number") == 1
