@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tillroll.operators.changes import load_changes
 from tillroll.operators.quarantine import line_problems
+from tillroll.operators.star import UNKNOWN, dimension, fact_lines
 from tillroll.plans.context import RetailTables
+from tillroll.sources.store import written
 
 
 def _plan(df) -> str:
@@ -21,3 +25,20 @@ def test_compared_loads_are_shuffled_once(spark):
 def test_judged_lines_are_shuffled_once(spark, odd):
     t = RetailTables(spark, odd)
     assert _plan(line_problems(t.sales, t.customers, t.products, t.stores, t.rates)).count("Exchange hashpartitioning(order_number") == 1
+
+
+def test_large_dimensions_do_not_shuffle_the_lines(spark):
+    members = written(dimension(spark.range(1, 500).select(F.col("id").alias("store_key"), F.lit("x").alias("name")), "store_key", "store_id"), "members")
+    lines = spark.range(501).select(F.when(F.col("id") > 0, F.col("id")).alias("store_key"), F.lit(dt.date(2020, 2, 3)).alias("order_date"))
+    limits = {"spark.tillroll.broadcastMaxBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, limit in limits.items():
+        spark.conf.set(name, limit)
+    try:
+        fact = fact_lines(lines, {"store_key": members})
+        plan = _plan(fact)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert "SortMergeJoin" not in plan.partition("BroadcastExchange")[0]
+    assert {r["store_key"] for r in fact.where(F.col("store_id") == UNKNOWN).collect()} == {None, 500}
+    assert fact.where("store_id = store_key").count() == 499

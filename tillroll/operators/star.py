@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_dimension
+from tillroll.operators.joins import join_dimension, unknown_keys
 
 # Id of the unknown member; a real key equal to it fails the check for unique ids.
 UNKNOWN = -(1 << 63)
@@ -50,13 +50,17 @@ def date_dimension(lines: DataFrame) -> DataFrame:
 
 def fact_lines(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """``lines`` with the ids of their day and of the members of ``dimensions``, which maps a key
-    column to its stored dimension; the id is the dimension's first column."""
-    columns, ids = lines.columns, []
+    column to its stored dimension; the id is the dimension's first column.
+
+    A member's id is its key, so lines only have to meet the keys that a dimension lacks. ``lines``
+    are read once more per dimension to find those."""
+    columns, ids, marked = lines.columns, [], lines
     for key, members in dimensions.items():
         own = members.columns[0]
-        lines = join_dimension(lines, members.where(F.col(key).isNotNull()).select(key, own), key, "left")
-        ids.append(F.coalesce(own, F.lit(UNKNOWN)).alias(own))
-    return lines.select(F.coalesce(day_id(F.col("order_date")), F.lit(UNKNOWN_DAY)).alias("date_id"), *ids, *columns)
+        missing = unknown_keys(lines, members.where(F.col(key).isNotNull()), key).withColumn(f"_no_{own}", F.lit(True))
+        marked = join_dimension(marked, missing, key, "left")
+        ids.append(F.when(F.col(key).isNull() | F.col(f"_no_{own}"), UNKNOWN).otherwise(F.col(key)).alias(own))
+    return marked.select(F.coalesce(day_id(F.col("order_date")), F.lit(UNKNOWN_DAY)).alias("date_id"), *ids, *columns)
 
 
 def check_star(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.erasure import erased_rows, without_customers, without_customer_keys
 from tillroll.operators.prices import changed_prices, next_periods
+from tillroll.operators.quarantine import LINE_KEY
 from tillroll.operators.star import UNKNOWN, UNKNOWN_DAY, check_star, date_dimension, dimension, fact_lines
 from tillroll.plans.context import RetailTables
 from tillroll.plans.refresh import store_views
@@ -37,7 +38,7 @@ def build_star_schema(spark: SparkSession, source_dir: str, target_dir: str | No
             write_table(df, folder, name)
             return read_table(spark, folder, name)
 
-        lines = written(t.sales.distinct(), "distinct-lines")
+        lines = written(t.sales.repartition(*LINE_KEY).distinct(), "distinct-lines")
         by_key = {
             "product_key": stored("dim_product", dimension(t.products, "product_key", "product_id")),
             "store_key": stored("dim_store", dimension(t.stores, "store_key", "store_id")),
