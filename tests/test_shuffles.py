@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tillroll.operators.changes import load_changes
+from tillroll.operators.quality import duplicate_count
 from tillroll.operators.quarantine import line_problems
 from tillroll.operators.star import UNKNOWN, dimension, fact_lines
 from tillroll.plans.context import RetailTables
@@ -27,6 +28,11 @@ def test_judged_lines_are_shuffled_once(spark, odd):
     assert _plan(line_problems(t.sales, t.customers, t.products, t.stores, t.rates)).count("Exchange hashpartitioning(order_number") == 1
 
 
+def test_repeated_rows_are_counted_after_the_shuffle(spark):
+    rows = spark.range(20).select("id", (F.col("id") % 3).alias("a"))
+    assert "Aggregate" not in _plan(duplicate_count(rows)).rpartition("Exchange hashpartitioning(")[2]
+
+
 def test_large_dimensions_do_not_shuffle_the_lines(spark):
     members = written(dimension(spark.range(1, 500).select(F.col("id").alias("store_key"), F.lit("x").alias("name")), "store_key", "store_id"), "members")
     lines = spark.range(501).select(F.when(F.col("id") > 0, F.col("id")).alias("store_key"), F.lit(dt.date(2020, 2, 3)).alias("order_date"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.missing import quote_name, sql_literal
@@ -72,10 +72,13 @@ def distinct_values(df: DataFrame, col: str, limit: int | None = None) -> DataFr
 
 
 def duplicate_count(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row, ``duplicate_rows``: rows minus distinct rows (or distinct ``keys``), NULLs equal."""
+    """One row, ``duplicate_rows``: rows minus distinct rows (or distinct ``keys``), NULLs equal.
+
+    Most rows occur once, so counting them before the shuffle would only fill memory with a whole
+    file's rows. Equal rows are brought together and sorted instead, which takes little memory."""
     group = [F.col(f"`{k}`") for k in keys] if keys else _cols(df)
-    per = df.groupBy(*group).agg(F.count("*").alias("n"))
-    return per.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    copy = F.row_number().over(Window.partitionBy(*group).orderBy(group[0]))
+    return df.repartition(*group).select(copy.alias("copy")).agg(F.count_if(F.col("copy") > 1).alias("duplicate_rows"))
 
 
 def surplus_copies(df: DataFrame, chunk: int = SURPLUS_CHUNK) -> DataFrame:
