@@ -10,6 +10,7 @@ from tillroll.operators.changes import load_changes
 from tillroll.operators.quality import duplicate_count
 from tillroll.operators.quarantine import line_problems
 from tillroll.operators.star import UNKNOWN, dimension, fact_lines
+from tillroll.plans import maintenance
 from tillroll.plans.context import RetailTables
 from tillroll.sources.store import written
 
@@ -48,3 +49,14 @@ def test_large_dimensions_do_not_shuffle_the_lines(spark):
     assert "SortMergeJoin" not in plan.partition("BroadcastExchange")[0]
     assert {r["store_key"] for r in fact.where(F.col("store_id") == UNKNOWN).collect()} == {None, 500}
     assert fact.where("store_id = store_key").count() == 499
+
+
+def test_merged_lines_are_shuffled_once_to_their_range(spark, scratch, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").alias("order_number"), F.lit(1).alias("line_item"), F.lit(5).alias("quantity"))
+    rows = written(rows, "rows")  # read from files, so that no order or spread of the rows is known
+    maintenance.create_keyed_table(spark, rows.where("order_number < 600"), f"{scratch}/sales", span=100)
+    plans, overwrite = [], maintenance._overwrite_partitions
+    monkeypatch.setattr(maintenance, "_overwrite_partitions", lambda s, content, *rest: (plans.append(_plan(content)), overwrite(s, content, *rest)))
+    merged = maintenance.upsert(spark, f"{scratch}/sales", rows.where("order_number >= 500").withColumn("quantity", F.lit(4)), span=100)
+    assert plans[0].count("Exchange") == 1
+    assert {tuple(r) for r in merged.groupBy("quantity").count().collect()} == {(5, 500), (4, 500)}

@@ -55,7 +55,6 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _replace_partitions(spark: SparkSession, prepared: str, path: str, partition: str) -> None:
     (
         spark.read.parquet(prepared)
-        .repartition(partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -75,14 +74,20 @@ def finish_interrupted(spark: SparkSession, path: str, partition: str) -> None:
 def _overwrite_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str) -> None:
     """Replace the partitions of ``path`` present in ``content``, which may be computed from them."""
     prepared = f"{path}.pending/{uuid.uuid4().hex}"
-    content.write.parquet(prepared)
+    content.write.partitionBy(partition).parquet(prepared)
     _replace_partitions(spark, prepared, path, partition)
     remove_own_folder(spark, prepared)
 
 
+def _one_per_key_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`one_row_per_key` of rows that know their range. They are shuffled once, to where their
+    range is written."""
+    return one_row_per_key(rows.repartition(RANGE), [RANGE, *keys])
+
+
 def create_keyed_table(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str] = SALES_KEY, span: int = DEFAULT_SPAN) -> None:
-    """Store ``rows`` (one per key) partitioned by ranges of the first key, ready for :func:`upsert`."""
-    rows.withColumn(RANGE, key_range(keys, span)).repartition(RANGE).write.mode("overwrite").partitionBy(RANGE).parquet(path)
+    """Store ``rows``, one per key, partitioned by ranges of the first key, ready for :func:`upsert`."""
+    _one_per_key_by_range(rows.withColumn(RANGE, key_range(keys, span)), keys).write.mode("overwrite").partitionBy(RANGE).parquet(path)
 
 
 def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str] = SALES_KEY, span: int = DEFAULT_SPAN) -> DataFrame:
@@ -93,15 +98,14 @@ def upsert(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[s
     """
     cols = incoming.columns
     finish_interrupted(spark, path, RANGE)
-    batch = one_row_per_key(incoming, keys).withColumn(RANGE, key_range(keys, span))
+    # "_new" leads the other columns, so an incoming row wins over the stored one of its key.
+    rows = incoming.select(F.lit(True).alias("_new"), *cols, key_range(keys, span).alias(RANGE))
     stored = _read_or_none(spark, path)
-    if stored is None:
-        content = batch
-    else:
+    if stored is not None:
         # One value per touched partition: a literal filter that prunes the stored ones.
         touched = [r[0] for r in incoming.select(key_range(keys, span)).distinct().collect()]
-        kept = stored.where(F.col(RANGE).isin(touched)).join(batch.select(*keys), list(keys), "left_anti").select(*cols, RANGE)
-        content = kept.unionByName(batch.select(*cols, RANGE))
+        rows = rows.unionByName(stored.where(F.col(RANGE).isin(touched)).select(F.lit(False).alias("_new"), *cols, RANGE))
+    content = _one_per_key_by_range(rows, keys).drop("_new")
     _overwrite_partitions(spark, content, path, RANGE)
     return spark.read.parquet(path).select(*cols)
 
