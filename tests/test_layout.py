@@ -20,6 +20,14 @@ def test_places_interleave_the_steps_of_all_columns(spark):
     assert got == {(a, b): 2 * spread[a or 0] + spread[b] for a, b in got}
 
 
+def test_places_are_computed_by_compiled_code(spark, odd):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes many times as long."""
+    lines = RetailTables(spark, odd).sales
+    placed = lines.withColumn("place", curve_place(lines, ["order_date", "store_key", "product_key", "customer_key"]))
+    stages = placed._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_every_column_skips_files_even_with_a_busy_key(spark, scratch):
     """Half of the lines are one store's; 64 files would all be read in any order but the date's."""
     lines = spark.range(64_000).select(

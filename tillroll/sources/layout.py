@@ -38,13 +38,24 @@ def curve_place(rows: DataFrame, columns: Sequence[str], bits: int = BITS) -> Co
 
 
 def _step(value: Column, ends: Sequence[int], results: Sequence[int]) -> Column:
-    """The one of ``results`` for the step that ``value`` falls into, found by halving. ``ends`` are the
-    largest values of all steps but the last."""
-    if not ends:
-        return F.lit(results[0]).cast("long")
-    half = len(ends) // 2
-    upper = _step(value, ends[half + 1 :], results[half + 1 :])
-    return F.when(value <= F.lit(ends[half]), _step(value, ends[:half], results[: half + 1])).otherwise(upper)
+    """The one of ``results`` for the step that ``value`` falls into. ``ends`` are the largest values of all
+    steps but the last; there is one less than a power of two.
+
+    The ends are laid out as a search tree, node ``n`` above ``2n`` and ``2n + 1``. Walking down takes one
+    lookup a level, which stays short enough for the JVM to compile; conditions on every end do not."""
+    tree = [0] * len(results)
+
+    def fill(node: int, low: int, high: int) -> None:
+        if low < high:
+            tree[node] = ends[(low + high) // 2]
+            fill(2 * node, low, (low + high) // 2)
+            fill(2 * node + 1, (low + high) // 2 + 1, high)
+
+    fill(1, 0, len(ends))
+    node = F.lit(1)
+    for _ in range(len(results).bit_length() - 1):
+        node = node * 2 + (value > F.get(F.lit(tree).cast("array<bigint>"), node)).cast("int")
+    return F.get(F.lit(list(results)).cast("array<bigint>"), node - len(results))
 
 
 def _between(values: Sequence[int] | None, low: Column, high: Column) -> Column:
