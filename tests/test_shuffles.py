@@ -6,13 +6,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from tillroll.operators.changes import load_changes
 from tillroll.operators.quality import duplicate_count
 from tillroll.operators.quarantine import line_problems
 from tillroll.operators.star import UNKNOWN, dimension, fact_lines
-from tillroll.plans import maintenance
+from tillroll.plans import maintenance, refresh, warehouse
 from tillroll.plans.context import RetailTables
-from tillroll.sources.store import written
+from tillroll.schemas import RAW_TABLES, STORED_NAMES
+from tillroll.sources.store import read_table, written
 
 
 def _plan(df) -> str:
@@ -60,3 +62,32 @@ def test_merged_lines_are_shuffled_once_to_their_range(spark, scratch, monkeypat
     merged = maintenance.upsert(spark, f"{scratch}/sales", rows.where("order_number >= 500").withColumn("quantity", F.lit(4)), span=100)
     assert plans[0].count("Exchange") == 1
     assert {tuple(r) for r in merged.groupBy("quantity").count().collect()} == {(5, 500), (4, 500)}
+
+
+def test_views_share_the_monthly_sums_of_the_lines(spark, odd, scratch, monkeypatch):
+    readers, write = set(), refresh.write_table
+
+    def watched(df, folder, name):
+        if any("/views/sales_enriched/" in file for file in df.inputFiles()):
+            readers.add(name)
+        return write(df, folder, name)
+
+    monkeypatch.setattr(refresh, "write_table", watched)
+    refresh.nightly_refresh(spark, odd, f"{scratch}/warehouse")
+    shared = {"v_month_on_month_revenue", "v_category_yoy_growth", "v_category_seasonality", "v_store_performance", "v_online_vs_physical_monthly", "v_fx_revenue_monthly"}
+    assert readers == refresh.VIEW_DEFINITIONS.keys() - shared - {"sales_enriched"}
+    stored = {name: read_table(spark, f"{scratch}/warehouse", STORED_NAMES[name]) for name in RAW_TABLES}
+    lines = read_table(spark, f"{scratch}/warehouse/views", "sales_enriched")
+    for name in shared:
+        assert_same_rows(read_table(spark, f"{scratch}/warehouse/views", name), refresh.VIEW_DEFINITIONS[name](lines, stored).collect())
+
+
+def test_an_erasure_writes_each_replaced_table_once(spark, sf0001, scratch, monkeypatch):
+    refresh.nightly_refresh(spark, sf0001, f"{scratch}/warehouse")
+    jobs, write = [], warehouse.written
+    monkeypatch.setattr(warehouse, "written", lambda df, job: (jobs.append(job), write(df, job))[1])
+    requests = read_table(spark, f"{scratch}/warehouse", "customers").select("customer_key").limit(3)
+    warehouse.erase_customers(spark, f"{scratch}/warehouse", written(requests, "requests"))
+    assert jobs == ["erasure-requests", "erased-rows"]
+    for name in ("customers", "sales"):
+        assert_same_rows(spark.read.parquet(f"{scratch}/warehouse.previous/*/{name}"), read_table(spark, f"{scratch}/warehouse", name).collect())

@@ -38,12 +38,37 @@ def with_category(se: DataFrame, products: DataFrame) -> DataFrame:
     return join_dimension(se, products.select("product_key", "category"), "product_key")
 
 
+def units_sold(se: DataFrame, *columns: str | Column) -> DataFrame:
+    """Units (``quantity``) sold at each list price per ``columns``.
+
+    Products have few prices, so revenue is multiplied out for a few sums instead of every line.
+    """
+    return se.groupBy(*columns, "unit_price_usd").agg(F.sum("quantity").alias("quantity"))
+
+
+def product_months(se: DataFrame) -> DataFrame:
+    """Units sold per product, list price and order month, dated on the first of the month.
+
+    Revenue by product and month is the same over these rows as over the lines.
+    """
+    return units_sold(se, "product_key", month_start(F.col("order_date")).alias("order_date"))
+
+
+def store_months(se: DataFrame) -> DataFrame:
+    """Revenue per store, currency and order month, as one line each: a unit at the price of all.
+
+    Revenue by store, currency and month is the same over these rows as over the lines.
+    """
+    sums = se.groupBy("store_key", "currency_code", month_start(F.col("order_date")).alias("order_date")).agg(F.sum(revenue()).alias("unit_price_usd"))
+    return sums.withColumn("quantity", F.lit(1))
+
+
 def top_products_per_country(se: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` best-selling product names by revenue in each store country.
 
     Keys sharing a name merge. Ties on revenue break on the name, so ranks never tie.
     """
-    groups = se.groupBy("country", "product_name").agg(F.sum(revenue()).alias("revenue"))
+    groups = units_sold(se, "country", "product_name").groupBy("country", "product_name").agg(F.sum(revenue()).alias("revenue"))
     w = Window.partitionBy("country").orderBy(
         F.col("revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()
     )

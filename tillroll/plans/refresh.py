@@ -15,7 +15,7 @@ from tillroll.plans.context import RetailTables
 from tillroll.schemas import CUSTOMERS, EXCHANGE_RATES, ORDER_LINES, PRODUCTS, RAW_TABLES, STORED_NAMES, STORES
 from tillroll.sources.layout import files_per_lookup, write_lookup_layout as write_curve_layout
 from tillroll.sources.sinks import ROWS_PER_FILE, write_clustered_rates, write_clustered_sales as write_sales_layout
-from tillroll.sources.store import read_table, run_folder, table_location, write_table
+from tillroll.sources.store import read_table, run_folder, table_location, write_table, written
 
 # View names and how each is computed from (enriched lines, cleaned tables by raw name).
 VIEW_DEFINITIONS: dict[str, Callable[[DataFrame, Mapping[str, DataFrame]], DataFrame]] = {
@@ -34,6 +34,16 @@ VIEW_DEFINITIONS: dict[str, Callable[[DataFrame, Mapping[str, DataFrame]], DataF
     "v_fx_revenue_monthly": lambda se, t: v.fx_revenue_monthly(se, t[STORES], t[EXCHANGE_RATES]),
 }
 
+# Views that need only sums per month, and the function that forms these sums from the enriched lines.
+MONTHLY_SUMS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "v_month_on_month_revenue": v.product_months,
+    "v_category_yoy_growth": v.product_months,
+    "v_category_seasonality": v.product_months,
+    "v_store_performance": v.store_months,
+    "v_online_vs_physical_monthly": v.store_months,
+    "v_fx_revenue_monthly": v.store_months,
+}
+
 
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Create or replace the thirteen named temporary views over cleaned tables.
@@ -89,14 +99,16 @@ def store_views(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
     the stored tables and views by name.
 
     The enriched view is stored first and the other views read it back, so each view plans
-    from a short lineage of stored Parquet instead of re-running the cleaning and joins.
+    from a short lineage of stored Parquet instead of re-running the cleaning and joins. Views
+    that need the same sums per month share them, so the lines are added up once for all of them.
     """
     stored = {name: read_table(spark, target_dir, STORED_NAMES[name]) for name in RAW_TABLES}
     folder = f"{target_dir.rstrip('/')}/views"
     se = spark.read.parquet(write_table(sales_enriched(stored[ORDER_LINES], stored[PRODUCTS], stored[STORES]), folder, "sales_enriched"))
+    sums = in_parallel({add_up: (lambda add_up=add_up: written(add_up(se), "monthly-sums")) for add_up in set(MONTHLY_SUMS.values())})
     in_parallel(
         {
-            name: (lambda n=name, define=define: write_table(define(se, stored), folder, n))
+            name: (lambda n=name, define=define: write_table(define(sums.get(MONTHLY_SUMS.get(n), se), stored), folder, n))
             for name, define in VIEW_DEFINITIONS.items()
             if name != "sales_enriched"
         }

@@ -16,7 +16,7 @@ from tillroll.plans.context import RetailTables
 from tillroll.plans.refresh import store_views
 from tillroll.schemas import CUSTOMERS, ORDER_LINES, STORED_NAMES
 from tillroll.sources.files import children, exists
-from tillroll.sources.publish import finish_publishing, previous, publishing
+from tillroll.sources.publish import finish_publishing, previous, publishing, replaced
 from tillroll.sources.store import read_table, table_location, write_table, written
 
 PRICE_PERIODS = "price_periods"
@@ -91,6 +91,9 @@ def erase_customers(spark: SparkSession, target_dir: str, requests: DataFrame) -
         with publishing(spark, target_dir, "erase_customers") as folder:
             for name, erase in clean.items():
                 write_table(erase(read_table(spark, target_dir, name), keys), folder, name)
+        # what was just replaced, once cleaned, equals the new tables
+        for name in clean:
+            write_table(read_table(spark, target_dir, name), replaced(target_dir, folder), name)
     for copy in children(spark, previous(target_dir)):
         for name, erase in clean.items():
             if exists(spark, table_location(copy, name)):

@@ -26,6 +26,11 @@ def previous(target_dir: str) -> str:
     return f"{target_dir.rstrip('/')}.previous"
 
 
+def replaced(target_dir: str, folder: str) -> str:
+    """Where the tables are kept that those of the published ``folder`` have replaced."""
+    return f"{previous(target_dir)}/{folder.rstrip('/').rpartition('/')[2]}"
+
+
 @contextmanager
 def publishing(spark: SparkSession, target_dir: str | None, job: str) -> Iterator[str]:
     """A folder for complete new tables. When the block ends they replace those of ``target_dir``; if
@@ -54,13 +59,13 @@ def finish_publishing(spark: SparkSession, target_dir: str) -> None:
 
 
 def _move_in(spark: SparkSession, folder: str, target_dir: str) -> None:
-    target, run = target_dir.rstrip("/"), folder.rstrip("/").rpartition("/")[2]
+    target = target_dir.rstrip("/")
     for table in children(spark, folder):
         name = table.rstrip("/").rpartition("/")[2]
         if name.startswith((READY, f".{READY}")):
             continue
         if exists(spark, f"{target}/{name}"):
-            move(spark, f"{target}/{name}", f"{previous(target)}/{run}/{name}")
+            move(spark, f"{target}/{name}", f"{replaced(target, folder)}/{name}")
         move(spark, table, f"{target}/{name}")
     # last, so that until then readers find here what has not been moved
     move(spark, f"{folder}/{READY}", f"{folder}/_DONE")
